@@ -41,8 +41,9 @@ class SeasonInputs:
         return apply_cutoff(df, self.seasons) if cutoff else df
 
     def scores(self, entry_cols: dict[str, str] | None = None, cutoff: bool = True,
-               keep_raw_ex: bool = False) -> DataFrame:
-        return self.cut(ex.export_scores(self.latest, entry_cols, keep_raw_ex), cutoff)
+               keep_raw_ex: bool = False, with_position: bool = False) -> DataFrame:
+        return self.cut(ex.export_scores(self.latest, entry_cols, keep_raw_ex, with_position),
+                        cutoff)
 
     def best(self, entry_cols: dict[str, str] | None = None, cutoff: bool = True,
              keep_raw_ex: bool = False) -> DataFrame:

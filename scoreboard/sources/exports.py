@@ -73,20 +73,24 @@ def _finish(df: DataFrame, keep_raw_ex: bool) -> DataFrame:
 
 
 def export_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
-                  keep_raw_ex: bool = False) -> DataFrame:
+                  keep_raw_ex: bool = False, with_position: bool = False) -> DataFrame:
     """Every submission of every chart entry: one row each, repeats kept.
 
     ``entry_cols`` maps output names to chart-entry fields to carry along
     (e.g. ``{"level": "meter"}``).  Entries with NULL or empty ``scores``
-    give no rows.
+    give no rows.  ``with_position`` adds the entry's 0-based position.
     """
     entry_cols = {"chart_id": "id", **(entry_cols or {})}
-    nested = exports.select(*SCOPE, F.explode("charts").alias("entry"))
-    flat = nested.select(*SCOPE, *[F.col("entry")[src].alias(dst) for dst, src
-                                   in entry_cols.items()],
+    pos = ["entry_pos"] if with_position else []
+    if with_position:
+        nested = exports.select(*SCOPE, F.posexplode("charts").alias("entry_pos", "entry"))
+    else:
+        nested = exports.select(*SCOPE, F.explode("charts").alias("entry"))
+    flat = nested.select(*SCOPE, *pos, *[F.col("entry")[src].alias(dst) for dst, src
+                                         in entry_cols.items()],
                          F.explode(F.col("entry")["scores"]).alias("s"))
     s = F.col("s")
-    flat = flat.select(*SCOPE, *entry_cols.keys(),
+    flat = flat.select(*SCOPE, *pos, *entry_cols.keys(),
                        s["dateAdded"].alias("date_added"),
                        s["clearType"].alias("clear_type"),
                        s["fantasticPlus"].alias("fantastic_plus"),
