@@ -175,19 +175,20 @@ SELECT tournament_year, chart_id, count(*) AS entries,
 FROM j GROUP BY ALL
 HAVING title_diffs + title_diffs_normalised + points_diffs + level_diffs > 0"""
 
-# Validation rules for submission values, by name.
-RANGE_RULES = {
-    "ex_range": (F.col("ex_raw") < 0) | (F.col("ex_raw") > 10000),
-    "points_negative": F.col("points") < 0,
-    "points_over_value": F.col("points") > F.col("point_value"),
-    "fa_plus_negative": F.col("fantastic_plus") < 0,
-    "clear_type_range": (F.col("clear_type") < 0) | (F.col("clear_type") > 5),
-}
+def range_rules() -> dict[str, F.Column]:
+    """Validation rules for submission values, by name (EX in hundredths)."""
+    return {
+        "ex_range": (F.col("ex_raw") < 0) | (F.col("ex_raw") > 10000),
+        "points_negative": F.col("points") < 0,
+        "points_over_value": F.col("points") > F.col("point_value"),
+        "fa_plus_negative": F.col("fantastic_plus") < 0,
+        "clear_type_range": (F.col("clear_type") < 0) | (F.col("clear_type") > 5),
+    }
 
 
 def range_violations(rows: DataFrame) -> DataFrame:
     """One row per (submission, violated rule); NULL comparisons violate nothing."""
-    rules = F.array(*[F.when(cond, F.lit(name)) for name, cond in RANGE_RULES.items()])
+    rules = F.array(*[F.when(cond, F.lit(name)) for name, cond in range_rules().items()])
     return rows.withColumn("rule", F.explode(F.filter(rules, lambda r: r.isNotNull())))
 
 

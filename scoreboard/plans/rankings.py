@@ -47,15 +47,16 @@ SELECT rank::INTEGER AS rank, player_id, tournament_year, chart_id, level, diffi
 
 # Full tie-break after points and chart id, so repeated chart entries pick
 # the same row on every run.
-PLAY_ORDER = [F.col("points").desc_nulls_last(), F.col("chart_id").asc_nulls_last(),
-              F.col("ex").desc_nulls_last(), F.col("date_added").asc_nulls_last(),
-              F.col("fantastic_plus").desc_nulls_last(), F.col("clear_type").desc_nulls_last()]
+def play_order() -> list[F.Column]:
+    return [F.col("points").desc_nulls_last(), F.col("chart_id").asc_nulls_last(),
+            F.col("ex").desc_nulls_last(), F.col("date_added").asc_nulls_last(),
+            F.col("fantastic_plus").desc_nulls_last(), F.col("clear_type").desc_nulls_last()]
 
 
 def top_plays(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per player-season, the ``n`` best scores that earned the most points."""
     best = SeasonInputs(spark, base_dir).best(ENTRY_DETAILS)
-    return top_k(best, SCOPE, PLAY_ORDER, n).select(*SCOPE, *DETAIL_COLUMNS)
+    return top_k(best, SCOPE, play_order(), n).select(*SCOPE, *DETAIL_COLUMNS)
 
 
 TOP_PLAYS_SQL = with_inputs() + """
@@ -66,9 +67,10 @@ QUALIFY row_number() OVER (PARTITION BY player_id, tournament_year
             date_added ASC NULLS LAST, fantastic_plus DESC NULLS LAST,
             clear_type DESC NULLS LAST) <= 10"""
 
-GLOBAL_ORDER = [F.col("points").desc_nulls_last(), F.col("ex").desc_nulls_last(),
-                F.col("date_added").asc_nulls_last(), F.col("player_id").asc_nulls_last(),
-                F.col("chart_id").asc_nulls_last()]
+def global_order() -> list[F.Column]:
+    return [F.col("points").desc_nulls_last(), F.col("ex").desc_nulls_last(),
+            F.col("date_added").asc_nulls_last(), F.col("player_id").asc_nulls_last(),
+            F.col("chart_id").asc_nulls_last()]
 
 
 def top_plays_global(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
@@ -76,7 +78,7 @@ def top_plays_global(spark: SparkSession, base_dir: str, n: int = 100) -> DataFr
     and sources together.  Each map task keeps only its own top ``n`` per
     season before the shuffle (``WindowGroupLimit``)."""
     uni = SeasonInputs(spark, base_dir).unified().where(F.col("points").isNotNull())
-    top = top_k(uni, ["tournament_year"], GLOBAL_ORDER, n, "place")
+    top = top_k(uni, ["tournament_year"], global_order(), n, "place")
     return top.select("tournament_year", F.col("place").cast("int"), "player_id", "chart_id",
                       "points", "ex", "date_added")
 
