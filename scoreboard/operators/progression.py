@@ -4,30 +4,32 @@ Song points on a date ``d`` are the sum of the ``k`` largest per-chart maxima
 among submissions dated up to ``d``.  It is not a running sum: a better score
 replaces the chart's earlier one and can push another chart out of the top k.
 
-``progression`` evaluates every date of a spine in one plan:
+``progression`` evaluates every play date of every scope in one plan:
 
-1. the best points per chart and day (partially aggregated, so any volume of
-   submissions reduces to at most charts x days rows);
-2. each day keeps only its top ``k`` charts - exact, because a value with
+1. Spark reduces the submissions to the best points per chart and day
+   (partially aggregated: any volume of submissions becomes at most
+   charts x days rows per scope);
+2. Spark keeps each day's top ``k`` charts only - exact, because a value with
    ``k`` charts ahead of it on its own day stays behind them on every later
-   day (running bests only grow);
-3. only rows that raise the chart's running best are kept, and each gets a
-   validity interval ``[day, next improvement)``;
-4. each interval is matched with the spine dates it covers.  The spine of a
-   scope (its play dates, or its calendar days) is bounded by the season's
-   length, so it travels as one small sorted array per scope and the
-   intervals are expanded with ``filter`` + ``explode`` - an equi-join on the
-   scope, never a range join or a cross product;
-5. the top ``k`` values per (scope, date) are summed.
+   day (running bests only grow).  A scope is now at most ``k`` x play-days
+   rows, however many submissions it had;
+3. one ``applyInPandas`` task per scope sweeps its play days in order with a
+   dense (days x charts) running maximum in numpy and sums each day's top
+   ``k``.  Evaluating every day with joins instead would expand every chart
+   over every later day (tens of rows per output row) and sort them all.
 
 The order used everywhere is points descending with NULL last, then the
-smaller chart id; a chart whose points are all NULL has a NULL value.
+smaller chart id; a chart whose points are all NULL has a NULL value and a
+date whose top ``k`` holds no value has NULL song points.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scoreboard.operators.metrics import points_order, top_k
 
@@ -60,50 +62,76 @@ def daily_chart_best(scores: DataFrame, by: list[str] = SCOPE) -> DataFrame:
             .agg(F.max("points").alias("points")))
 
 
-def chart_intervals(daily: DataFrame, by: list[str] = SCOPE, k: int = 75) -> DataFrame:
-    """Running-best changes per chart with their validity ``[day, until)``."""
-    pruned = top_k(daily, [*by, "day"], points_order(), k).drop("_rn")
-    w = Window.partitionBy(*by, "chart_id").orderBy("day")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    first = F.row_number().over(w) == 1
-    prev_best = F.max("points").over(earlier)
-    raised = first | (F.col("points") > prev_best) | (
-        prev_best.isNull() & F.col("points").isNotNull())
-    kept = pruned.withColumn("_keep", raised).where("_keep").drop("_keep")
-    return kept.withColumn("until", F.lead("day").over(w))
-
-
-def progression(scores: DataFrame, spine: DataFrame, by: list[str] = SCOPE,
-                k: int = 75, with_members: bool = False) -> DataFrame:
-    """Top-``k`` song points of each scope on each spine date.
-
-    ``spine`` holds ``(*by, day)``: the dates to evaluate.  Returns
-    ``(*by, day, running_sp)``; a date with no non-NULL value has NULL.
-    With ``with_members=True`` the per-date top-``k`` charts are returned
-    instead: ``(*by, day, chart_id, points)``.
+def _sweep(by: list[str], k: int, members: bool):
+    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
+        days = np.unique(pdf["dn"].to_numpy())
+        charts = np.unique(pdf["chart_id"].to_numpy())
+        di = np.searchsorted(days, pdf["dn"].to_numpy())
+        ci = np.searchsorted(charts, pdf["chart_id"].to_numpy())
+        daily = np.full((len(days), len(charts)), np.nan)
+        played = np.zeros((len(days), len(charts)), dtype=bool)
+        daily[di, ci] = pdf["points"].to_numpy(dtype="float64", na_value=np.nan)
+        played[di, ci] = True
+        # Running best per chart after each play day (NaN: no points yet).
+        running = np.fmax.accumulate(daily, axis=0)
+        valued = ~np.isnan(running)
+        best = np.where(valued, running, -np.inf)
+        if len(charts) > k:
+            best = np.partition(best, len(charts) - k, axis=1)[:, len(charts) - k:]
+        sp = np.where(np.isfinite(best), best, 0).sum(axis=1)
+        has_sp = valued.any(axis=1)
+        out = pd.DataFrame({"dn": days.astype("int32"),
+                            "running_sp": pd.array(sp.astype("int64"), dtype="Int64")})
+        out.loc[~has_sp, "running_sp"] = pd.NA
+        if members:
+            # Top-k set per day: most points first, NULL after any value,
+            # charts never played excluded; charts are sorted by id, so a
+            # stable sort breaks ties by the smaller chart id.
+            seen = np.logical_or.accumulate(played, axis=0)
+            key = np.where(valued, -running, np.where(seen, np.finfo("float64").max, np.inf))
+            top = np.argsort(key, axis=1, kind="stable")[:, :k]
+            member = np.zeros_like(seen)
+            np.put_along_axis(member, top, True, axis=1)
+            member &= seen
+            before = np.vstack([np.zeros((1, len(charts)), dtype=bool), member[:-1]])
+            out["entered"] = (member & ~before).sum(axis=1).astype("int64")
+        else:
+            out["entered"] = np.zeros(len(days), dtype="int64")
+        for c in reversed(by):
+            out.insert(0, c, pdf[c].iloc[0])
+        return out
+    return sweep
+
+
+def progression(scores: DataFrame, by: list[str] = SCOPE, k: int = 75,
+                members: bool = False) -> DataFrame:
+    """Song points after each play date of each scope.
+
+    Returns ``(*by, day, running_sp, entered)``; with ``members=True``,
+    ``entered`` counts the charts in the day's top ``k`` set that were not in
+    it on the previous play date (otherwise it is 0).
     """
-    intervals = chart_intervals(daily_chart_best(scores, by), by, k)
-    days = spine.groupBy(*by).agg(F.array_sort(F.collect_set("day")).alias("_days"))
-    covered = intervals.join(days, by).select(
-        *by, "chart_id", "points",
-        F.explode(F.filter("_days", lambda d: (d >= F.col("day")) & (
-            F.col("until").isNull() | (d < F.col("until"))))).alias("day"))
-    members = top_k(covered, [*by, "day"], points_order(), k).drop("_rn")
-    if with_members:
-        return members
-    sums = members.groupBy(*by, "day").agg(F.sum("points").alias("running_sp"))
-    return spine.select(*by, "day").join(sums, [*by, "day"], "left")
-
-
-def play_date_spine(scores: DataFrame, by: list[str] = SCOPE) -> DataFrame:
-    """Each scope's non-NULL play dates."""
-    return (scores.where(F.col("score_date").isNotNull())
-            .select(*by, F.col("score_date").alias("day")).distinct())
+    daily = daily_chart_best(scores, by)
+    pruned = top_k(daily, [*by, "day"], points_order(), k)
+    rows = pruned.select(*by, "chart_id", F.datediff("day", F.lit("1970-01-01")).alias("dn"),
+                         "points")
+    # An explicit partitioning keeps the numpy work spread over all tasks:
+    # the reduced input is small, and AQE would otherwise coalesce it into
+    # a few partitions.
+    parts = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(parts, *by)
+    key_fields = [f for f in rows.schema.fields if f.name in by]
+    schema = T.StructType(key_fields + [
+        T.StructField("dn", T.IntegerType()), T.StructField("running_sp", T.LongType()),
+        T.StructField("entered", T.LongType())])
+    out = rows.groupBy(*by).applyInPandas(_sweep(by, k, members), schema)
+    return out.select(*by, F.date_add(F.lit("1970-01-01").cast("date"), "dn").alias("day"),
+                      "running_sp", "entered")
 
 
 def song_points_progression(scores: DataFrame, by: list[str] = SCOPE, k: int = 75) -> DataFrame:
     """Song points after each play date: ``(*by, date_played, running_sp)``."""
-    out = progression(scores, play_date_spine(scores, by), by, k)
+    out = progression(scores, by, k)
     return out.select(*by, F.col("day").alias("date_played"), "running_sp")
 
 
@@ -120,20 +148,12 @@ def progression_overlay(prog: DataFrame, by: list[str] = SCOPE) -> DataFrame:
 
 
 def sp_gain_days(scores: DataFrame, by: list[str] = SCOPE, k: int = 75) -> DataFrame:
-    """Per play date: how much song points rose and how many charts entered
-    the top ``k`` set compared with the previous play date."""
-    spine = play_date_spine(scores, by)
-    members = progression(scores, spine, by, k, with_members=True)
+    """Per play date: how much song points rose (NULL counted as 0) and how
+    many charts entered the top ``k`` set since the previous play date.  The
+    window holds one scope's play dates, bounded by the season's length."""
+    out = progression(scores, by, k, members=True)
     w = Window.partitionBy(*by).orderBy("day")
-    dates = spine.withColumn("prev_day", F.lag("day").over(w))
-    sums = members.groupBy(*by, "day").agg(F.sum("points").alias("sp"))
-    daily = dates.join(sums, [*by, "day"], "left").withColumn("sp", F.coalesce("sp", F.lit(0)))
-    prev_sp = F.lag("sp").over(w)
-    daily = daily.withColumn("gain", F.col("sp") - F.coalesce(prev_sp, F.lit(0)))
-    today = members.join(dates, [*by, "day"])
-    before = members.select(*by, F.col("day").alias("prev_day"), "chart_id")
-    entered = (today.join(before, [*by, "prev_day", "chart_id"], "left_anti")
-               .groupBy(*by, "day").agg(F.count(F.lit(1)).alias("entered")))
-    out = daily.join(entered, [*by, "day"], "left")
-    return out.select(*by, F.col("day").alias("date_played"), F.col("gain").cast("long"),
-                      F.coalesce("entered", F.lit(0)).cast("long").alias("entered"))
+    sp = F.coalesce(F.col("running_sp"), F.lit(0))
+    gain = sp - F.coalesce(F.lag(sp).over(w), F.lit(0))
+    return out.select(*by, F.col("day").alias("date_played"), gain.cast("long").alias("gain"),
+                      "entered")

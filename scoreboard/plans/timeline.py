@@ -12,6 +12,7 @@ from scoreboard.operators.ranking import strict_position
 from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
 from scoreboard.plans.storage import write_snapshot
+from scoreboard.session import checkpoint_root
 from scoreboard.sources.exports import chart_entries
 
 SCOPE = ["player_id", "tournament_year"]
@@ -152,15 +153,29 @@ LIVE_SONG_POINTS_PROGRESSION_SQL = _progression_sql("feed_scores") + "SELECT * F
 
 
 def daily_leaderboard_frame(spark: SparkSession, base_dir: str, k: int = 75) -> DataFrame:
+    """Song points per player on every calendar day of the season, ranked.
+
+    Song points only change on a player's play days, so the top-``k`` work
+    runs on play days alone; each value is then carried forward over the
+    calendar days up to the player's next play day (or the season's last
+    day) - a bounded ``sequence`` per row, no per-day recomputation.
+    """
     uni = SeasonInputs(spark, base_dir).unified()
     dated = uni.where(F.col("score_date").isNotNull())
-    # A season's calendar: one row per season, bounded by the number of seasons.
+    # A season's last day: one row per season, bounded by the number of seasons.
     span = dated.groupBy("tournament_year").agg(F.max("score_date").alias("_last"))
-    first = dated.groupBy(*SCOPE).agg(F.min("score_date").alias("_first"))
-    spine = first.join(F.broadcast(span), "tournament_year").select(
-        *SCOPE, F.explode(F.sequence("_first", "_last")).alias("day"))
-    sp = prog.progression(uni, spine, SCOPE, k)
-    ranked = strict_position(sp, ["tournament_year", "day"], "running_sp")
+    sp = prog.song_points_progression(uni, SCOPE, k)
+    w = Window.partitionBy(*SCOPE).orderBy("date_played")
+    until = F.coalesce(F.date_sub(F.lead("date_played").over(w), 1), F.col("_last"))
+    filled = (sp.join(F.broadcast(span), "tournament_year")
+              .withColumn("_until", until)
+              .select(*SCOPE, "running_sp",
+                      F.explode(F.sequence("date_played", "_until")).alias("day")))
+    # Ranking reads the filled table twice (histogram and join back), so it
+    # is stored once in the shared checkpoint folder instead of recomputed.
+    checkpoint_root(spark)
+    filled = filled.checkpoint()
+    ranked = strict_position(filled, ["tournament_year", "day"], "running_sp")
     return ranked.select("tournament_year", "day", "player_id", "running_sp", "position")
 
 
