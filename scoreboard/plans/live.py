@@ -1,10 +1,11 @@
 """Streaming jobs of the running season, run over a folder of tables.
 
-Each function runs its job over the live log (the ``score_feed`` file of
-``base_dir``) until everything available is processed, with its state and
-tables in a new run folder under the shared checkpoint folder (or
-``out_dir``), and returns the job's current output table.  Running it again
-with the same ``out_dir`` resumes from the checkpoint.
+Each function brings the clean submissions table up to date from the live
+log (the ``score_feed`` file of ``base_dir``), then runs its own job over
+that table until everything available is processed.  State and tables live
+in a new run folder under the shared checkpoint folder (or ``out_dir``);
+running again with the same ``out_dir`` resumes from the checkpoints.
+Returns the job's current output table.
 """
 
 from __future__ import annotations
@@ -25,10 +26,15 @@ def stream_config(spark: SparkSession, base_dir: str, name: str,
                              out_dir=out_dir or run_folder(spark, name), **options)
 
 
+def ingest(spark: SparkSession, base_dir: str, cfg: jobs.StreamConfig) -> None:
+    """Run the clean ingest of the log up to what is available now."""
+    jobs.run_to_end(jobs.run_ingest_feed(spark, cfg, read_table(spark, base_dir, "chart_catalog")))
+
+
 def ingest_feed_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, de-duplicated submissions appended to the season's scores table."""
     cfg = stream_config(spark, base_dir, "ingest_feed_stream", out_dir)
-    jobs.run_to_end(jobs.run_ingest_feed(spark, cfg, read_table(spark, base_dir, "chart_catalog")))
+    ingest(spark, base_dir, cfg)
     return jobs.ingest_feed_table(spark, cfg)
 
 
@@ -44,6 +50,7 @@ def best_score_upsert_stream(spark: SparkSession, base_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Each player's best counting live submission per chart, kept up to date."""
     cfg = stream_config(spark, base_dir, "best_score_upsert_stream", out_dir)
+    ingest(spark, base_dir, cfg)
     jobs.run_to_end(jobs.run_best_score_upsert(spark, cfg, read_table(spark, base_dir, "seasons")))
     return jobs.best_score_table(spark, cfg)
 
@@ -59,6 +66,7 @@ def live_song_points_leaderboard(spark: SparkSession, base_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Live song-points standings of the running season, every player ranked."""
     cfg = stream_config(spark, base_dir, "live_song_points_leaderboard", out_dir)
+    ingest(spark, base_dir, cfg)
     jobs.run_to_end(jobs.run_live_leaderboard(spark, cfg, read_table(spark, base_dir, "seasons")))
     return jobs.standings_table(spark, cfg)
 
@@ -79,6 +87,7 @@ FROM sp"""
 def live_season_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Headline figures of the running season per player, from the live log."""
     cfg = stream_config(spark, base_dir, "live_season_report", out_dir)
+    ingest(spark, base_dir, cfg)
     jobs.run_to_end(jobs.run_live_season_report(spark, cfg, read_table(spark, base_dir, "seasons")))
     return jobs.season_report_table(spark, cfg)
 
@@ -105,6 +114,7 @@ def player_day_activity_stream(spark: SparkSession, base_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Per player and play day: submissions, charts, best EX, first and last play."""
     cfg = stream_config(spark, base_dir, "player_day_activity_stream", out_dir)
+    ingest(spark, base_dir, cfg)
     jobs.run_to_end(jobs.run_player_day_activity(spark, cfg))
     return jobs.player_day_table(spark, cfg)
 
@@ -120,6 +130,7 @@ def daily_active_players_stream(spark: SparkSession, base_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Distinct active players, submissions and venue share per play day."""
     cfg = stream_config(spark, base_dir, "daily_active_players_stream", out_dir)
+    ingest(spark, base_dir, cfg)
     jobs.run_to_end(jobs.run_daily_active_players(spark, cfg, read_table(spark, base_dir, "players")))
     return jobs.daily_active_table(spark, cfg)
 
@@ -136,6 +147,7 @@ def hourly_chart_plays_stream(spark: SparkSession, base_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Plays and distinct players per chart and clock hour of play time."""
     cfg = stream_config(spark, base_dir, "hourly_chart_plays_stream", out_dir)
+    ingest(spark, base_dir, cfg)
     jobs.run_to_end(jobs.run_hourly_chart_plays(spark, cfg))
     return jobs.hourly_table(spark, cfg)
 

@@ -29,14 +29,14 @@ def append_batch(df: DataFrame, path: str, batch_id: int,
     writer.parquet(path)
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
+def with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType,
                  keys: list[str]) -> DataFrame:
     """Newest row per key (partially aggregated ``max_by`` on the batch id)."""
-    df = spark.read.schema(_with_batch(schema)).parquet(path)
+    df = spark.read.schema(with_batch(schema)).parquet(path)
     values = [c for c in schema.names if c not in keys]
     out = df.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
     return out.select(*keys, "_v.*").select(*schema.names)
@@ -48,7 +48,7 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    df = spark.read.schema(_with_batch(schema)).parquet(path)
+    df = spark.read.schema(with_batch(schema)).parquet(path)
     newest = df.agg(F.max(BATCH).alias(BATCH))
     return df.join(F.broadcast(newest), BATCH, "left_semi").select(*schema.names).distinct()
 

@@ -1,8 +1,10 @@
 """Streaming jobs of the running season.
 
-Every job reads the live log as a stream, drops redeliveries with keyed
-state, and keeps its aggregates in Spark's checkpointed state store
-(update output mode).  A ``foreachBatch`` sink merges each micro-batch's
+The jobs form two layers.  ``run_ingest_feed`` reads the raw log and keeps,
+in keyed state, the first delivery of every event; it appends each event
+once to a clean submissions table.  Every other job reads that clean table
+as its stream, so redeliveries are resolved in one place, and keeps its
+aggregates in Spark's checkpointed state store (update output mode).  A ``foreachBatch`` sink merges each micro-batch's
 changed rows into keyed Parquet tables (``changelog``), and derived tables
 (standings, reports) are recomputed for the keys the batch touched.  The
 checkpoint folder makes a restart resume from the last committed batch.
@@ -26,12 +28,21 @@ from scoreboard.functions.columns import play_instant
 from scoreboard.operators.metrics import song_points
 from scoreboard.operators.ranking import strict_position
 from scoreboard.streaming import changelog as cl
-from scoreboard.streaming.source import (apply_stream_cutoff, distinct_events, normalise,
-                                         read_feed_stream)
+from scoreboard.streaming.source import apply_stream_cutoff, normalise, read_feed_stream
 
 SCOPE = ["player_id", "tournament_year"]
 
 
+INGEST_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("player_id", T.LongType()),
+    T.StructField("tournament_year", T.StringType()), T.StructField("chart_id", T.LongType()),
+    T.StructField("date_added", T.StringType()), T.StructField("score_date", T.DateType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("clear_type", T.LongType()),
+    T.StructField("fantastic_plus", T.LongType()), T.StructField("ex", T.DoubleType()),
+    T.StructField("points", T.LongType()), T.StructField("known_chart", T.BooleanType()),
+])
+
+
 @dataclass
 class StreamConfig:
     """Where a job reads the log and keeps its state and tables."""
@@ -40,7 +51,6 @@ class StreamConfig:
     out_dir: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
-    retry_horizon: str | None = None
     trigger_once: bool = True
 
     def path(self, name: str) -> str:
@@ -48,8 +58,16 @@ class StreamConfig:
 
 
 def _events(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
-    raw = read_feed_stream(spark, cfg.feed_dir, cfg.file_glob, cfg.max_files_per_trigger)
-    return normalise(distinct_events(raw, cfg.retry_horizon))
+    """The clean submissions table as a stream: one row per event.
+
+    The ingest job writes each event once; a file that lands out of arrival
+    order can make it write an event again with an earlier delivery, so the
+    event id is de-duplicated here as well.
+    """
+    reader = spark.readStream.schema(cl.with_batch(INGEST_SCHEMA))
+    if cfg.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", cfg.max_files_per_trigger)
+    return reader.parquet(cfg.path("scores")).drop(cl.BATCH).dropDuplicates(["event_id"])
 
 
 def _start(df: DataFrame, cfg: StreamConfig, name: str, batch_fn) -> StreamingQuery:
@@ -67,16 +85,6 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # --- clean ingest of the log -------------------------------------------------
 
-INGEST_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("player_id", T.LongType()),
-    T.StructField("tournament_year", T.StringType()), T.StructField("chart_id", T.LongType()),
-    T.StructField("date_added", T.StringType()), T.StructField("score_date", T.DateType()),
-    T.StructField("received_at", T.TimestampType()), T.StructField("clear_type", T.LongType()),
-    T.StructField("fantastic_plus", T.LongType()), T.StructField("ex", T.DoubleType()),
-    T.StructField("points", T.LongType()), T.StructField("known_chart", T.BooleanType()),
-])
-
-
 def run_ingest_feed(spark: SparkSession, cfg: StreamConfig, catalog: DataFrame) -> StreamingQuery:
     """Append each event once to the season's scores table.
 
@@ -127,7 +135,7 @@ BEST_SCHEMA = T.StructType([
 def best_order() -> F.Column:
     """Best first: most points, then higher EX (NULL lowest), then the
     earlier ``date_added`` (NULL last), then the smaller event id."""
-    return F.struct(-F.col("points"), F.col("ex_raw").isNull(), -F.col("ex_raw"),
+    return F.struct(-F.col("points"), F.col("ex").isNull(), -F.col("ex"),
                     F.col("date_added").isNull(), F.col("date_added"), F.col("event_id"))
 
 

@@ -32,21 +32,6 @@ def normalise(df: DataFrame) -> DataFrame:
             .withColumn("score_date", score_date("date_added")))
 
 
-def distinct_events(stream: DataFrame, retry_horizon: str | None = None) -> DataFrame:
-    """One row per ``event_id``: redeliveries are dropped with keyed state.
-
-    Deliveries of an event differ only in ``received_at``, so any delivery
-    carries the event's values.  Without ``retry_horizon`` every event id
-    stays in the state store (exact whatever the delay between deliveries);
-    with it (e.g. ``"3 days"``) state is evicted once the watermark on
-    ``received_at`` passes, bounding state for a never-ending log.
-    """
-    if retry_horizon:
-        return (stream.withWatermark("received_at", retry_horizon)
-                .dropDuplicatesWithinWatermark(["event_id"]))
-    return stream.dropDuplicates(["event_id"])
-
-
 def apply_stream_cutoff(df: DataFrame, seasons: DataFrame) -> DataFrame:
     """Season cutoff as a stream-static join with the (small) seasons table."""
     ends = F.broadcast(seasons.select("tournament_year", "cutoff_date"))
