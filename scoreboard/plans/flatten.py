@@ -154,7 +154,7 @@ def ingest_exports(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     run_id = run_id or new_run_id()
     i = SeasonInputs(spark, base_dir)
     latest = i.latest
-    all_scores = ex.export_scores(latest)
+    all_scores = ex.export_scores(i.tables.score_exports)
     quarantine = (all_scores.where(F.col("score_date").isNull())
                   .select(*SCORE_COLUMNS, F.lit("unparsable date_added").alias("reason")))
     tables = {

@@ -42,12 +42,14 @@ class SeasonInputs:
 
     def scores(self, entry_cols: dict[str, str] | None = None, cutoff: bool = True,
                keep_raw_ex: bool = False, with_position: bool = False) -> DataFrame:
-        return self.cut(ex.export_scores(self.latest, entry_cols, keep_raw_ex, with_position),
+        return self.cut(ex.export_scores(self.tables.score_exports, entry_cols, keep_raw_ex,
+                                          with_position),
                         cutoff)
 
     def best(self, entry_cols: dict[str, str] | None = None, cutoff: bool = True,
              keep_raw_ex: bool = False) -> DataFrame:
-        return self.cut(ex.export_best_scores(self.latest, entry_cols, keep_raw_ex), cutoff)
+        return self.cut(ex.export_best_scores(self.tables.score_exports, entry_cols, keep_raw_ex),
+                        cutoff)
 
     def feed(self, cutoff: bool = True, keep_raw_ex: bool = False) -> DataFrame:
         df = feed_scores(self.tables.score_feed)

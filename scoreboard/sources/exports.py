@@ -72,9 +72,32 @@ def _finish(df: DataFrame, keep_raw_ex: bool) -> DataFrame:
     return df if keep_raw_ex else df.drop("ex_raw")
 
 
+def _entry_fields(exports: DataFrame, fields: dict[str, str], with_position: bool,
+                  latest_only: bool) -> DataFrame:
+    """Explode chart entries keeping only ``fields`` (output name -> entry
+    field).
+
+    Each field is projected as an array (``charts.<field>``) right on the
+    scan, before the latest-export filter, so nested schema pruning reads
+    just those fields of the documents; the arrays are then zipped and
+    exploded together.
+    """
+    arrays = exports.select("export_id", *SCOPE, "exported_at",
+                            *[F.col(f"charts.{src}").alias(dst) for dst, src in fields.items()])
+    if latest_only:
+        arrays = latest_exports(arrays)
+    zipped = F.arrays_zip(*[F.col(dst) for dst in fields])
+    if with_position:
+        exploded = arrays.select(*SCOPE, F.posexplode(zipped).alias("entry_pos", "z"))
+        return exploded.select(*SCOPE, "entry_pos", "z.*")
+    return arrays.select(*SCOPE, F.explode(zipped).alias("z")).select(*SCOPE, "z.*")
+
+
 def export_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
-                  keep_raw_ex: bool = False, with_position: bool = False) -> DataFrame:
-    """Every submission of every chart entry: one row each, repeats kept.
+                  keep_raw_ex: bool = False, with_position: bool = False,
+                  latest_only: bool = True) -> DataFrame:
+    """Every submission of every chart entry of the latest exports (all
+    exports with ``latest_only=False``): one row each, repeats kept.
 
     ``entry_cols`` maps output names to chart-entry fields to carry along
     (e.g. ``{"level": "meter"}``).  Entries with NULL or empty ``scores``
@@ -82,15 +105,11 @@ def export_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
     """
     entry_cols = {"chart_id": "id", **(entry_cols or {})}
     pos = ["entry_pos"] if with_position else []
-    if with_position:
-        nested = exports.select(*SCOPE, F.posexplode("charts").alias("entry_pos", "entry"))
-    else:
-        nested = exports.select(*SCOPE, F.explode("charts").alias("entry"))
-    flat = nested.select(*SCOPE, *pos, *[F.col("entry")[src].alias(dst) for dst, src
-                                         in entry_cols.items()],
-                         F.explode(F.col("entry")["scores"]).alias("s"))
+    entries = _entry_fields(exports, {**entry_cols, "_scores": "scores"}, with_position,
+                            latest_only)
+    flat = entries.select(*SCOPE, *pos, *entry_cols, F.explode("_scores").alias("s"))
     s = F.col("s")
-    flat = flat.select(*SCOPE, *pos, *entry_cols.keys(),
+    flat = flat.select(*SCOPE, *pos, *entry_cols,
                        s["dateAdded"].alias("date_added"),
                        s["clearType"].alias("clear_type"),
                        s["fantasticPlus"].alias("fantastic_plus"),
@@ -99,17 +118,16 @@ def export_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
 
 
 def export_best_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
-                       keep_raw_ex: bool = False) -> DataFrame:
+                       keep_raw_ex: bool = False, latest_only: bool = True) -> DataFrame:
     """The site's own top score of each chart entry, taken as given.
 
     Entries without a top score or without its EX are dropped.
     """
     entry_cols = {"chart_id": "id", **(entry_cols or {})}
-    t = F.col("entry")["topScore"]
-    flat = (exports.select(*SCOPE, F.explode("charts").alias("entry"))
-            .where(t.isNotNull() & t["ex"].isNotNull())
-            .select(*SCOPE, *[F.col("entry")[src].alias(dst) for dst, src
-                              in entry_cols.items()],
+    entries = _entry_fields(exports, {**entry_cols, "_top": "topScore"}, False, latest_only)
+    t = F.col("_top")
+    flat = (entries.where(t.isNotNull() & t["ex"].isNotNull())
+            .select(*SCOPE, *entry_cols,
                     t["dateAdded"].alias("date_added"),
                     t["clearType"].alias("clear_type"),
                     t["fantasticPlus"].alias("fantastic_plus"),
