@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scoreboard.functions.columns import ex_percent, score_date
 from scoreboard.sources.schemas import EXPORT_DOCUMENT
@@ -20,14 +21,17 @@ from scoreboard.sources.schemas import EXPORT_DOCUMENT
 SCOPE = ["player_id", "tournament_year"]
 
 
-def read_export_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_export_json(spark: SparkSession, path: str,
+                     partition_fields: list[T.StructField] | None = None) -> DataFrame:
     """Read raw multi-line JSON export documents with the declared schema.
 
-    Each file is one document; ``source_file`` records where it came from so
-    that the caller can map files to players and seasons.
+    Each file is one document.  The player and season of a document come
+    from partition folders (e.g. ``tournament_year=2024/player_id=7/``)
+    named by ``partition_fields``; ``source_file`` records each file.
     """
-    return (spark.read.schema(EXPORT_DOCUMENT).option("multiLine", True)
-            .json(paths).withColumn("source_file", F.input_file_name()))
+    schema = T.StructType(list(EXPORT_DOCUMENT.fields) + list(partition_fields or []))
+    return (spark.read.schema(schema).option("multiLine", True).json(path)
+            .withColumn("source_file", F.input_file_name()))
 
 
 def latest_exports(exports: DataFrame) -> DataFrame:
@@ -82,7 +86,8 @@ def _entry_fields(exports: DataFrame, fields: dict[str, str], with_position: boo
     just those fields of the documents; the arrays are then zipped and
     exploded together.
     """
-    arrays = exports.select("export_id", *SCOPE, "exported_at",
+    keys = [c for c in ["export_id", *SCOPE, "exported_at"] if c in exports.columns]
+    arrays = exports.select(*keys,
                             *[F.col(f"charts.{src}").alias(dst) for dst, src in fields.items()])
     if latest_only:
         arrays = latest_exports(arrays)
