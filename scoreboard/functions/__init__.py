@@ -1,7 +1,2 @@
 """Column expressions shared by the operators (all JVM-side built-ins,
 except the Unicode key normaliser, which Spark has no built-in for)."""
-
-from scoreboard.functions.columns import (  # noqa: F401
-    DATE_ADDED_FORMAT, ex_percent, exact_mean, half_up_mean, padded_chart_id,
-    play_instant, score_date,
-)

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.operators import metrics as m
+from scoreboard.operators.checks import check_expectations as compare_claims
+from scoreboard.operators.checks import current_claims as pick_claims
 from scoreboard.operators.ranking import strict_position
 from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
+from scoreboard.plans.storage import write_snapshot
 
 SCOPE = ["player_id", "tournament_year"]
 
@@ -88,7 +91,6 @@ def season_report(spark: SparkSession, base_dir: str, out_dir: str | None = None
     The report is written (to ``out_dir``, or a new folder under the shared
     checkpoint folder) and read back, so consumers read the stored table.
     """
-    from scoreboard.plans.storage import write_snapshot
     return write_snapshot(spark, season_report_frame(spark, base_dir), "season_report",
                           out_dir, partition_by=["tournament_year"])
 
@@ -198,9 +200,7 @@ FROM j GROUP BY ALL"""
 
 def current_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     """The claim in force per player, season and metric, with its revision count."""
-    claims = SeasonInputs(spark, base_dir).tables.stat_claims
-    from scoreboard.operators.checks import current_claims as pick
-    return pick(claims)
+    return pick_claims(SeasonInputs(spark, base_dir).tables.stat_claims)
 
 
 CURRENT_CLAIMS_SQL = """
@@ -213,12 +213,11 @@ QUALIFY row_number() OVER (PARTITION BY player_id, tournament_year, metric
 
 def check_expectations(spark: SparkSession, base_dir: str, k: int = 75) -> DataFrame:
     """Each current claim next to the computed figure, and whether they agree."""
-    from scoreboard.operators.checks import check_expectations as check, current_claims as pick
     i = SeasonInputs(spark, base_dir)
     scores, best = i.scores(), i.best()
     actual = (m.max_ex(scores).join(m.session_count(scores), SCOPE, "full")
               .join(m.best_metrics(best, k=k), SCOPE, "full"))
-    return check(pick(i.tables.stat_claims), actual,
+    return compare_claims(pick_claims(i.tables.stat_claims), actual,
                  ["max_ex", "total_points", "song_points", "session_count"])
 
 

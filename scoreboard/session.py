@@ -9,7 +9,6 @@ the raw exports.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be checked with ``os``."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
