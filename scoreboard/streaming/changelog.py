@@ -34,9 +34,24 @@ def with_batch(schema: T.StructType) -> T.StructType:
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType,
-                 keys: list[str]) -> DataFrame:
-    """Newest row per key (partially aggregated ``max_by`` on the batch id)."""
-    df = spark.read.schema(with_batch(schema)).parquet(path)
+                 keys: list[str], touched_partitions: DataFrame | None = None,
+                 touched_keys: DataFrame | None = None,
+                 partitions: list[T.StructField] | None = None) -> DataFrame:
+    """Newest row per key (partially aggregated ``max_by`` on the batch id).
+
+    ``touched_partitions`` holds the partition values a micro-batch touched
+    (bounded: seasons x buckets or seasons x days); it is broadcast and
+    semi-joined right over the scan, so dynamic partition pruning reads only
+    those partitions.  ``touched_keys`` further limits the rows to the keys
+    the batch touched (planned by AQE, it grows with the batch).
+    ``partitions`` lists partition columns that are not part of ``schema``.
+    """
+    full = T.StructType(list(with_batch(schema).fields) + list(partitions or []))
+    df = spark.read.schema(full).parquet(path)
+    if touched_partitions is not None:
+        df = df.join(F.broadcast(touched_partitions), touched_partitions.columns, "left_semi")
+    if touched_keys is not None:
+        df = df.join(touched_keys, touched_keys.columns, "left_semi")
     values = [c for c in schema.names if c not in keys]
     out = df.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
     return out.select(*keys, "_v.*").select(*schema.names)
@@ -53,5 +68,9 @@ def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) ->
     return df.join(F.broadcast(newest), BATCH, "left_semi").select(*schema.names).distinct()
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def player_bucket(buckets: int = 64) -> F.Column:
+    """Hash bucket of ``player_id``: a partition column for player-keyed logs."""
+    return F.pmod(F.xxhash64("player_id"), F.lit(buckets)).cast("int")
+
+
+BUCKET_FIELD = T.StructField("player_bucket", T.IntegerType())

@@ -185,11 +185,12 @@ def run_live_leaderboard(spark: SparkSession, cfg: StreamConfig, seasons: DataFr
     sp_schema = T.StructType(STANDINGS_SCHEMA.fields[:4])
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        cl.append_batch(df.select(*CHART_BEST_SCHEMA.names), cfg.path("chart_best"), batch_id)
-        touched = df.select(*SCOPE).distinct()
-        current = cl.read_current(spark, cfg.path("chart_best"), CHART_BEST_SCHEMA,
-                                  [*SCOPE, "chart_id"])
-        mine = current.join(touched, SCOPE, "left_semi")
+        rows = df.select(*CHART_BEST_SCHEMA.names).withColumn("player_bucket", cl.player_bucket())
+        cl.append_batch(rows, cfg.path("chart_best"), batch_id, ["tournament_year", "player_bucket"])
+        mine = cl.read_current(spark, cfg.path("chart_best"), CHART_BEST_SCHEMA,
+                               [*SCOPE, "chart_id"],
+                               rows.select("tournament_year", "player_bucket").distinct(),
+                               rows.select(*SCOPE).distinct(), [cl.BUCKET_FIELD])
         sp = song_points(mine, SCOPE, k).join(
             mine.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("charts_played")), SCOPE)
         cl.append_batch(sp.select(*sp_schema.names), cfg.path("player_points"), batch_id)
@@ -244,10 +245,12 @@ def run_live_season_report(spark: SparkSession, cfg: StreamConfig, seasons: Data
     keys = [*SCOPE, "chart_id", "score_date"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        cl.append_batch(df.select(*DAY_CHART_SCHEMA.names), cfg.path("day_charts"), batch_id)
-        touched = df.select(*SCOPE).distinct()
-        current = cl.read_current(spark, cfg.path("day_charts"), DAY_CHART_SCHEMA, keys)
-        report = report_from_day_charts(current.join(touched, SCOPE, "left_semi"), k)
+        rows = df.select(*DAY_CHART_SCHEMA.names).withColumn("player_bucket", cl.player_bucket())
+        cl.append_batch(rows, cfg.path("day_charts"), batch_id, ["tournament_year", "player_bucket"])
+        current = cl.read_current(spark, cfg.path("day_charts"), DAY_CHART_SCHEMA, keys,
+                                  rows.select("tournament_year", "player_bucket").distinct(),
+                                  rows.select(*SCOPE).distinct(), [cl.BUCKET_FIELD])
+        report = report_from_day_charts(current, k)
         cl.append_batch(report, cfg.path("report"), batch_id)
 
     return _start(partial, cfg, "live_season_report", batch)
@@ -316,11 +319,12 @@ def run_daily_active_players(spark: SparkSession, cfg: StreamConfig,
     keys = ["tournament_year", "score_date", "player_id"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        cl.append_batch(df.select(*PD_COUNT_SCHEMA.names), cfg.path("day_players"), batch_id)
+        cl.append_batch(df.select(*PD_COUNT_SCHEMA.names), cfg.path("day_players"), batch_id,
+                        ["tournament_year", "score_date"])
         touched = df.select("tournament_year", "score_date").distinct()
-        current = cl.read_current(spark, cfg.path("day_players"), PD_COUNT_SCHEMA, keys)
-        days = (current.join(touched, ["tournament_year", "score_date"], "left_semi")
-                .join(venue, "player_id", "left")
+        current = cl.read_current(spark, cfg.path("day_players"), PD_COUNT_SCHEMA, keys,
+                                  touched_partitions=touched)
+        days = (current.join(venue, "player_id", "left")
                 .groupBy("tournament_year", "score_date").agg(
                     F.count(F.lit(1)).alias("players"), F.sum("n").alias("submissions"),
                     F.sum(F.when(F.col("is_venue_account"), F.col("n")).otherwise(0))
@@ -372,10 +376,14 @@ def run_hourly_chart_plays(spark: SparkSession, cfg: StreamConfig,
     win = ["tournament_year", "chart_id", "window_start"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        cl.append_batch(df.select(*HOUR_PLAYER_SCHEMA.names), cfg.path("hour_players"), batch_id)
-        touched = df.select(*win).distinct()
-        current = cl.read_current(spark, cfg.path("hour_players"), HOUR_PLAYER_SCHEMA, keys)
-        out = (current.join(touched, win, "left_semi").groupBy(*win)
+        rows = df.select(*HOUR_PLAYER_SCHEMA.names).withColumn(
+            "play_day", F.to_date(F.to_utc_timestamp("window_start", F.current_timezone())))
+        cl.append_batch(rows, cfg.path("hour_players"), batch_id, ["tournament_year", "play_day"])
+        current = cl.read_current(spark, cfg.path("hour_players"), HOUR_PLAYER_SCHEMA, keys,
+                                  rows.select("tournament_year", "play_day").distinct(),
+                                  rows.select(*win).distinct(),
+                                  [T.StructField("play_day", T.DateType())])
+        out = (current.groupBy(*win)
                .agg(F.sum("n").alias("plays"), F.count(F.lit(1)).alias("players")))
         cl.append_batch(out, cfg.path("hourly"), batch_id)
 
