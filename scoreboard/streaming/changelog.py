@@ -39,17 +39,18 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType,
                  partitions: list[T.StructField] | None = None) -> DataFrame:
     """Newest row per key (partially aggregated ``max_by`` on the batch id).
 
-    ``touched_partitions`` holds the partition values a micro-batch touched
-    (bounded: seasons x buckets or seasons x days); it is broadcast and
-    semi-joined right over the scan, so dynamic partition pruning reads only
-    those partitions.  ``touched_keys`` further limits the rows to the keys
-    the batch touched (planned by AQE, it grows with the batch).
-    ``partitions`` lists partition columns that are not part of ``schema``.
+    ``touched_partitions`` holds the partition values a micro-batch touched.
+    Their number is bounded by construction (seasons x player buckets, or
+    seasons x play days), so they are fetched and turned into a partition
+    filter: the scan lists and reads only those partitions.
+    ``touched_keys`` further limits the rows to the keys the batch touched
+    (a semi-join planned by AQE; it grows with the batch).  ``partitions``
+    lists partition columns that are not part of ``schema``.
     """
     full = T.StructType(list(with_batch(schema).fields) + list(partitions or []))
     df = spark.read.schema(full).parquet(path)
     if touched_partitions is not None:
-        df = df.join(F.broadcast(touched_partitions), touched_partitions.columns, "left_semi")
+        df = df.where(partition_filter(touched_partitions))
     if touched_keys is not None:
         df = df.join(touched_keys, touched_keys.columns, "left_semi")
     values = [c for c in schema.names if c not in keys]
@@ -57,6 +58,21 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType,
     return out.select(*keys, "_v.*").select(*schema.names)
 
 
+def partition_filter(values: DataFrame) -> F.Column:
+    """``(c1 = v1 AND c2 IN (...)) OR ...`` for a small table of partition values."""
+    cols = values.columns
+    groups: dict[tuple, list] = {}
+    for row in values.distinct().collect():
+        groups.setdefault(tuple(row[c] for c in cols[:-1]), []).append(row[cols[-1]])
+    cond = F.lit(False)
+    for head, tails in groups.items():
+        part = F.col(cols[-1]).isin(tails)
+        for c, v in zip(cols[:-1], head):
+            part = part & (F.col(c) == F.lit(v))
+        cond = cond | part
+    return cond
+
+
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     """Publish ``df`` as version ``batch_id`` of a derived table."""
     df.write.mode("append").parquet(f"{path}/{BATCH}={batch_id}")
