@@ -129,3 +129,27 @@ FIRST_FULL_MARKS_SQL = with_inputs(
 SELECT tournament_year, chart_id, arg_min(player_id, (achieved_at, player_id)) AS player_id,
        min(achieved_at) AS achieved_at, count(DISTINCT player_id) AS achievers
 FROM f WHERE achieved_at IS NOT NULL GROUP BY ALL"""
+
+
+def chart_leaderboard(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Per season chart, the players with the best EX on it, top ``n`` places
+    with ties sharing a place (all sources).
+
+    Best EX per player and chart is a partially aggregated group-by; the
+    per-chart ranking is a ``rank`` filter that Spark limits on both sides
+    of the shuffle, so a chart played by everyone costs no more than ``n``
+    rows per map task.
+    """
+    uni = SeasonInputs(spark, base_dir).unified().where(F.col("ex").isNotNull())
+    best = uni.groupBy("tournament_year", "chart_id", "player_id").agg(F.max("ex").alias("best_ex"))
+    top = top_k(best, ["tournament_year", "chart_id"], [F.col("best_ex").desc()], n, "place",
+                ties=True)
+    return top.select("tournament_year", "chart_id", F.col("place").cast("int"), "player_id",
+                      "best_ex")
+
+
+CHART_LEADERBOARD_SQL = with_inputs() + """
+SELECT tournament_year, chart_id, place::INTEGER AS place, player_id, best_ex FROM (
+  SELECT *, rank() OVER (PARTITION BY tournament_year, chart_id ORDER BY best_ex DESC) AS place
+  FROM (SELECT tournament_year, chart_id, player_id, max(ex) AS best_ex FROM unified
+        WHERE ex IS NOT NULL GROUP BY ALL)) WHERE place <= 10"""

@@ -70,9 +70,9 @@ def export_charts(exports: DataFrame) -> DataFrame:
         e["isNoCmod"].alias("is_no_cmod"))
 
 
-def _finish(df: DataFrame, keep_raw_ex: bool) -> DataFrame:
+def _finish(df: DataFrame, keep_raw_ex: bool, strict: bool = False) -> DataFrame:
     df = (df.withColumn("ex", ex_percent("ex_raw"))
-          .withColumn("score_date", score_date("date_added")))
+          .withColumn("score_date", score_date("date_added", strict)))
     return df if keep_raw_ex else df.drop("ex_raw")
 
 
@@ -100,13 +100,15 @@ def _entry_fields(exports: DataFrame, fields: dict[str, str], with_position: boo
 
 def export_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
                   keep_raw_ex: bool = False, with_position: bool = False,
-                  latest_only: bool = True) -> DataFrame:
+                  latest_only: bool = True, strict: bool = False) -> DataFrame:
     """Every submission of every chart entry of the latest exports (all
     exports with ``latest_only=False``): one row each, repeats kept.
 
     ``entry_cols`` maps output names to chart-entry fields to carry along
     (e.g. ``{"level": "meter"}``).  Entries with NULL or empty ``scores``
     give no rows.  ``with_position`` adds the entry's 0-based position.
+    A malformed ``dateAdded`` gives a NULL ``score_date``; with
+    ``strict=True`` it fails the job instead.
     """
     entry_cols = {"chart_id": "id", **(entry_cols or {})}
     pos = ["entry_pos"] if with_position else []
@@ -119,11 +121,12 @@ def export_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
                        s["clearType"].alias("clear_type"),
                        s["fantasticPlus"].alias("fantastic_plus"),
                        s["ex"].alias("ex_raw"), s["points"].alias("points"))
-    return _finish(flat, keep_raw_ex)
+    return _finish(flat, keep_raw_ex, strict)
 
 
 def export_best_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
-                       keep_raw_ex: bool = False, latest_only: bool = True) -> DataFrame:
+                       keep_raw_ex: bool = False, latest_only: bool = True,
+                       strict: bool = False) -> DataFrame:
     """The site's own top score of each chart entry, taken as given.
 
     Entries without a top score or without its EX are dropped.
@@ -137,4 +140,4 @@ def export_best_scores(exports: DataFrame, entry_cols: dict[str, str] | None = N
                     t["clearType"].alias("clear_type"),
                     t["fantasticPlus"].alias("fantastic_plus"),
                     t["ex"].alias("ex_raw"), t["points"].alias("points")))
-    return _finish(flat, keep_raw_ex)
+    return _finish(flat, keep_raw_ex, strict)

@@ -73,3 +73,16 @@ def test_song_key_joins_parts_with_tabs(spark):
                                "t string, a string, d string")
     got = [r[0] for r in df.select(song_key("t", "a", "d")).collect()]
     assert got == ["title\tartist\thard", None]
+
+
+def test_strict_flattening_fails_on_malformed_dates(spark):
+    import datetime as dt
+    from scoreboard.sources import schemas as S
+    from scoreboard.sources.exports import export_scores
+    score = ("2023-04-07T18:19:36Z", 1, 10, 9000, 100)
+    entry = (1, 1000, 1, "t", "", "a", "p", "s", "", "Hard", 7, 120.0, 180.0, False, None, [score])
+    docs = spark.createDataFrame([(1, 7, "2023", dt.datetime(2023, 9, 1), "f", [entry])],
+                                 S.SCORE_EXPORTS)
+    assert export_scores(docs).first()["score_date"] is None
+    with pytest.raises(Exception):
+        export_scores(docs, strict=True).collect()
