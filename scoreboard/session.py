@@ -9,7 +9,6 @@ the raw exports.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,13 +48,13 @@ def build_session(master: str | None = None, app_name: str = "scoreboard",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster must name it; only when it is unset (local runs and tests) a
-    fresh temporary folder is created and set on the session.
+    Jobs cut lineage and write their tables under it, so on a cluster it
+    must be a folder every executor can reach; it is never replaced by a
+    machine-local one.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="scoreboard-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder (or pass out_dir)")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
