@@ -43,15 +43,25 @@ INGEST_SCHEMA = T.StructType([
 ])
 
 
+ARRIVAL_FIELD = T.StructField("arrival_day", T.DateType())
+
+
 @dataclass
 class StreamConfig:
-    """Where a job reads the log and keeps its state and tables."""
+    """Where a job reads the log and keeps its state and tables.
+
+    ``retry_horizon_days`` switches the ingest from keyed state holding
+    every event id (exact for any delay between deliveries) to a bounded
+    check against the clean table's recent arrival days (exact when every
+    redelivery arrives within that many days of the first).
+    """
 
     feed_dir: str
     out_dir: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
     trigger_once: bool = True
+    retry_horizon_days: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{name}"
@@ -64,10 +74,13 @@ def _events(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     order can make it write an event again with an earlier delivery, so the
     event id is de-duplicated here as well.
     """
-    reader = spark.readStream.schema(cl.with_batch(INGEST_SCHEMA))
-    if cfg.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", cfg.max_files_per_trigger)
-    return reader.parquet(cfg.path("scores")).drop(cl.BATCH).dropDuplicates(["event_id"])
+    # Each ingest micro-batch writes one file per touched arrival day, so the
+    # clean table is read whole per trigger; the log's batch size already
+    # bounds what arrives.
+    schema = T.StructType(list(cl.with_batch(INGEST_SCHEMA).fields) + [ARRIVAL_FIELD])
+    reader = spark.readStream.schema(schema)
+    return (reader.parquet(cfg.path("scores")).drop(cl.BATCH, "arrival_day")
+            .dropDuplicates(["event_id"]))
 
 
 def _start(df: DataFrame, cfg: StreamConfig, name: str, batch_fn) -> StreamingQuery:
@@ -85,40 +98,85 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # --- clean ingest of the log -------------------------------------------------
 
-def run_ingest_feed(spark: SparkSession, cfg: StreamConfig, catalog: DataFrame) -> StreamingQuery:
-    """Append each event once to the season's scores table.
-
-    The state is keyed by ``event_id`` and keeps the earliest delivery, so
-    the stored ``received_at`` is the first delivery even when the original
-    and its retry land in the same micro-batch.  Rows whose ``date_added``
-    does not parse, or whose chart is not in the catalog, also go to a
-    quarantine table.
-    """
-    raw = read_feed_stream(spark, cfg.feed_dir, cfg.file_glob, cfg.max_files_per_trigger)
+def _first_delivery(df: DataFrame) -> DataFrame:
     vals = ["player_id", "tournament_year", "chart_id", "date_added", "clear_type",
             "fantastic_plus", "ex", "points"]
-    first = raw.groupBy("event_id").agg(
+    return df.groupBy("event_id").agg(
         F.min("received_at").alias("received_at"),
         F.min_by(F.struct(*vals), "received_at").alias("v")).select(
         "event_id", "received_at", "v.*")
+
+
+def _arrival_day(col: str = "received_at") -> F.Column:
+    return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
+
+
+def _recent_event_ids(spark: SparkSession, cfg: StreamConfig, since) -> DataFrame | None:
+    """Event ids the clean table received on or after ``since`` (partition-pruned)."""
+    schema = T.StructType(list(cl.with_batch(INGEST_SCHEMA).fields) + [ARRIVAL_FIELD])
+    try:
+        table = spark.read.schema(schema).parquet(cfg.path("scores"))
+        table.limit(0).collect()
+    except Exception:
+        return None
+    return table.where(F.col("arrival_day") >= F.lit(since)).select("event_id")
+
+
+def run_ingest_feed(spark: SparkSession, cfg: StreamConfig, catalog: DataFrame) -> StreamingQuery:
+    """Append each event once to the season's scores table.
+
+    The first delivery (earliest ``received_at``) of an event is picked
+    exactly even when the original and its retry land in the same
+    micro-batch.  By default the picking is a keyed streaming aggregate.
+    With ``cfg.retry_horizon_days`` the stream keeps no state: each
+    micro-batch picks its first deliveries and drops events the clean table
+    already received within the horizon (only those arrival-day partitions
+    are read), which also makes a replayed micro-batch write nothing twice.
+    Rows whose ``date_added`` does not parse, or whose chart is not in the
+    catalog, also go to a quarantine table.
+    """
+    raw = read_feed_stream(spark, cfg.feed_dir, cfg.file_glob, cfg.max_files_per_trigger)
     keys = catalog.select("tournament_year", "chart_id").distinct().withColumn("known_chart", F.lit(True))
+    horizon = cfg.retry_horizon_days
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        if horizon is not None:
+            df = _first_delivery(df)
+            oldest = df.agg(F.min(_arrival_day())).first()[0]
+            if oldest is None:
+                return
+            import datetime as dt
+            seen = _recent_event_ids(spark, cfg, oldest - dt.timedelta(days=horizon))
+            if seen is not None:
+                df = df.join(seen, "event_id", "left_anti")
         rows = (normalise(df).join(keys, ["tournament_year", "chart_id"], "left")
                 .withColumn("known_chart", F.coalesce("known_chart", F.lit(False)))
-                .select(*INGEST_SCHEMA.names)).persist()
-        cl.append_batch(rows, cfg.path("scores"), batch_id, ["tournament_year"])
+                .select(*INGEST_SCHEMA.names)
+                .withColumn("arrival_day", _arrival_day())).persist()
+        cl.append_batch(rows, cfg.path("scores"), batch_id, ["tournament_year", "arrival_day"])
         bad = rows.where(F.col("score_date").isNull() | ~F.col("known_chart")).withColumn(
             "reason", F.when(F.col("score_date").isNull(), "unparsable date_added")
             .otherwise("unknown chart"))
         cl.append_batch(bad, cfg.path("quarantine"), batch_id, ["tournament_year"])
         rows.unpersist()
 
-    return _start(first, cfg, "ingest_feed", batch)
+    if horizon is not None:
+        writer = (raw.writeStream.outputMode("append").foreachBatch(batch)
+                  .option("checkpointLocation", cfg.path("_checkpoints/ingest_feed")))
+        writer = writer.trigger(availableNow=True) if cfg.trigger_once else writer.trigger(
+            processingTime="1 minute")
+        return writer.start()
+    return _start(_first_delivery(raw), cfg, "ingest_feed", batch)
 
 
 def ingest_feed_table(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
-    return cl.read_current(spark, cfg.path("scores"), INGEST_SCHEMA, ["event_id"])
+    """One row per event: the earliest delivery written for it."""
+    schema = T.StructType(list(cl.with_batch(INGEST_SCHEMA).fields) + [ARRIVAL_FIELD])
+    df = spark.read.schema(schema).parquet(cfg.path("scores"))
+    vals = [c for c in INGEST_SCHEMA.names if c != "event_id"]
+    out = df.groupBy("event_id").agg(
+        F.min_by(F.struct(*vals), F.struct("received_at", F.col(cl.BATCH))).alias("_v"))
+    return out.select("event_id", "_v.*").select(*INGEST_SCHEMA.names)
 
 
 # --- best score per player and chart (upsert) --------------------------------
