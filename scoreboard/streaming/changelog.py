@@ -84,7 +84,7 @@ def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) ->
     return df.join(F.broadcast(newest), BATCH, "left_semi").select(*schema.names).distinct()
 
 
-def player_bucket(buckets: int = 64) -> F.Column:
+def player_bucket(buckets: int = 16) -> F.Column:
     """Hash bucket of ``player_id``: a partition column for player-keyed logs."""
     return F.pmod(F.xxhash64("player_id"), F.lit(buckets)).cast("int")
 

@@ -44,6 +44,13 @@ INGEST_SCHEMA = T.StructType([
 
 
 ARRIVAL_FIELD = T.StructField("arrival_day", T.DateType())
+# Month partitions for play-time keyed change logs: a micro-batch touches few
+# months, and a backfill writes a few files per season rather than one per day.
+MONTH_FIELD = T.StructField("play_month", T.DateType())
+
+
+def _month(date_col) -> F.Column:
+    return F.trunc(date_col if isinstance(date_col, F.Column) else F.col(date_col), "month")
 
 
 @dataclass
@@ -151,9 +158,13 @@ def run_ingest_feed(spark: SparkSession, cfg: StreamConfig, catalog: DataFrame)
                 df = df.join(seen, "event_id", "left_anti")
         rows = (normalise(df).join(keys, ["tournament_year", "chart_id"], "left")
                 .withColumn("known_chart", F.coalesce("known_chart", F.lit(False)))
-                .select(*INGEST_SCHEMA.names)
-                .withColumn("arrival_day", _arrival_day())).persist()
-        cl.append_batch(rows, cfg.path("scores"), batch_id, ["tournament_year", "arrival_day"])
+                .select(*INGEST_SCHEMA.names)).persist()
+        # Arrival-day partitions serve the bounded mode's look-back only.
+        if horizon is not None:
+            cl.append_batch(rows.withColumn("arrival_day", _arrival_day()), cfg.path("scores"),
+                            batch_id, ["tournament_year", "arrival_day"])
+        else:
+            cl.append_batch(rows, cfg.path("scores"), batch_id, ["tournament_year"])
         bad = rows.where(F.col("score_date").isNull() | ~F.col("known_chart")).withColumn(
             "reason", F.when(F.col("score_date").isNull(), "unparsable date_added")
             .otherwise("unknown chart"))
@@ -377,11 +388,12 @@ def run_daily_active_players(spark: SparkSession, cfg: StreamConfig,
     keys = ["tournament_year", "score_date", "player_id"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        cl.append_batch(df.select(*PD_COUNT_SCHEMA.names), cfg.path("day_players"), batch_id,
-                        ["tournament_year", "score_date"])
-        touched = df.select("tournament_year", "score_date").distinct()
+        rows = df.select(*PD_COUNT_SCHEMA.names).withColumn("play_month", _month("score_date"))
+        cl.append_batch(rows, cfg.path("day_players"), batch_id, ["tournament_year", "play_month"])
         current = cl.read_current(spark, cfg.path("day_players"), PD_COUNT_SCHEMA, keys,
-                                  touched_partitions=touched)
+                                  rows.select("tournament_year", "play_month").distinct(),
+                                  rows.select("tournament_year", "score_date").distinct(),
+                                  [MONTH_FIELD])
         days = (current.join(venue, "player_id", "left")
                 .groupBy("tournament_year", "score_date").agg(
                     F.count(F.lit(1)).alias("players"), F.sum("n").alias("submissions"),
@@ -435,12 +447,11 @@ def run_hourly_chart_plays(spark: SparkSession, cfg: StreamConfig,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = df.select(*HOUR_PLAYER_SCHEMA.names).withColumn(
-            "play_day", F.to_date(F.to_utc_timestamp("window_start", F.current_timezone())))
-        cl.append_batch(rows, cfg.path("hour_players"), batch_id, ["tournament_year", "play_day"])
+            "play_month", _month(F.to_date(F.to_utc_timestamp("window_start", F.current_timezone()))))
+        cl.append_batch(rows, cfg.path("hour_players"), batch_id, ["tournament_year", "play_month"])
         current = cl.read_current(spark, cfg.path("hour_players"), HOUR_PLAYER_SCHEMA, keys,
-                                  rows.select("tournament_year", "play_day").distinct(),
-                                  rows.select(*win).distinct(),
-                                  [T.StructField("play_day", T.DateType())])
+                                  rows.select("tournament_year", "play_month").distinct(),
+                                  rows.select(*win).distinct(), [MONTH_FIELD])
         out = (current.groupBy(*win)
                .agg(F.sum("n").alias("plays"), F.count(F.lit(1)).alias("players")))
         cl.append_batch(out, cfg.path("hourly"), batch_id)
