@@ -34,14 +34,19 @@ def score_date(date_added: str | Column, strict: bool = False) -> Column:
 def play_instant(date_added: str | Column) -> Column:
     """The UTC instant written in ``date_added`` (NULL when malformed).
 
-    Parsed without a zone and then read as UTC, so the result does not
-    depend on the session time zone.
+    Built from the written fields with ``try_make_timestamp(..., 'UTC')``,
+    so the result does not depend on the session time zone; a seconds
+    field of 60 is rejected rather than rolled into the next minute.
     """
     c = _col(date_added)
-    local = F.when(c.rlike(DATE_ADDED_SHAPE),
-                   F.try_to_timestamp(c, F.lit(DATE_ADDED_FORMAT)))
-    # try_to_timestamp reads the wall clock in the session zone; undo that.
-    return F.to_utc_timestamp(local, F.current_timezone())
+
+    def part(start: int, length: int, kind: str = "int") -> Column:
+        return F.substring(c, start, length).cast(kind)
+
+    ok = c.rlike(DATE_ADDED_SHAPE) & (part(18, 2) < 60)
+    return F.when(ok, F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
+                                           part(15, 2), part(18, 6, "decimal(8,3)"),
+                                           F.lit("UTC")))
 
 
 def ex_percent(ex_hundredths: str | Column) -> Column:

@@ -21,16 +21,22 @@ def test_score_date_accepts_only_the_export_shape(spark):
 
 
 def test_score_date_does_not_depend_on_session_zone(spark):
-    df = spark.createDataFrame([("2023-06-19T23:59:59.999Z",)], "d string")
+    df = spark.createDataFrame([("2023-06-19T23:59:59.999Z",), ("2024-03-10T02:30:00.000Z",),
+                                ("2023-06-19T23:59:60.000Z",)], "d string")
+    cols = [score_date("d"), F.unix_micros(play_instant("d"))]
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
-        kiritimati = df.select(score_date("d"), play_instant("d").cast("string")).first()
+        found = {}
+        for zone in ["Pacific/Kiritimati", "America/New_York", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found[zone] = [tuple(r) for r in df.select(*cols).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    utc = df.select(score_date("d"), play_instant("d").cast("string")).first()
-    assert kiritimati[0] == utc[0] == dt.date(2023, 6, 19)
-    assert utc[1] == "2023-06-19 23:59:59.999"
+    assert found["Pacific/Kiritimati"] == found["America/New_York"] == found["UTC"]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    first = dt.datetime(2023, 6, 19, 23, 59, 59, 999000, tzinfo=dt.timezone.utc)
+    assert found["UTC"][0] == (dt.date(2023, 6, 19), (first - epoch) // dt.timedelta(microseconds=1))
+    assert found["UTC"][2] == (None, None)
 
 
 def test_strict_score_date_raises_on_malformed_text(spark):
