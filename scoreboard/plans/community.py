@@ -39,12 +39,12 @@ FROM unified u GROUP BY ALL"""
 
 
 def approx_distinct_players_per_chart(spark: SparkSession, base_dir: str,
-                                      lg_config_k: int = 16) -> DataFrame:
+                                      lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct players per season chart with mergeable HLL
     sketches: partial sketches are built per partition and merged, so even
     the hottest chart costs a bounded sketch.  Small counts are held as
-    exact coupon lists inside the sketch; ``lg_config_k=16`` keeps the
-    relative standard error near 0.4%."""
+    exact coupon lists inside the sketch; ``lg_config_k=14`` keeps the
+    relative standard error near 0.8% with 16 KB per chart and partition."""
     uni = SeasonInputs(spark, base_dir).unified()
     out = uni.groupBy(*CHART).agg(F.hll_sketch_agg("player_id", lg_config_k).alias("_s"))
     return out.select(*CHART, F.hll_sketch_estimate("_s").cast("double").alias("players_estimate"))
