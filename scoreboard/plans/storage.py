@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scoreboard.session import run_folder
 
@@ -53,7 +54,9 @@ def read_latest_runs(spark: SparkSession, path: str, schema=None,
     """Each season's rows from its latest completed run."""
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema.add("run", "string") if "run" not in schema.names else schema)
+        if "run" not in schema.names:
+            schema = T.StructType(list(schema.fields) + [T.StructField("run", T.StringType())])
+        reader = reader.schema(schema)
     df = reader.parquet(path)
     latest = df.groupBy(season_col).agg(F.max("run").alias("run"))
     return df.join(F.broadcast(latest), [season_col, "run"], "left_semi").drop("run")
