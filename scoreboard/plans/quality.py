@@ -154,9 +154,18 @@ def export_catalog_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     out = j.groupBy("tournament_year", "chart_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_if(differs("x_title", "title")).alias("title_diffs"),
-        F.count_if(~nfc_trim("x_title").eqNullSafe(nfc_trim("title"))).alias("title_diffs_normalised"),
         F.count_if(differs("x_points", "points")).alias("points_diffs"),
         F.count_if(differs("x_level", "level")).alias("level_diffs"))
+    # Byte-equal titles stay equal after normalising, so the Python
+    # normaliser only sees the entries whose titles differ.
+    normalised = (j.where(differs("x_title", "title"))
+                  .where(~nfc_trim("x_title").eqNullSafe(nfc_trim("title")))
+                  .groupBy("tournament_year", "chart_id")
+                  .agg(F.count(F.lit(1)).alias("title_diffs_normalised")))
+    out = out.join(normalised, ["tournament_year", "chart_id"], "left").select(
+        "tournament_year", "chart_id", "entries", "title_diffs",
+        F.coalesce("title_diffs_normalised", F.lit(0)).alias("title_diffs_normalised"),
+        "points_diffs", "level_diffs")
     return out.where((F.col("title_diffs") + F.col("title_diffs_normalised")
                       + F.col("points_diffs") + F.col("level_diffs")) > 0)
 
