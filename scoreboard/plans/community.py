@@ -136,8 +136,14 @@ def song_progress_across_seasons(spark: SparkSession, base_dir: str, base: str =
     change; songs are matched by folded title, artist and difficulty."""
     scores = SeasonInputs(spark, base_dir).scores(
         {"title": "title", "artist": "artist", "difficulty": "difficulty"})
-    keyed = scores.where(F.col("tournament_year").isin(base, target)).withColumn(
-        "song_key", song_key("title", "artist", "difficulty")).where(F.col("song_key").isNotNull())
+    scores = scores.where(F.col("tournament_year").isin(base, target))
+    # Fold each distinct (title, artist, difficulty) once - a few thousand
+    # songs - rather than every submission; NULL parts never match the join,
+    # as a NULL key would be dropped anyway.
+    parts = ["title", "artist", "difficulty"]
+    songs = (scores.select(*parts).distinct()
+             .withColumn("song_key", song_key(*parts)).where(F.col("song_key").isNotNull()))
+    keyed = scores.join(songs, parts)
     best = keyed.groupBy("player_id", "song_key").agg(
         F.max(F.when(F.col("tournament_year") == base, F.col("ex"))).alias("ex_base"),
         F.max(F.when(F.col("tournament_year") == target, F.col("ex"))).alias("ex_target"),
