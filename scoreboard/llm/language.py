@@ -27,7 +27,7 @@ LETTERS = np.where([b > 127 or chr(b).isalpha() for b in range(256)], np.arange(
 #: Centroids of each language.
 CLUSTERS = 4
 #: About so many training texts of each language are used to fit the centroids.
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 600
 #: A text is rejected if its cosine is under this share of what nearly all training texts reach.
 REJECT_SHARE = 0.5
 #: Texts with fewer trigrams are too short to be far from anything, and are never rejected for it.
@@ -65,7 +65,7 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.float32(1e-12))
 
 
 def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -79,10 +79,12 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit(texts: pa.Array, languages: list[str]) -> LanguageModel:
-    """Fit centroids on texts of known language, both given in the same order."""
+def fit(rows: pa.Table) -> LanguageModel:
+    """Fit centroids on a table of ``text`` and known ``lang``."""
+    languages = rows["lang"].to_pylist()
     names = sorted(set(languages))
-    counts = trigram_counts(texts)
+    parts = [trigram_counts(batch.column("text")) for batch in steps(iter(rows.combine_chunks().to_batches()))]
+    counts = np.vstack([np.zeros((0, BUCKETS), np.float32), *parts])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     vectors = unit_rows(counts * idf)
     label = np.array([names.index(x) for x in languages])
@@ -109,8 +111,7 @@ def train(docs: DataFrame) -> LanguageModel:
     """Fit on a sample of the documents with text and language, the held-out quarter left out."""
     known = docs.select("doc_id", "text", "lang").where((remainder("doc_id", 4) != 2) & F.col("text").isNotNull())
     rows = labelled_sample(known, "lang", "doc_id", SAMPLE_PER_LANGUAGE).select("text", "lang").toArrow()
-    order = rows.sort_by([("lang", "ascending"), ("text", "ascending")])
-    return fit(order["text"].combine_chunks(), order["lang"].to_pylist())
+    return fit(rows.sort_by([("lang", "ascending"), ("text", "ascending")]))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
