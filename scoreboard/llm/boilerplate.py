@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame) -> LineModel:
     and boilerplate, so that the field also learns how often the label changes.
     """
     marked = labelled_sample(labels.select("doc_id", "quality"), "quality", "doc_id", SAMPLE_PER_LABEL)
-    rows = marked.join(docs.select("doc_id", "text").where("text is not null"), "doc_id").select("doc_id", "quality", "text").toArrow()
+    rows = F.broadcast(marked).join(docs.select("doc_id", "text").where("text is not null"), "doc_id").select("doc_id", "quality", "text").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     if not rows.num_rows or not (lines := measure_lines(rows["text"].combine_chunks())).row.size:
         return LineModel(np.zeros((0, BINS - 1)), np.zeros((0, BINS)), np.zeros((2, 2)))

@@ -98,7 +98,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Trees:
     """Fit on a sample of the labelled documents, the held-out quarter left out."""
     known = labels.select("doc_id", "quality").where(remainder("doc_id", 4) != 2)
     marked = labelled_sample(known, "quality", "doc_id", SAMPLE_PER_LABEL)
-    rows = marked.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "quality", "text").toArrow()
+    rows = F.broadcast(marked).join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "quality", "text").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     if not rows.num_rows:
         return grow(np.zeros((1, len(document_features(pa.array([""]))[0]))), np.array([0.5]))
