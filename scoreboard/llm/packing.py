@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreboard.llm.text import read_documents, steps
-from scoreboard.llm.tokens import part_starts, tokenizer_path, write_token_table
+from scoreboard.llm.tokens import part_starts, tokenizer_path, unpack_ids, write_token_table
 from scoreboard.session import run_folder
 
 SEQUENCE = 4096
@@ -42,8 +42,8 @@ def cut_sequences(table: DataFrame, length: int = SEQUENCE) -> DataFrame:
             sequence = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces - first, pieces)
             start = np.maximum(sequence * length, begin[row])
             end = np.minimum((sequence + 1) * length, (begin + count)[row])
-            ids = [memoryview(x) for x in batch.column("ids").to_pylist()]
-            cut = [bytes(ids[r][4 * a : 4 * b]) for r, a, b in zip(row.tolist(), (start - begin[row]).tolist(), (end - begin[row]).tolist())]
+            ids, ahead = unpack_ids(batch), (np.cumsum(count) - count - begin)[row]
+            cut = [ids[a:b].tobytes() for a, b in zip((start + ahead).tolist(), (end + ahead).tolist())]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(row)), "start": start - begin[row], "length": end - start,
                 "ids_crc32": pa.array(map(zlib.crc32, cut), pa.int64()), "doc_tokens": count[row], "sequence_id": sequence,

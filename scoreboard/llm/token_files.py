@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.llm.text import read_documents, steps
-from scoreboard.llm.tokens import part_starts, tokenizer_path, write_token_table
+from scoreboard.llm.tokens import part_starts, tokenizer_path, unpack_ids, write_token_table
 from scoreboard.session import run_folder
 
 #: The id that ends each document.
@@ -54,13 +54,13 @@ def id_counts(table: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in steps(batches, "ids"):
-            more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
+            more = np.bincount(unpack_ids(batch), minlength=len(total))
             more[: len(total)] += total
             total = more
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": found, "n": total[found]})
 
-    return table.select("ids").mapInArrow(rows, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return table.select("n_tokens", "ids").mapInArrow(rows, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(table: DataFrame, folder: str) -> None:
@@ -75,7 +75,7 @@ def write_token_files(table: DataFrame, folder: str) -> None:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in steps(batches, "ids"):
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
+            ids = unpack_ids(batch)
             control, data = encode_values(ranks.value[ids])
             yield pa.RecordBatch.from_pydict({
                 "part": [part], "start": [start], "n_tokens": [len(ids)], "doc_ids": [batch.column("doc_id").to_pylist()],

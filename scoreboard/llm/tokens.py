@@ -1,7 +1,8 @@
 """Token ids of documents, from a tokenizer file of the ``tokenizers`` library.
 
-Byte-pair tokenizers never merge across the start of white space, so a text is cut there and each
-distinct piece is encoded once; a worker keeps what it has encoded for later batches.
+Byte-pair tokenizers never merge across the start of white space, or from a letter into a mark such
+as a comma. A text is cut there and each distinct piece is encoded once; a worker keeps what it has
+encoded for later batches.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,18 @@ from pyspark.sql import functions as F
 from scoreboard.llm.text import steps, sums, utf8_bytes
 
 #: A worker forgets its pieces when it holds more than this many, which bounds its memory.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 1_000_000
 #: White space outside ASCII: no cut is made behind it, as it belongs to the white space that follows.
 WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 
+OTHER, SPACE, LETTER, MARK = range(4)
+#: Kinds of ASCII characters; bytes of other characters, digits and controls are OTHER.
+BYTE_KIND = np.array([SPACE if b == 32 or 9 <= b <= 13 else OTHER if not 33 <= b <= 126 else LETTER if chr(b).isalpha() else OTHER if chr(b).isdigit() else MARK for b in range(256)], np.uint8)
+#: Small ASCII letters for capitals, a space for ASCII white space.
+FOLDED = np.array([32 if BYTE_KIND[b] == SPACE else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+
+
 class Encoder:
     """Encodes texts without special tokens; the strings of special tokens count as ordinary text."""
 
@@ -35,6 +44,10 @@ class Encoder:
         self.plain.encode_special_tokens = True
         self.stop, token = next(iter(sorted(self.parted.get_added_tokens_decoder().items())))
         self.stop_text = token.content
+        normalizer = self.plain.normalizer
+        #: Whether the tokenizer itself turns capitals into small letters and white space into spaces.
+        self.folds = normalizer is not None and normalizer.normalize_str("A\nZ") == "a z"
+        self.wide = self.plain.get_vocab_size() > 1 << 16
         self.forget()
 
     def forget(self) -> None:
@@ -64,9 +77,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each; a null text has none."""
         data, offsets = utf8_bytes(texts)
-        space = (data == 32) | ((data >= 9) & (data <= 13))
+        kind = BYTE_KIND[data]
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = space[1:] & ~space[:-1]
+        cut[1:-1] = ((kind[1:] == SPACE) & (kind[:-1] != SPACE)) | ((kind[1:] == MARK) & (kind[:-1] == LETTER))
         for wide in WIDE_SPACES:
             at = np.flatnonzero(data[: -len(wide)] == wide[0]) if len(data) > len(wide) else np.zeros(0, np.int64)
             for shift, byte in enumerate(wide):
@@ -76,6 +89,8 @@ class Encoder:
         cuts = np.flatnonzero(cut)
         if len(cuts) < 2:
             return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+        if self.folds:
+            data = FOLDED[data]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -104,21 +119,21 @@ def encoder(definition: str) -> Encoder:
 def write_token_table(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> DataFrame:
     """Encode every document, write the result to ``folder`` and read it back.
 
-    Columns: doc_id; n_tokens, with the end id that closes each document; ids, little-endian
-    unsigned 32-bit; part, the writing task; start, the ids before the document in its part.
+    Columns: doc_id; n_tokens, with the end id that closes each document; ids, which
+    ``unpack_ids`` reads; part, the writing task; start, the ids before the document in its part.
     The written table fixes the order, so a task that runs again later reads the same offsets.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, start = encoder(definition.value).encode, TaskContext.get().partitionId(), 0
-        for batch in steps(batches):
-            ids, count = encode(batch.column("text"))
+        own, part, start = encoder(definition.value), TaskContext.get().partitionId(), 0
+        for batch in steps(batches, limit=8 << 20):
+            ids, count = own.encode(batch.column("text"))
             ends = np.cumsum(count)
-            ids = np.insert(ids, ends, end_id).astype("<u4")
+            ids = np.insert(ids, ends, end_id).astype("<u4" if own.wide else "<u2")
             bounds = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
-            values = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids)])
+            values = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer((bounds * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": count + 1, "ids": values, "part": np.full(len(count), part), "start": start + bounds[:-1]})
             start += int(bounds[-1])
 
@@ -127,6 +142,12 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     return docs.sparkSession.read.parquet(folder)
 
 
+def unpack_ids(batch: pa.RecordBatch) -> np.ndarray:
+    """All ids of a token table's rows in one array; ids take two bytes if the vocabulary allows it."""
+    data, total = b"".join(batch.column("ids").to_pylist()), pc.sum(batch.column("n_tokens")).as_py()
+    return np.frombuffer(data, f"<u{len(data) // total}").astype("<u4", copy=False)
+
+
 def part_starts(table: DataFrame) -> dict[int, int]:
     """Second pass of the prefix sum: the ids before each part, from one total for each part."""
     totals = sorted((r["part"], r["n"]) for r in table.groupBy("part").agg(F.sum("n_tokens").alias("n")).collect())
