@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from scoreboard.llm.text import hash_strings, mix, read_documents, remainder, split_words, steps, sums
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 #: The contexts that occur most are short words and the start of a text. The words that follow them are
 #: counted in so many places, each with its own share.
 SHORT_WORD, SHARES = 4, 16
+#: Places that count, for each shuffle partition; each holds its share of all pairs in memory.
+PLACES = 3
 #: Added to every word's count.
 ADDED = 0.1
 
@@ -100,7 +102,7 @@ def _ask(places: int):
             data = [_packed(batch.column("doc_id").to_numpy(zero_copy_only=False), held_out, words.offsets, words.ids.astype(np.uint32), hashes, shares.astype(np.uint8))]
             for a, b, c, d in zip(cuts, cuts[1:], pairs, pairs[1:]):
                 data.append(_packed(found.context[a:b], count[a:b], followers[a:b].astype(np.uint32), successor[c:d].astype(np.uint32), (successor[c:d] >> np.uint64(32)).astype(np.uint8), times[c:d].astype(np.uint32)))
-            yield pa.RecordBatch.from_pydict({"place": [number % places, *range(places)], "block": [part + number] * len(data), "asks": [False] + [True] * places, "data": data})
+            yield pa.RecordBatch.from_pydict({"place": [((part >> 32) + number) % places, *range(places)], "block": [part + number] * len(data), "asks": [False] + [True] * places, "data": data})
 
     return rows
 
@@ -157,7 +159,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     empty text has one token, its end. Documents are read from a table, so that a task that runs
     again sees the same blocks.
     """
-    places = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = PLACES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.coalesce(remainder("doc_id", 10) == 0, F.lit(False)).alias("held_out"), "text")
     asked = rows.mapInArrow(_ask(places), "place long, block long, asks boolean, data binary")
     answered = asked.groupBy("place").applyInArrow(_answer, "block long, place long, data binary")
