@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 DATE_ADDED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 # Spark's parser is lenient (case-insensitive letters, 1-3 fraction digits),
 # so the exact shape is checked first.
-DATE_ADDED_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+DATE_ADDED_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -41,7 +41,7 @@ def ols_by_group(df: DataFrame, by: list[str], x: str, y_scaled: str, scale: flo
 
 
 def alternating_difficulty(obs: DataFrame, player: str, item: str, value: str,
-                           max_iter: int = 25, tol: float = 1e-3,
+                           max_iter: int = 500, tol: float = 1e-3,
                            group: list[str] | None = None):
     """Fit ``value ~ skill[player] - difficulty[item]`` by alternating refits.
 
@@ -49,8 +49,8 @@ def alternating_difficulty(obs: DataFrame, player: str, item: str, value: str,
     player's skill to the mean of ``value + difficulty`` over its items, then
     an item's difficulty to the mean of ``skill - value`` over its players,
     re-centred so difficulties average zero within ``group`` (e.g. per
-    season).  Stops when no difficulty moves more than ``tol`` or after
-    ``max_iter`` refits.  Returns ``(skills, difficulties, iterations)``.
+    season).  Stops when no difficulty moves more than ``tol``; a fit that
+    has not settled after ``max_iter`` refits raises an error.  Returns ``(skills, difficulties, iterations)``.
     """
     const = not group
     if const:
@@ -75,8 +75,10 @@ def alternating_difficulty(obs: DataFrame, player: str, item: str, value: str,
                  .agg(F.max(F.abs(F.col("difficulty") - F.col("_old"))).alias("m"))
                  .first()["m"])
         diff = new
-        if moved is not None and moved < tol:
+        if moved is None or moved < tol:
             break
+    else:
+        raise ArithmeticError(f"difficulties still move by {moved} after {max_iter} refits")
     skills = (obs.join(diff, [*group, item]).groupBy(*group, player)
               .agg(F.avg(F.col(value) + F.col("difficulty")).alias("skill"),
                    F.count(F.lit(1)).alias("observations")))

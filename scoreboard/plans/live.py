@@ -1,7 +1,7 @@
 """Streaming jobs of the running season, run over a folder of tables.
 
 Each function brings the clean submissions table up to date from the live
-log (the ``score_feed`` file of ``base_dir``), then runs its own job over
+log (``score_feed.parquet`` in ``base_dir``, one file or a folder of them), then runs its own job over
 that table until everything available is processed.  State and tables live
 in a new run folder under the shared checkpoint folder (or ``out_dir``);
 running again with the same ``out_dir`` resumes from the checkpoints.
@@ -17,12 +17,13 @@ from scoreboard.session import run_folder
 from scoreboard.sources.tables import read_table
 from scoreboard.streaming import jobs
 
-FEED_FILE = "score_feed.parquet"
+# A pattern, since a stream takes a single file only through one; it matches a folder of files as well.
+FEED_FILE = "score_feed.parque[t]"
 
 
 def stream_config(spark: SparkSession, base_dir: str, name: str,
                   out_dir: str | None = None, **options) -> jobs.StreamConfig:
-    return jobs.StreamConfig(feed_dir=base_dir, file_glob=FEED_FILE,
+    return jobs.StreamConfig(feed_dir=f"{base_dir}/{FEED_FILE}",
                              out_dir=out_dir or run_folder(spark, name), **options)
 
 

@@ -48,7 +48,7 @@ SELECT player_id, tournament_year, n::BIGINT AS points,
 FROM st WHERE dx >= 2"""
 
 
-def chart_difficulty_estimate(spark: SparkSession, base_dir: str, max_iter: int = 25,
+def chart_difficulty_estimate(spark: SparkSession, base_dir: str, max_iter: int = 500,
                               tol: float = 1e-3) -> DataFrame:
     """Each chart's effective difficulty and each player's skill, fitted
     jointly from every player's best EX per chart (exports and live log)

@@ -43,7 +43,6 @@ INGEST_SCHEMA = T.StructType([
 ])
 
 
-ARRIVAL_FIELD = T.StructField("arrival_day", T.DateType())
 # Month partitions for play-time keyed change logs: a micro-batch touches few
 # months, and a backfill writes a few files per season rather than one per day.
 MONTH_FIELD = T.StructField("play_month", T.DateType())
@@ -55,20 +54,13 @@ def _month(date_col) -> F.Column:
 
 @dataclass
 class StreamConfig:
-    """Where a job reads the log and keeps its state and tables.
-
-    ``retry_horizon_days`` switches the ingest from keyed state holding
-    every event id (exact for any delay between deliveries) to a bounded
-    check against the clean table's recent arrival days (exact when every
-    redelivery arrives within that many days of the first).
-    """
+    """Where a job reads the log and keeps its state and tables."""
 
     feed_dir: str
     out_dir: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
     trigger_once: bool = True
-    retry_horizon_days: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{name}"
@@ -84,9 +76,9 @@ def _events(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     # Each ingest micro-batch writes one file per touched arrival day, so the
     # clean table is read whole per trigger; the log's batch size already
     # bounds what arrives.
-    schema = T.StructType(list(cl.with_batch(INGEST_SCHEMA).fields) + [ARRIVAL_FIELD])
+    schema = cl.with_batch(INGEST_SCHEMA)
     reader = spark.readStream.schema(schema)
-    return (reader.parquet(cfg.path("scores")).drop(cl.BATCH, "arrival_day")
+    return (reader.parquet(cfg.path("scores")).drop(cl.BATCH)
             .dropDuplicates(["event_id"]))
 
 
@@ -114,75 +106,37 @@ def _first_delivery(df: DataFrame) -> DataFrame:
         "event_id", "received_at", "v.*")
 
 
-def _arrival_day(col: str = "received_at") -> F.Column:
-    return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
-
-
-def _recent_event_ids(spark: SparkSession, cfg: StreamConfig, since) -> DataFrame | None:
-    """Event ids the clean table received on or after ``since`` (partition-pruned)."""
-    schema = T.StructType(list(cl.with_batch(INGEST_SCHEMA).fields) + [ARRIVAL_FIELD])
-    try:
-        table = spark.read.schema(schema).parquet(cfg.path("scores"))
-        table.limit(0).collect()
-    except Exception:
-        return None
-    return table.where(F.col("arrival_day") >= F.lit(since)).select("event_id")
-
-
 def run_ingest_feed(spark: SparkSession, cfg: StreamConfig, catalog: DataFrame) -> StreamingQuery:
-    """Append each event once to the season's scores table.
+    """Append events to the season's scores table.
 
     The first delivery (earliest ``received_at``) of an event is picked
     exactly even when the original and its retry land in the same
-    micro-batch.  By default the picking is a keyed streaming aggregate.
-    With ``cfg.retry_horizon_days`` the stream keeps no state: each
-    micro-batch picks its first deliveries and drops events the clean table
-    already received within the horizon (only those arrival-day partitions
-    are read), which also makes a replayed micro-batch write nothing twice.
+    micro-batch; the picking is a keyed streaming aggregate.  A retry in a
+    later micro-batch can append the event again, which
+    ``ingest_feed_table`` resolves.
     Rows whose ``date_added`` does not parse, or whose chart is not in the
     catalog, also go to a quarantine table.
     """
     raw = read_feed_stream(spark, cfg.feed_dir, cfg.file_glob, cfg.max_files_per_trigger)
     keys = catalog.select("tournament_year", "chart_id").distinct().withColumn("known_chart", F.lit(True))
-    horizon = cfg.retry_horizon_days
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if horizon is not None:
-            df = _first_delivery(df)
-            oldest = df.agg(F.min(_arrival_day())).first()[0]
-            if oldest is None:
-                return
-            import datetime as dt
-            seen = _recent_event_ids(spark, cfg, oldest - dt.timedelta(days=horizon))
-            if seen is not None:
-                df = df.join(seen, "event_id", "left_anti")
         rows = (normalise(df).join(keys, ["tournament_year", "chart_id"], "left")
                 .withColumn("known_chart", F.coalesce("known_chart", F.lit(False)))
                 .select(*INGEST_SCHEMA.names)).persist()
-        # Arrival-day partitions serve the bounded mode's look-back only.
-        if horizon is not None:
-            cl.append_batch(rows.withColumn("arrival_day", _arrival_day()), cfg.path("scores"),
-                            batch_id, ["tournament_year", "arrival_day"])
-        else:
-            cl.append_batch(rows, cfg.path("scores"), batch_id, ["tournament_year"])
+        cl.append_batch(rows, cfg.path("scores"), batch_id, ["tournament_year"])
         bad = rows.where(F.col("score_date").isNull() | ~F.col("known_chart")).withColumn(
             "reason", F.when(F.col("score_date").isNull(), "unparsable date_added")
             .otherwise("unknown chart"))
         cl.append_batch(bad, cfg.path("quarantine"), batch_id, ["tournament_year"])
         rows.unpersist()
 
-    if horizon is not None:
-        writer = (raw.writeStream.outputMode("append").foreachBatch(batch)
-                  .option("checkpointLocation", cfg.path("_checkpoints/ingest_feed")))
-        writer = writer.trigger(availableNow=True) if cfg.trigger_once else writer.trigger(
-            processingTime="1 minute")
-        return writer.start()
     return _start(_first_delivery(raw), cfg, "ingest_feed", batch)
 
 
 def ingest_feed_table(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """One row per event: the earliest delivery written for it."""
-    schema = T.StructType(list(cl.with_batch(INGEST_SCHEMA).fields) + [ARRIVAL_FIELD])
+    schema = cl.with_batch(INGEST_SCHEMA)
     df = spark.read.schema(schema).parquet(cfg.path("scores"))
     vals = [c for c in INGEST_SCHEMA.names if c != "event_id"]
     out = df.groupBy("event_id").agg(
@@ -424,20 +378,15 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def run_hourly_chart_plays(spark: SparkSession, cfg: StreamConfig,
-                           allowed_lateness: str | None = None) -> StreamingQuery:
+def run_hourly_chart_plays(spark: SparkSession, cfg: StreamConfig) -> StreamingQuery:
     """Plays and distinct players per chart in hourly windows of play time.
 
     Windowed state is kept per (chart, hour, player) and checkpointed; each
     micro-batch recomputes the windows it touched.  Late plays land in their
-    own window.  ``allowed_lateness`` (e.g. ``"45 days"``) adds a watermark
-    on play time so that old windows' state can be dropped; plays later than
-    that are then ignored, so leave it unset to count every play.
+    own window, however late they are.
     """
     ev = _events(spark, cfg).withColumn("played_at", play_instant("date_added")).where(
         F.col("played_at").isNotNull())
-    if allowed_lateness:
-        ev = ev.withWatermark("played_at", allowed_lateness)
     counts = ev.groupBy("tournament_year", "chart_id", F.window("played_at", "1 hour"),
                         "player_id").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.select("tournament_year", "chart_id",

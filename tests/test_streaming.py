@@ -75,20 +75,13 @@ def test_rerun_on_same_input_changes_nothing(spark, staged):
     assert first == second and first
 
 
-def test_bounded_ingest_equals_the_exact_one(spark, staged):
+def test_log_as_a_folder_of_files(spark, staged):
     sf, root, parts = staged
-    feed = root / "bounded"
-    feed.mkdir()
-    cfg = jobs.StreamConfig(feed_dir=str(feed), out_dir=str(root / "bounded_out"),
-                            max_files_per_trigger=1, retry_horizon_days=1)
-    catalog = read_table(spark, sf, "chart_catalog")
-    for p in parts[:3]:
-        shutil.copy(p, feed / p.name)
-    jobs.run_to_end(jobs.run_ingest_feed(spark, cfg, catalog))
-    shutil.copy(parts[3], feed / parts[3].name)
-    jobs.run_to_end(jobs.run_ingest_feed(spark, cfg, catalog))
-    con = oracle(sf, str(root / "staging"))
-    problems = compare(jobs.ingest_feed_table(spark, cfg), con, live.INGEST_FEED_STREAM_SQL)
-    assert not problems, "\n".join(problems)
-    raw_rows = spark.read.parquet(cfg.path("scores")).count()
-    assert raw_rows == jobs.ingest_feed_table(spark, cfg).count()
+    base = root / "folder"
+    (base / "score_feed.parquet").mkdir(parents=True)
+    for p in parts:
+        shutil.copy(p, base / "score_feed.parquet" / p.name)
+    shutil.copy(f"{sf}/chart_catalog.parquet", base)
+    whole = sorted(tuple(r) for r in live.ingest_feed_stream(spark, sf).select("event_id", "received_at").collect())
+    found = live.ingest_feed_stream(spark, str(base)).select("event_id", "received_at")
+    assert sorted(tuple(r) for r in found.collect()) == whole
