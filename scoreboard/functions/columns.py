@@ -22,13 +22,15 @@ def score_date(date_added: str | Column, strict: bool = False) -> Column:
     The ``Z`` is treated as literal text, so the date is the one written,
     whatever the session time zone.  Text that does not have exactly the
     export's shape, or is not a real date and time, gives NULL; with
-    ``strict=True`` it raises instead (``to_date`` under ANSI mode).
+    ``strict=True`` it raises instead.  A missing ``date_added`` is NULL in
+    both modes.
     """
     c = _col(date_added)
+    date = F.when(c.rlike(DATE_ADDED_SHAPE), F.try_to_date(c, DATE_ADDED_FORMAT))
     if strict:
-        return F.to_date(c, DATE_ADDED_FORMAT)
-    return F.when(c.rlike(DATE_ADDED_SHAPE),
-                  F.try_to_date(c, DATE_ADDED_FORMAT))
+        refused = F.raise_error(F.concat(F.lit("malformed date_added: "), c)).cast("date")
+        return F.when(c.isNotNull() & date.isNull(), refused).otherwise(date)
+    return date
 
 
 def play_instant(date_added: str | Column) -> Column:

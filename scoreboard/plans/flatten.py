@@ -11,7 +11,7 @@ from scoreboard.operators.catalog import duplicate_keys as dup_keys
 from scoreboard.operators.catalog import stack_charts as stack
 from scoreboard.plans.inputs import SCORE_COLUMNS, SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
-from scoreboard.plans.storage import new_run_id, read_latest_runs, write_season_run, write_snapshot
+from scoreboard.plans.storage import finish_run, new_run_id, read_latest_runs, write_season_run, write_snapshot
 from scoreboard.session import run_folder
 from scoreboard.sources import exports as ex
 from scoreboard.sources.tables import read_table
@@ -21,7 +21,7 @@ SCOPE = ["player_id", "tournament_year"]
 
 def export_charts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chart attributes of every entry of each player-season's latest export."""
-    return ex.export_charts(SeasonInputs(spark, base_dir).latest)
+    return ex.export_charts(SeasonInputs(spark, base_dir).tables.score_exports)
 
 
 EXPORT_CHARTS_SQL = with_inputs() + """
@@ -135,43 +135,44 @@ GROUP BY ALL HAVING count(*) > 1"""
 
 
 def ingest_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                   run_id: str | None = None) -> DataFrame:
+                   run_id: str | None = None, exports: DataFrame | None = None) -> DataFrame:
     """Batch ingest of the nested season exports.
 
     Reads the exports with their declared schema, keeps each player-season's
     latest export (superseded ones are never loaded), and writes the flat
     ``charts``, ``scores`` and ``best_scores`` tables plus a
     ``quarantine`` table of scores whose ``dateAdded`` does not parse, each
-    partitioned by season.  Every run adds a new run partition per season
-    and readers take the latest, so a re-run replaces a season's output.
+    partitioned by season.  A re-run replaces the output of the seasons it
+    covers.  ``exports`` gives the documents from elsewhere, such as raw JSON
+    files read by ``read_export_json``; seasons always come from ``base_dir``.
 
-    The three flat tables read disjoint parts of the nested documents, so
-    nested schema pruning keeps the total scan close to one pass.
+    The flat charts and best scores each read only their own fields of the
+    nested documents.
 
     Returns one summary row per player-season with an export.
     """
     out = (out_dir or run_folder(spark, "ingest_exports")).rstrip("/")
     run_id = run_id or new_run_id()
     i = SeasonInputs(spark, base_dir)
-    latest = i.latest
-    all_scores = ex.export_scores(i.tables.score_exports)
+    exports = i.tables.score_exports if exports is None else exports
+    all_scores = ex.export_scores(exports)
     quarantine = (all_scores.where(F.col("score_date").isNull())
                   .select(*SCORE_COLUMNS, F.lit("unparsable date_added").alias("reason")))
     tables = {
-        "charts": ex.export_charts(latest),
+        "charts": ex.export_charts(exports),
         "scores": i.cut(all_scores).select(*SCORE_COLUMNS),
-        "best_scores": i.best().select(*SCORE_COLUMNS),
+        "best_scores": i.cut(ex.export_best_scores(exports)).select(*SCORE_COLUMNS),
         "quarantine": quarantine,
     }
     schemas = {}
     for name, df in tables.items():
         write_season_run(df, f"{out}/{name}", run_id)
         schemas[name] = df.schema
+    finish_run(spark, out, run_id, exports.select("tournament_year"))
 
     def stored(name: str) -> DataFrame:
-        return read_latest_runs(spark, f"{out}/{name}", schemas[name])
+        return read_latest_runs(spark, out, name, schemas[name])
 
-    exports = i.tables.score_exports
     summary = (exports.groupBy(*SCOPE).agg(
         F.max_by("export_id", F.struct("exported_at", "export_id")).alias("export_id"),
         F.count(F.lit(1)).alias("n_exports")))

@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreboard.functions.text import song_key
 from scoreboard.operators.models import alternating_difficulty, ols_by_group
 from scoreboard.plans.base import base_table_frame
 from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
 from scoreboard.session import checkpoint_root
+from scoreboard.sources.exports import export_charts
 
 SCOPE = ["player_id", "tournament_year"]
 
@@ -76,56 +78,63 @@ def chart_difficulty_estimate(spark: SparkSession, base_dir: str, max_iter: int
 
 FEATURES = ["level", "point_value", "max_bpm", "no_cmod", "prior_mean_ex", "prior_charts",
             "has_prior", "season_mean_level"]
+CHART = ["tournament_year", "chart_id"]
 
 
-def prediction_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Base-table rows with the features used to predict a player's best EX:
-    chart features from the catalog and the player's record in the previous
-    season (mean best EX and charts played)."""
-    i = SeasonInputs(spark, base_dir)
-    bt = base_table_frame(spark, base_dir).where(F.col("max_ex").isNotNull())
-    bpm = i.catalog.select("tournament_year", "chart_id", "max_bpm")
-    prior = (bt.groupBy(*SCOPE).agg(F.avg("max_ex").alias("prior_mean_ex"),
-                                    F.count(F.lit(1)).alias("prior_charts"),
-                                    F.avg("level").alias("season_mean_level"))
-             .withColumn("tournament_year", (F.col("tournament_year").cast("int") + 1).cast("string")))
-    own_level = bt.groupBy(*SCOPE).agg(F.avg("level").alias("season_mean_level"))
-    df = (bt.join(bpm, ["tournament_year", "chart_id"], "left")
-          .join(prior.drop("season_mean_level"), SCOPE, "left")
-          .join(own_level, SCOPE, "left"))
-    return df.select(
-        *SCOPE, "chart_id", F.col("max_ex").alias("label"),
-        F.coalesce(F.col("level").cast("double"), F.lit(0.0)).alias("level"),
-        F.coalesce(F.col("point_value").cast("double"), F.lit(0.0)).alias("point_value"),
-        F.coalesce("max_bpm", F.lit(0.0)).alias("max_bpm"),
-        F.coalesce(F.col("is_no_cmod").cast("double"), F.lit(0.0)).alias("no_cmod"),
-        F.coalesce("prior_mean_ex", F.lit(0.0)).alias("prior_mean_ex"),
-        F.coalesce(F.col("prior_charts").cast("double"), F.lit(0.0)).alias("prior_charts"),
-        F.col("prior_mean_ex").isNotNull().cast("double").alias("has_prior"),
-        F.coalesce("season_mean_level", F.lit(0.0)).alias("season_mean_level"))
+def chart_features(catalog: DataFrame, test_fraction: float, seed: int) -> DataFrame:
+    """Each season chart's attributes, and whether its song is held out.
+
+    Songs return under new chart ids every season, so the split goes by the
+    song: a held-out one is unknown to the model in all seasons.
+    """
+    song = F.coalesce(song_key("title", "artist", "difficulty"), F.concat_ws("/", *CHART))
+    number = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(name) for c, name in
+              [("level", "level"), ("points", "point_value"), ("max_bpm", "max_bpm"),
+               ("is_no_cmod", "no_cmod")]]
+    held_out = F.pmod(F.xxhash64(song, F.lit(seed)), F.lit(1000)) < int(test_fraction * 1000)
+    return catalog.select(*CHART, *number, held_out.alias("held_out"))
+
+
+def with_player_record(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each player's record in ``known`` scores: mean best EX and charts
+    played in the season before, and the mean level played this season."""
+    record = known.groupBy(*SCOPE).agg(
+        F.avg("max_ex").alias("prior_mean_ex"), F.count(F.lit(1)).cast("double").alias("prior_charts"),
+        F.avg("level").alias("season_mean_level"))
+    prior = record.drop("season_mean_level").withColumn(
+        "tournament_year", (F.col("tournament_year").cast("int") + 1).cast("string"))
+    return (pairs.join(prior, SCOPE, "left")
+            .join(record.select(*SCOPE, "season_mean_level"), SCOPE, "left")
+            .withColumn("has_prior", F.col("prior_mean_ex").isNotNull().cast("double"))
+            .fillna(0.0, ["prior_mean_ex", "prior_charts", "season_mean_level"]))
 
 
 def ex_prediction_model(spark: SparkSession, base_dir: str, test_fraction: float = 0.2,
                         seed: int = 7) -> DataFrame:
-    """Train a gradient-boosted regression tree model on the base table to
-    predict a player's best EX on a chart, and return its predictions for
-    held-out player-chart pairs (charts the model never saw them play).
+    """Predict the best EX a player would reach on charts they have not played.
 
-    The split is by a hash of (player, chart), so a pair is either seen or
-    held out in every season.  Training is distributed by Spark ML.
+    A gradient-boosted regression tree model learns from the base table.  The
+    result holds two kinds of pairs: charts in a player's export without a
+    counting score (``max_ex`` is NULL), and played charts of songs the model
+    never saw, whose ``max_ex`` shows how good the predictions are.  Charts
+    missing from the catalog have no features and are left out.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    data = prediction_table(spark, base_dir)
-    bucket = F.abs(F.xxhash64("player_id", "chart_id", F.lit(seed))) % 1000
-    data = data.withColumn("_held_out", bucket < int(test_fraction * 1000))
-    train = data.where(~F.col("_held_out"))
-    test = data.where(F.col("_held_out"))
+    i = SeasonInputs(spark, base_dir)
+    table = base_table_frame(spark, base_dir).select(*SCOPE, "chart_id", "max_ex")
+    played = table.where(F.col("max_ex").isNotNull())
+    unplayed = (export_charts(i.tables.score_exports, {"chart_id": "id"}).distinct()
+                .join(table, [*SCOPE, "chart_id"], "left_anti")
+                .withColumn("max_ex", F.lit(None).cast("double")))
+    pairs = played.unionByName(unplayed).join(
+        chart_features(i.catalog, test_fraction, seed), CHART)
+    seen = F.col("max_ex").isNotNull() & ~F.col("held_out")
+    data = with_player_record(pairs, pairs.where(seen))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=seed),
-    ]).fit(train)
-    return model.transform(test).select(*SCOPE, "chart_id", F.col("label").alias("max_ex"),
-                                        "prediction")
+        GBTRegressor(featuresCol="features", labelCol="max_ex", maxIter=30, maxDepth=5, seed=seed),
+    ]).fit(data.where(seen))
+    return model.transform(data.where(~seen)).select(*SCOPE, "chart_id", "max_ex", "prediction")

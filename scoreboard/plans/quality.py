@@ -11,6 +11,7 @@ from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import parsed_date, parsed_instant, with_inputs
 from scoreboard.plans.storage import write_snapshot
 from scoreboard.session import run_folder
+from scoreboard.sources.exports import export_charts
 
 SCOPE = ["player_id", "tournament_year"]
 
@@ -28,8 +29,9 @@ def export_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     i = SeasonInputs(spark, base_dir)
     exports = i.tables.score_exports
     ends = i.seasons.select("tournament_year", "cutoff_date")
-    entries = exports.select("export_id", "tournament_year",
-                             F.explode("charts").alias("e"))
+    # Whole documents are not read: only the two fields projected on the scan.
+    fields = F.arrays_zip(F.col("charts.id").alias("id"), F.col("charts.scores").alias("scores"))
+    entries = exports.select("export_id", "tournament_year", F.explode(fields).alias("e"))
     sc = F.coalesce(F.col("e.scores"), F.array())
     entries = entries.join(F.broadcast(ends), "tournament_year", "left").select(
         "export_id", "tournament_year", F.col("e.id").alias("chart_id"),
@@ -142,9 +144,8 @@ def export_catalog_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per season chart: export entries whose attributes differ from the
     catalog version in effect (title, normalised title, points, level)."""
     i = SeasonInputs(spark, base_dir)
-    entries = i.latest.select("tournament_year", F.explode("charts").alias("e")).select(
-        "tournament_year", F.col("e.id").alias("chart_id"), F.col("e.title").alias("x_title"),
-        F.col("e.points").alias("x_points"), F.col("e.meter").alias("x_level"))
+    entries = export_charts(i.tables.score_exports, {
+        "chart_id": "id", "x_title": "title", "x_points": "points", "x_level": "meter"})
     cat = i.catalog.select("tournament_year", "chart_id", "title", "points", "level")
     j = entries.join(cat, ["tournament_year", "chart_id"])
 
@@ -265,11 +266,12 @@ def feed_redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival day (UTC): deliveries, events first delivered that day,
     exact repeats and retries of events first delivered earlier.
 
-    Exact copies are collapsed first with a partially aggregated group-by
-    over all columns, so a hot event's copies never reach one task.
+    Rows of one event that arrived at the same time are copies.  They are
+    collapsed first with a partially aggregated group-by on those two columns,
+    so a hot event's copies never reach one task and no text is shuffled.
     """
     feed = SeasonInputs(spark, base_dir).tables.score_feed
-    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = feed.groupBy("event_id", "received_at").agg(F.count(F.lit(1)).alias("_copies"))
     copies = copies.withColumn("arrival_day", F.to_date(F.to_utc_timestamp("received_at",
                                                                              F.current_timezone())))
     first = copies.groupBy("event_id").agg(F.min("received_at").alias("_first"))

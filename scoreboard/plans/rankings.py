@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreboard.functions.columns import play_instant
@@ -135,15 +135,19 @@ def chart_leaderboard(spark: SparkSession, base_dir: str, n: int = 10) -> DataFr
     """Per season chart, the players with the best EX on it, top ``n`` places
     with ties sharing a place (all sources).
 
-    Best EX per player and chart is a partially aggregated group-by; the
-    per-chart ranking is a ``rank`` filter that Spark limits on both sides
-    of the shuffle, so a chart played by everyone costs no more than ``n``
-    rows per map task.
+    Places are read from a histogram of each chart's EX values.  EX has two
+    decimals, so a chart has at most 10,001 of them, however many players
+    share one; the players are then found by their EX.
     """
     uni = SeasonInputs(spark, base_dir).unified().where(F.col("ex").isNotNull())
     best = uni.groupBy("tournament_year", "chart_id", "player_id").agg(F.max("ex").alias("best_ex"))
-    top = top_k(best, ["tournament_year", "chart_id"], [F.col("best_ex").desc()], n, "place",
-                ties=True)
+    chart = ["tournament_year", "chart_id"]
+    above = Window.partitionBy(*chart).orderBy(F.col("best_ex").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    places = (best.groupBy(*chart, "best_ex").agg(F.count(F.lit(1)).alias("_players"))
+              .withColumn("place", F.lit(1) + F.coalesce(F.sum("_players").over(above), F.lit(0)))
+              .where(F.col("place") <= n).drop("_players"))
+    top = best.join(places, [*chart, "best_ex"])
     return top.select("tournament_year", "chart_id", F.col("place").cast("int"), "player_id",
                       "best_ex")
 

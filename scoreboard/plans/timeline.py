@@ -13,7 +13,7 @@ from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
 from scoreboard.plans.storage import write_snapshot
 from scoreboard.session import checkpoint_root
-from scoreboard.sources.exports import chart_entries
+from scoreboard.sources.exports import export_charts
 
 SCOPE = ["player_id", "tournament_year"]
 AS_OF = "2024-04-18"
@@ -51,9 +51,8 @@ def song_points_breakdown(spark: SparkSession, base_dir: str, as_of: str = AS_OF
     i = SeasonInputs(spark, base_dir)
     best = prog.best_points_as_of(i.scores(), as_of)
     top = top_k(best, SCOPE, points_order(), k).drop("_rn")
-    titles = (chart_entries(i.latest)
-              .select(*SCOPE, F.col("entry.id").alias("chart_id"), "entry_pos",
-                      F.col("entry.title").alias("title"))
+    titles = (export_charts(i.tables.score_exports, {"chart_id": "id", "title": "title"},
+                            with_position=True)
               .groupBy(*SCOPE, "chart_id").agg(F.min_by("title", "entry_pos").alias("title")))
     return top.join(titles, [*SCOPE, "chart_id"], "left").select(
         *SCOPE, "chart_id", "points", "title")

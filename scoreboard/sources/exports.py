@@ -21,53 +21,68 @@ from scoreboard.sources.schemas import EXPORT_DOCUMENT
 SCOPE = ["player_id", "tournament_year"]
 
 
-def read_export_json(spark: SparkSession, path: str,
-                     partition_fields: list[T.StructField] | None = None) -> DataFrame:
-    """Read raw multi-line JSON export documents with the declared schema.
-
-    Each file is one document.  The player and season of a document come
-    from partition folders (e.g. ``tournament_year=2024/player_id=7/``)
-    named by ``partition_fields``; ``source_file`` records each file.
+# What identifies an export and decides which one of a player-season is the latest.
+EXPORT_KEYS = T.StructType([
+    T.StructField("export_id", T.LongType()), T.StructField("player_id", T.LongType()),
+    T.StructField("tournament_year", T.StringType()), T.StructField("exported_at", T.TimestampType()),
+])
+
+
+def read_export_json(spark: SparkSession, path: str, manifest: DataFrame | None = None,
+                     multi_line: bool = True) -> DataFrame:
+    """Read raw JSON export documents with the declared schema.
+
+    The export id, player, season and export time are fields of the document
+    (or names of partition folders).  Files as the site saves them hold the
+    charts only; ``manifest`` then supplies those four columns per file, with
+    the file's name in ``file_name``.  A file that the manifest does not list
+    is left out.  ``multi_line`` reads one document (or an array of them) per
+    file; without it, every line is a document.
     """
-    schema = T.StructType(list(EXPORT_DOCUMENT.fields) + list(partition_fields or []))
-    return (spark.read.schema(schema).option("multiLine", True).json(path)
+    keys = [] if manifest is not None else EXPORT_KEYS.fields
+    schema = T.StructType(list(EXPORT_DOCUMENT.fields) + keys)
+    docs = (spark.read.schema(schema).option("multiLine", multi_line).json(path)
             .withColumn("source_file", F.input_file_name()))
+    if manifest is not None:
+        name = F.url_decode(F.element_at(F.split("source_file", "/"), -1))
+        docs = (docs.withColumn("file_name", name)
+                .join(manifest.select("file_name", *EXPORT_KEYS.names), "file_name").drop("file_name"))
+    return docs
 
 
 def latest_exports(exports: DataFrame) -> DataFrame:
     """Keep each player-season's latest export (latest ``exported_at``, then
     the larger ``export_id``).
 
-    The choice is made on the four small key columns; the nested documents
-    are then filtered with a semi join, which AQE turns into a broadcast when
-    the id list is small, so the documents themselves are not shuffled.
+    The choice is made on the four small key columns.  The documents are then
+    filtered by the superseded ids, a small part of all ids, so that the list
+    stays small enough for a broadcast long after a list of the chosen ones
+    would not, and the nested documents are not shuffled.
     """
     chosen = (exports.select(*SCOPE, "export_id", "exported_at")
               .groupBy(*SCOPE)
               .agg(F.max_by("export_id", F.struct("exported_at", "export_id"))
                    .alias("export_id")))
-    return exports.join(chosen.select("export_id"), "export_id", "left_semi")
-
-
-def chart_entries(exports: DataFrame) -> DataFrame:
-    """One row per chart entry (played or not) with its 0-based position."""
-    return exports.select(*SCOPE, "export_id",
-                          F.posexplode("charts").alias("entry_pos", "entry"))
-
-
-def export_charts(exports: DataFrame) -> DataFrame:
-    """Chart attributes of each entry, renamed to the flat chart schema."""
-    e = F.col("entry")
-    return chart_entries(exports).select(
-        *SCOPE,
-        e["id"].alias("chart_id"), e["points"].alias("points"),
-        e["playstyle"].alias("playstyle"), e["title"].alias("title"),
-        e["subtitle"].alias("subtitle"), e["artist"].alias("artist"),
-        e["pack"].alias("pack"), e["stepartist"].alias("step_artist"),
-        e["techDescription"].alias("tech_description"),
-        e["difficulty"].alias("difficulty"), e["meter"].alias("level"),
-        e["minBpm"].alias("min_bpm"), e["maxBpm"].alias("max_bpm"),
-        e["isNoCmod"].alias("is_no_cmod"))
+    superseded = exports.select("export_id").join(chosen, "export_id", "left_anti")
+    return (exports.where(F.col("export_id").isNotNull())
+            .join(superseded, "export_id", "left_anti"))
+
+
+# Flat chart schema: output name -> field of a chart entry.
+CHART_FIELDS = {
+    "chart_id": "id", "points": "points", "playstyle": "playstyle", "title": "title",
+    "subtitle": "subtitle", "artist": "artist", "pack": "pack", "step_artist": "stepartist",
+    "tech_description": "techDescription", "difficulty": "difficulty", "level": "meter",
+    "min_bpm": "minBpm", "max_bpm": "maxBpm", "is_no_cmod": "isNoCmod",
+}
+
+
+def export_charts(exports: DataFrame, fields: dict[str, str] | None = None,
+                  with_position: bool = False) -> DataFrame:
+    """Chart attributes of each entry (played or not) of the latest exports,
+    in the flat chart schema or only the ``fields`` given.  Submissions are
+    not read.  ``with_position`` adds the entry's 0-based position."""
+    return _entry_fields(exports, fields or CHART_FIELDS, with_position, latest_only=True)
 
 
 def _finish(df: DataFrame, keep_raw_ex: bool, strict: bool = False) -> DataFrame:

@@ -4,8 +4,9 @@ The jobs form two layers.  ``run_ingest_feed`` reads the raw log and keeps,
 in keyed state, the first delivery of every event; it appends each event
 once to a clean submissions table.  Every other job reads that clean table
 as its stream, so redeliveries are resolved in one place, and keeps its
-aggregates in Spark's checkpointed state store (update output mode).  A ``foreachBatch`` sink merges each micro-batch's
-changed rows into keyed Parquet tables (``changelog``), and derived tables
+aggregates in Spark's checkpointed state store (update output mode).  A
+``foreachBatch`` sink merges each micro-batch's changed rows into keyed
+Parquet tables (``changelog``), and derived tables
 (standings, reports) are recomputed for the keys the batch touched.  The
 checkpoint folder makes a restart resume from the last committed batch.
 
@@ -67,19 +68,9 @@ class StreamConfig:
 
 
 def _events(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
-    """The clean submissions table as a stream: one row per event.
-
-    The ingest job writes each event once; a file that lands out of arrival
-    order can make it write an event again with an earlier delivery, so the
-    event id is de-duplicated here as well.
-    """
-    # Each ingest micro-batch writes one file per touched arrival day, so the
-    # clean table is read whole per trigger; the log's batch size already
-    # bounds what arrives.
-    schema = cl.with_batch(INGEST_SCHEMA)
-    reader = spark.readStream.schema(schema)
-    return (reader.parquet(cfg.path("scores")).drop(cl.BATCH)
-            .dropDuplicates(["event_id"]))
+    """The clean submissions table as a stream: one row per event."""
+    return (spark.readStream.schema(cl.with_batch(INGEST_SCHEMA)).parquet(cfg.path("scores"))
+            .drop(cl.BATCH))
 
 
 def _start(df: DataFrame, cfg: StreamConfig, name: str, batch_fn) -> StreamingQuery:
@@ -98,50 +89,72 @@ def run_to_end(query: StreamingQuery) -> None:
 # --- clean ingest of the log -------------------------------------------------
 
 def _first_delivery(df: DataFrame) -> DataFrame:
+    """Events that a micro-batch delivered, each with its earliest delivery so far.
+
+    ``current_timestamp`` is fixed within a micro-batch and stored with its
+    offsets, so it tells batches apart, replays included: ``is_new`` marks an
+    event that no earlier batch held, ``is_earliest`` one whose earliest
+    delivery came with this batch.
+    """
     vals = ["player_id", "tournament_year", "chart_id", "date_added", "clear_type",
             "fantastic_plus", "ex", "points"]
-    return df.groupBy("event_id").agg(
+    delivery = F.when(F.col("received_at").isNotNull(), F.struct("received_at", "_batch_time"))
+    return df.withColumn("_batch_time", F.current_timestamp()).groupBy("event_id").agg(
         F.min("received_at").alias("received_at"),
-        F.min_by(F.struct(*vals), "received_at").alias("v")).select(
-        "event_id", "received_at", "v.*")
+        F.min_by(F.struct(*vals), "received_at").alias("v"),
+        F.min(delivery).alias("_earliest"), F.min("_batch_time").alias("_since"),
+        F.max("_batch_time").alias("_now")).select(
+        "event_id", "received_at", "v.*", (F.col("_since") == F.col("_now")).alias("is_new"),
+        (F.col("_earliest._batch_time") == F.col("_now")).alias("is_earliest"))
+
+
+EARLIER_SCHEMA = T.StructType([INGEST_SCHEMA["event_id"], INGEST_SCHEMA["received_at"]])
+QUARANTINE_SCHEMA = T.StructType([*INGEST_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 def run_ingest_feed(spark: SparkSession, cfg: StreamConfig, catalog: DataFrame) -> StreamingQuery:
-    """Append events to the season's scores table.
+    """Append each event once to the season's scores table.
 
-    The first delivery (earliest ``received_at``) of an event is picked
-    exactly even when the original and its retry land in the same
-    micro-batch; the picking is a keyed streaming aggregate.  A retry in a
-    later micro-batch can append the event again, which
-    ``ingest_feed_table`` resolves.
+    An event is written by the micro-batch that first holds it, with its
+    earliest delivery there; retries in later batches write nothing.  If a
+    later batch brings a delivery received earlier, only its time goes to a
+    small side table, which ``ingest_feed_table`` applies.
     Rows whose ``date_added`` does not parse, or whose chart is not in the
     catalog, also go to a quarantine table.
     """
+    for name, schema in (("scores", INGEST_SCHEMA), ("quarantine", QUARANTINE_SCHEMA),
+                         ("earlier_deliveries", EARLIER_SCHEMA)):
+        cl.create_table(spark, cfg.path(name), schema)
     raw = read_feed_stream(spark, cfg.feed_dir, cfg.file_glob, cfg.max_files_per_trigger)
     keys = catalog.select("tournament_year", "chart_id").distinct().withColumn("known_chart", F.lit(True))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = (normalise(df).join(keys, ["tournament_year", "chart_id"], "left")
-                .withColumn("known_chart", F.coalesce("known_chart", F.lit(False)))
-                .select(*INGEST_SCHEMA.names)).persist()
-        cl.append_batch(rows, cfg.path("scores"), batch_id, ["tournament_year"])
+        events = (normalise(df).join(keys, ["tournament_year", "chart_id"], "left")
+                  .withColumn("known_chart", F.coalesce("known_chart", F.lit(False)))
+                  .select(*INGEST_SCHEMA.names, "is_new", "is_earliest")).persist()
+        rows = events.where("is_new").select(*INGEST_SCHEMA.names)
+        cl.append_once(spark, rows, cfg.path("scores"), batch_id, "event_id")
         bad = rows.where(F.col("score_date").isNull() | ~F.col("known_chart")).withColumn(
             "reason", F.when(F.col("score_date").isNull(), "unparsable date_added")
             .otherwise("unknown chart"))
-        cl.append_batch(bad, cfg.path("quarantine"), batch_id, ["tournament_year"])
-        rows.unpersist()
+        cl.append_once(spark, bad, cfg.path("quarantine"), batch_id, "event_id")
+        earlier = events.where("is_earliest AND NOT is_new").select(*EARLIER_SCHEMA.names)
+        cl.append_once(spark, earlier, cfg.path("earlier_deliveries"), batch_id, "event_id")
+        events.unpersist()
 
     return _start(_first_delivery(raw), cfg, "ingest_feed", batch)
 
 
 def ingest_feed_table(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
-    """One row per event: the earliest delivery written for it."""
-    schema = cl.with_batch(INGEST_SCHEMA)
-    df = spark.read.schema(schema).parquet(cfg.path("scores"))
-    vals = [c for c in INGEST_SCHEMA.names if c != "event_id"]
-    out = df.groupBy("event_id").agg(
-        F.min_by(F.struct(*vals), F.struct("received_at", F.col(cl.BATCH))).alias("_v"))
-    return out.select("event_id", "_v.*").select(*INGEST_SCHEMA.names)
+    """One row per event with the time of its earliest delivery."""
+    def stored(name: str, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(cl.with_batch(schema)).parquet(cfg.path(name)).drop(cl.BATCH)
+
+    earlier = stored("earlier_deliveries", EARLIER_SCHEMA).groupBy("event_id").agg(
+        F.min("received_at").alias("_earlier"))
+    return (stored("scores", INGEST_SCHEMA).join(earlier, "event_id", "left")
+            .withColumn("received_at", F.coalesce("_earlier", "received_at"))
+            .select(*INGEST_SCHEMA.names))
 
 
 # --- best score per player and chart (upsert) --------------------------------
@@ -171,8 +184,8 @@ def run_best_score_upsert(spark: SparkSession, cfg: StreamConfig, seasons: DataF
     best = best.select(*SCOPE, "chart_id", "b.*")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        cl.append_batch(df.select(*BEST_SCHEMA.names), cfg.path("best_scores"), batch_id,
-                        ["tournament_year"])
+        cl.merge_batch(spark, df.select(*BEST_SCHEMA.names), cfg.path("best_scores"), batch_id,
+                       [*SCOPE, "chart_id"], ["tournament_year"])
 
     return _start(best, cfg, "best_score_upsert", batch)
 
@@ -205,21 +218,28 @@ def run_live_leaderboard(spark: SparkSession, cfg: StreamConfig, seasons: DataFr
     """
     ev = apply_stream_cutoff(_events(spark, cfg), seasons).where(F.col("points").isNotNull())
     chart_best = ev.groupBy(*SCOPE, "chart_id").agg(F.max("points").alias("points"))
-    sp_schema = T.StructType(STANDINGS_SCHEMA.fields[:4])
+    figures = STANDINGS_SCHEMA.names[:4]
+    cl.create_table(spark, cfg.path("standings"), STANDINGS_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*CHART_BEST_SCHEMA.names).withColumn("player_bucket", cl.player_bucket())
-        cl.append_batch(rows, cfg.path("chart_best"), batch_id, ["tournament_year", "player_bucket"])
+        rows = (df.select(*CHART_BEST_SCHEMA.names)
+                .withColumn("player_bucket", cl.player_bucket()).persist())
+        cl.merge_batch(spark, rows, cfg.path("chart_best"), batch_id, [*SCOPE, "chart_id"],
+                       ["tournament_year", "player_bucket"])
         mine = cl.read_current(spark, cfg.path("chart_best"), CHART_BEST_SCHEMA,
                                [*SCOPE, "chart_id"],
                                rows.select("tournament_year", "player_bucket").distinct(),
                                rows.select(*SCOPE).distinct(), [cl.BUCKET_FIELD])
         sp = song_points(mine, SCOPE, k).join(
             mine.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("charts_played")), SCOPE)
-        cl.append_batch(sp.select(*sp_schema.names), cfg.path("player_points"), batch_id)
-        players = cl.read_current(spark, cfg.path("player_points"), sp_schema, SCOPE)
+        # Everyone else keeps the figures of the standings published before.
+        others = (cl.read_version(spark, cfg.path("standings"), STANDINGS_SCHEMA, batch_id - 1)
+                  .join(rows.select(*SCOPE).distinct(), SCOPE, "left_anti"))
+        players = sp.select(*figures).unionByName(others.select(*figures)).persist()
         standings = strict_position(players, ["tournament_year"], "song_points")
         cl.write_version(standings.select(*STANDINGS_SCHEMA.names), cfg.path("standings"), batch_id)
+        players.unpersist()
+        rows.unpersist()
 
     return _start(chart_best, cfg, "live_leaderboard", batch)
 
@@ -268,13 +288,16 @@ def run_live_season_report(spark: SparkSession, cfg: StreamConfig, seasons: Data
     keys = [*SCOPE, "chart_id", "score_date"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*DAY_CHART_SCHEMA.names).withColumn("player_bucket", cl.player_bucket())
-        cl.append_batch(rows, cfg.path("day_charts"), batch_id, ["tournament_year", "player_bucket"])
+        rows = (df.select(*DAY_CHART_SCHEMA.names)
+                .withColumn("player_bucket", cl.player_bucket()).persist())
+        cl.merge_batch(spark, rows, cfg.path("day_charts"), batch_id, keys,
+                       ["tournament_year", "player_bucket"])
         current = cl.read_current(spark, cfg.path("day_charts"), DAY_CHART_SCHEMA, keys,
                                   rows.select("tournament_year", "player_bucket").distinct(),
                                   rows.select(*SCOPE).distinct(), [cl.BUCKET_FIELD])
         report = report_from_day_charts(current, k)
-        cl.append_batch(report, cfg.path("report"), batch_id)
+        cl.merge_batch(spark, report, cfg.path("report"), batch_id, SCOPE)
+        rows.unpersist()
 
     return _start(partial, cfg, "live_season_report", batch)
 
@@ -305,8 +328,8 @@ def run_player_day_activity(spark: SparkSession, cfg: StreamConfig) -> Streaming
         F.max("date_added").alias("last_play"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        cl.append_batch(df.select(*ACTIVITY_SCHEMA.names), cfg.path("player_days"), batch_id,
-                        ["tournament_year"])
+        cl.merge_batch(spark, df.select(*ACTIVITY_SCHEMA.names), cfg.path("player_days"), batch_id,
+                       [*SCOPE, "score_date"], ["tournament_year"])
 
     return _start(agg, cfg, "player_day_activity", batch)
 
@@ -342,8 +365,10 @@ def run_daily_active_players(spark: SparkSession, cfg: StreamConfig,
     keys = ["tournament_year", "score_date", "player_id"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*PD_COUNT_SCHEMA.names).withColumn("play_month", _month("score_date"))
-        cl.append_batch(rows, cfg.path("day_players"), batch_id, ["tournament_year", "play_month"])
+        rows = (df.select(*PD_COUNT_SCHEMA.names)
+                .withColumn("play_month", _month("score_date")).persist())
+        cl.merge_batch(spark, rows, cfg.path("day_players"), batch_id, keys,
+                       ["tournament_year", "play_month"])
         current = cl.read_current(spark, cfg.path("day_players"), PD_COUNT_SCHEMA, keys,
                                   rows.select("tournament_year", "play_month").distinct(),
                                   rows.select("tournament_year", "score_date").distinct(),
@@ -355,7 +380,8 @@ def run_daily_active_players(spark: SparkSession, cfg: StreamConfig,
                     .alias("_venue")))
         out = days.select("tournament_year", "score_date", "players", "submissions",
                           (F.col("_venue") / F.col("submissions")).alias("venue_share"))
-        cl.append_batch(out, cfg.path("daily"), batch_id)
+        cl.merge_batch(spark, out, cfg.path("daily"), batch_id, ["tournament_year", "score_date"])
+        rows.unpersist()
 
     return _start(counts, cfg, "daily_active_players", batch)
 
@@ -396,14 +422,17 @@ def run_hourly_chart_plays(spark: SparkSession, cfg: StreamConfig) -> StreamingQ
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = df.select(*HOUR_PLAYER_SCHEMA.names).withColumn(
-            "play_month", _month(F.to_date(F.to_utc_timestamp("window_start", F.current_timezone()))))
-        cl.append_batch(rows, cfg.path("hour_players"), batch_id, ["tournament_year", "play_month"])
+            "play_month", _month(F.to_date(F.to_utc_timestamp("window_start", F.current_timezone())))
+        ).persist()
+        cl.merge_batch(spark, rows, cfg.path("hour_players"), batch_id, keys,
+                       ["tournament_year", "play_month"])
         current = cl.read_current(spark, cfg.path("hour_players"), HOUR_PLAYER_SCHEMA, keys,
                                   rows.select("tournament_year", "play_month").distinct(),
                                   rows.select(*win).distinct(), [MONTH_FIELD])
         out = (current.groupBy(*win)
                .agg(F.sum("n").alias("plays"), F.count(F.lit(1)).alias("players")))
-        cl.append_batch(out, cfg.path("hourly"), batch_id)
+        cl.merge_batch(spark, out, cfg.path("hourly"), batch_id, win)
+        rows.unpersist()
 
     return _start(counts, cfg, "hourly_chart_plays", batch)
 

@@ -115,7 +115,7 @@ def test_ingest_rerun_replaces_instead_of_appending(spark, sf, tmp_path):
     first = sorted(tuple(r) for r in flatten.ingest_exports(spark, sf, out).collect())
     second = sorted(tuple(r) for r in flatten.ingest_exports(spark, sf, out).collect())
     assert first == second
-    stored = read_latest_runs(spark, f"{out}/scores",
+    stored = read_latest_runs(spark, out, "scores",
                               flatten.SeasonInputs(spark, sf).scores().select(
                                   *flatten.SCORE_COLUMNS).schema)
     assert stored.count() == sum(r[5] for r in first)
@@ -129,5 +129,11 @@ def test_base_table_is_written_by_season(spark, sf, tmp_path):
     df = base.base_table(spark, sf, out)
     assert df.columns[0] == "player_id" and df.columns[-1] == "tournament_year"
     assert {p.name for p in (tmp_path / "bt").iterdir() if p.is_dir()} == {
-        "tournament_year=2023", "tournament_year=2024"}
+        "tournament_year=2023", "tournament_year=2024", "_finished"}
     assert df.count() > 0
+
+
+def test_ordered_results(spark, sf):
+    from scoreboard.plans import base, timeline
+    dates = [tuple(r) for r in timeline.play_dates(spark, sf).collect()]
+    assert dates == sorted(dates, key=lambda r: (r[0], r[1], r[2] is None, r[2] or 0))

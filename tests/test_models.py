@@ -36,9 +36,10 @@ def test_ols_by_group_exact_line(spark):
     assert abs(got[1]["r2"] - 1) < 1e-12
 
 
-def test_prediction_beats_the_mean_on_held_out_pairs(spark, test_data):
-    pred = models.ex_prediction_model(spark, os.path.join(test_data, "sf0.01"))
-    r = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("max_ex")) ** 2)).alias("rmse"),
-                 F.stddev_pop("max_ex").alias("sd"), F.count(F.lit(1)).alias("n")).first()
-    assert r["n"] > 100
-    assert r["rmse"] < r["sd"]
+def test_prediction_of_unplayed_charts_and_held_out_songs(spark, test_data):
+    rows = models.ex_prediction_model(spark, os.path.join(test_data, "sf0.01")).toPandas()
+    unplayed, played = rows[rows.max_ex.isna()], rows[rows.max_ex.notna()]
+    assert len(unplayed) > 20 and unplayed.prediction.between(0, 105).all()
+    assert len(played) > 100
+    rmse = ((played.prediction - played.max_ex) ** 2).mean() ** 0.5
+    assert rmse < 0.85 * played.max_ex.std()

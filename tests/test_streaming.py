@@ -1,14 +1,16 @@
 """Streaming jobs: a stop and restart in the middle of the log loses and
 repeats nothing, and the final tables equal the batch definitions."""
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
 
 from scoreboard.plans import live
-from scoreboard.streaming import jobs
+from scoreboard.sources.schemas import SCORE_FEED
 from scoreboard.sources.tables import read_table
+from scoreboard.streaming import changelog, jobs
 from tests.oracle import compare, duck
 
 
@@ -85,3 +87,50 @@ def test_log_as_a_folder_of_files(spark, staged):
     whole = sorted(tuple(r) for r in live.ingest_feed_stream(spark, sf).select("event_id", "received_at").collect())
     found = live.ingest_feed_stream(spark, str(base)).select("event_id", "received_at")
     assert sorted(tuple(r) for r in found.collect()) == whole
+
+
+def test_each_event_is_stored_once(spark, tmp_path):
+    """Made-up deliveries over three micro-batches: a retry, an exact repeat,
+    and a first delivery that turns up after the retry."""
+    def at(minute):
+        return dt.datetime(2025, 5, 1, 12, minute)
+
+    def delivery(event, minute, chart=5, date="2025-05-01T11:00:00.000Z"):
+        return (event, at(minute), 1, "2025", chart, date, 1, 10, 9000, 100, "client", None)
+
+    batches = [[delivery(1, 1), delivery(1, 3), delivery(2, 9), delivery(3, 1, date="junk")],
+               [delivery(1, 5), delivery(1, 1), delivery(2, 4), delivery(3, 2, date="junk")],
+               [delivery(2, 4), delivery(2, 6), delivery(4, 7, chart=99)]]
+    catalog = spark.createDataFrame([("2025", 5)], "tournament_year string, chart_id long")
+    cfg = jobs.StreamConfig(feed_dir=str(tmp_path / "feed"), out_dir=str(tmp_path / "out"))
+    for rows in batches:
+        spark.createDataFrame(rows, SCORE_FEED).coalesce(1).write.mode("append").parquet(cfg.feed_dir)
+        jobs.run_to_end(jobs.run_ingest_feed(spark, cfg, catalog))
+
+    def ids(name):
+        return sorted(r["event_id"] for r in spark.read.parquet(cfg.path(name)).collect())
+
+    assert ids("scores") == [1, 2, 3, 4]
+    assert ids("quarantine") == [3, 4]
+    found = {r["event_id"]: r["received_at"] for r in jobs.ingest_feed_table(spark, cfg).collect()}
+    assert found == {1: at(1), 2: at(4), 3: at(1), 4: at(7)}
+
+
+def test_replayed_batch_adds_nothing(spark, tmp_path):
+    path = str(tmp_path / "t")
+    df = spark.range(5).withColumnRenamed("id", "event_id")
+    changelog.create_table(spark, path, df.schema)
+    changelog.append_once(spark, df.where("event_id < 3"), path, 7, "event_id")
+    changelog.append_once(spark, df, path, 7, "event_id")
+    assert sorted(r["event_id"] for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_rows_read_do_not_grow_with_the_number_of_batches(spark, tmp_path):
+    path, keys = str(tmp_path / "t"), 4
+    for batch in range(24):
+        changed = spark.createDataFrame([(batch % keys, batch)], "k long, v long")
+        changelog.merge_batch(spark, changed, path, batch, ["k"])
+        newest = spark.read.parquet(path).where(f"span = {batch // changelog.SPAN_BATCHES}")
+        assert newest.count() <= keys + changelog.SPAN_BATCHES
+    table = changelog.read_current(spark, path, changed.schema, ["k"])
+    assert sorted(tuple(r) for r in table.collect()) == [(0, 20), (1, 21), (2, 22), (3, 23)]
