@@ -3,6 +3,8 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import SparkSession
+
 from scoreboard.session import build_session
 
 
@@ -11,7 +13,7 @@ def spark():
     session = build_session(master="local[*]", app_name="scoreboard-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="scoreboard-tests-"))
+        SparkSession.builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="scoreboard-tests-")).getOrCreate()
     yield session
     session.stop()
 
