@@ -9,6 +9,7 @@ from scoreboard.functions.columns import exact_mean
 from scoreboard.functions.text import song_key
 from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
+from scoreboard.plans.storage import write_snapshot
 
 SCOPE = ["player_id", "tournament_year"]
 CHART = ["tournament_year", "chart_id"]
@@ -165,3 +166,40 @@ def song_id_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("tournament_year").alias("seasons_present"))
     return (keyed.join(seasons.where(F.col("seasons_present") >= 2), "song_key")
             .select("song_key", *CHART, "seasons_present"))
+
+
+DASHBOARD_DIMENSIONS = {"tournament_year": "all_seasons", "country": "all_countries",
+                        "level": "all_levels"}
+
+
+def dashboard_cube(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Activity and accuracy by season, country and level with every subtotal,
+    written as the dashboard's table and returned as stored.
+
+    A dimension that a row sums over is NULL and flagged by its ``all_``
+    column.  Submissions are first reduced per player and chart, so the cube
+    multiplies those few rows and not the submissions.
+    """
+    i = SeasonInputs(spark, base_dir)
+    plays = i.unified(keep_raw_ex=True).groupBy(*SCOPE, "chart_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("ex_raw").alias("n_ex"),
+        F.sum("ex_raw").alias("total_ex"), F.count_if(F.col("ex_raw") == 10000).alias("full"))
+    rows = (plays.join(i.catalog.select(*CHART, "level"), CHART, "left")
+            .join(i.tables.players.select("player_id", "country"), "player_id", "left"))
+    flags = [(F.grouping(c) == 1).alias(flag) for c, flag in DASHBOARD_DIMENSIONS.items()]
+    cube = rows.cube(*DASHBOARD_DIMENSIONS).agg(
+        *flags, F.sum("n").alias("submissions"), F.count_distinct("player_id").alias("players"),
+        F.sum("full").alias("full_marks"),
+        exact_mean(F.sum("total_ex"), F.sum("n_ex"), 100).alias("mean_ex"))
+    return write_snapshot(spark, cube, "dashboard_cube", out_dir)
+
+
+DASHBOARD_CUBE_SQL = with_inputs() + """
+SELECT tournament_year, country, level, grouping(tournament_year) = 1 AS all_seasons,
+       grouping(country) = 1 AS all_countries, grouping(level) = 1 AS all_levels,
+       count(*) AS submissions, count(DISTINCT player_id) AS players,
+       count(*) FILTER (WHERE ex_raw = 10000) AS full_marks, avg(ex_raw) / 100 AS mean_ex
+FROM unified LEFT JOIN (SELECT tournament_year, chart_id, level FROM catalog_cur)
+               USING (tournament_year, chart_id)
+     LEFT JOIN (SELECT player_id, country FROM players) USING (player_id)
+GROUP BY CUBE (tournament_year, country, level)"""

@@ -14,6 +14,7 @@ from scoreboard.plans.sql_inputs import with_inputs
 from scoreboard.plans.storage import finish_run, new_run_id, read_latest_runs, write_season_run, write_snapshot
 from scoreboard.session import run_folder
 from scoreboard.sources import exports as ex
+from scoreboard.sources.feed import feed_submissions
 from scoreboard.sources.tables import read_table
 
 SCOPE = ["player_id", "tournament_year"]
@@ -205,3 +206,80 @@ LEFT JOIN ch USING (player_id, tournament_year)
 LEFT JOIN sc USING (player_id, tournament_year)
 LEFT JOIN bs USING (player_id, tournament_year)
 LEFT JOIN bd USING (player_id, tournament_year)"""
+
+
+# Chart entry field -> column of the chart catalog.
+ENTRY_ATTRIBUTES = {field: name for name, field in ex.CHART_FIELDS.items() if field != "id"}
+SCORE_FIELDS = {"dateAdded": "date_added", "clearType": "clear_type",
+                "fantasticPlus": "fantastic_plus", "ex": "ex", "points": "points"}
+
+
+def close_live_season(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the live log into chart entries shaped like those of the exports,
+    so that the export analyses can run on the season once it has ended.
+
+    One row per player and chart with a submission; late ones are kept, as in
+    the exports.  The entries are written partitioned by season, where a
+    re-run replaces those of the seasons in the log, and returned as stored.
+    """
+    out = (out_dir or run_folder(spark, "close_live_season")).rstrip("/")
+    i = SeasonInputs(spark, base_dir)
+    subs = feed_submissions(i.tables.score_feed, [*SCOPE, "chart_id", *SCORE_FIELDS.values()])
+    score = F.struct(*[F.col(column).alias(field) for field, column in SCORE_FIELDS.items()])
+    best_first = F.struct(F.col("ex").isNull(), -F.col("ex"), F.col("date_added").isNull(),
+                          "date_added", "event_id")
+    entries = subs.groupBy(*SCOPE, "chart_id").agg(
+        F.min_by(score, best_first).alias("topScore"),
+        F.array_sort(F.collect_list(F.struct("event_id", score.alias("score")))).alias("_scores"))
+    charts = i.catalog.select("tournament_year", "chart_id", *[
+        F.col(column).alias(field) for field, column in ENTRY_ATTRIBUTES.items()])
+    entries = entries.join(charts, ["tournament_year", "chart_id"], "left").select(
+        *SCOPE, F.col("chart_id").alias("id"), *ENTRY_ATTRIBUTES, "topScore",
+        F.col("_scores.score").alias("scores"))
+    run_id = new_run_id()
+    write_season_run(entries, f"{out}/entries", run_id)
+    finish_run(spark, out, run_id, i.tables.score_feed.select("tournament_year"))
+    return read_latest_runs(spark, out, "entries", entries.schema)
+
+
+CLOSE_LIVE_SEASON_SQL = with_inputs(
+    """s AS (SELECT *, {'dateAdded': date_added, 'clearType': clear_type, 'fantasticPlus': fantastic_plus,
+                        'ex': ex_raw, 'points': points} AS score FROM feed1)""",
+    """e AS (SELECT player_id, tournament_year, chart_id,
+                    first(score ORDER BY ex_raw DESC NULLS LAST, date_added NULLS LAST, event_id) AS topScore,
+                    list(score ORDER BY event_id) AS scores FROM s GROUP BY ALL)""") + """
+SELECT player_id, tournament_year, chart_id AS id, c.points, c.playstyle, c.title, c.subtitle, c.artist,
+       c.pack, c.step_artist AS stepartist, c.tech_description AS techDescription, c.difficulty,
+       c.level AS meter, c.min_bpm AS minBpm, c.max_bpm AS maxBpm, c.is_no_cmod AS isNoCmod, topScore, scores
+FROM e LEFT JOIN catalog_cur c USING (tournament_year, chart_id)"""
+
+
+def load_json_exports(spark: SparkSession, base_dir: str, documents: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """Load raw multi-line JSON export documents and report on each of them.
+
+    ``documents`` is a folder with an ``export_id=<id>`` folder for each
+    document.  Documents that are not complete JSON go to the table
+    ``damaged_documents`` with their text; the others are parsed once, stored,
+    and loaded by ``ingest_exports``.  A re-run with the same ``out_dir``
+    replaces what earlier ones wrote.
+
+    ``status`` is ``loaded``, ``superseded`` (a later export of the
+    player-season was loaded) or ``damaged``; the row counts say what the
+    document adds to each table.
+    """
+    out = (out_dir or run_folder(spark, "load_json_exports")).rstrip("/")
+    docs = ex.read_export_json(spark, documents, damaged_text="damaged_text")
+    docs = write_snapshot(spark, docs, "documents", f"{out}/documents")
+    damaged = write_snapshot(spark, docs.where(F.col("damaged_text").isNotNull())
+                             .select("export_id", "source_file", "damaged_text"),
+                             "damaged_documents", f"{out}/damaged_documents")
+    complete = docs.where(F.col("damaged_text").isNull()).drop("damaged_text")
+    loaded = ingest_exports(spark, base_dir, out, exports=complete)
+    rows = ["chart_rows", "score_rows", "best_score_rows"]
+    report = complete.select("export_id", *SCOPE).join(
+        loaded.select("export_id", F.lit("loaded").alias("status"), *rows), "export_id", "left")
+    report = report.withColumn("status", F.coalesce("status", F.lit("superseded")))
+    return (report.unionByName(damaged.select("export_id", F.lit("damaged").alias("status")),
+                               allowMissingColumns=True)
+            .select("export_id", "status", *SCOPE, *[F.coalesce(c, F.lit(0)).alias(c) for c in rows]))

@@ -154,3 +154,40 @@ HARDEST_CLEAR_SQL = with_inputs(
 SELECT p.player_id, p.tournament_year, top.hardest_level, coalesce(top.cleared_charts, 0) AS cleared_charts
 FROM (SELECT DISTINCT player_id, tournament_year FROM u) p
 LEFT JOIN top USING (player_id, tournament_year)"""
+
+
+def technique_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player, season and step technique, the mean best EX on its charts
+    beside the player's usual EX at the same levels.
+
+    The usual EX is a mean over the player-season's charts of one level, at
+    most as many as the season has.
+    """
+    i = SeasonInputs(spark, base_dir)
+    chart = ["tournament_year", "chart_id"]
+    best = (i.unified(keep_raw_ex=True).where(F.col("ex_raw").isNotNull())
+            .groupBy("player_id", *chart).agg(F.max("ex_raw").alias("best")))
+    techniques = F.array_distinct(F.filter(
+        F.transform(F.split("tech_description", ","), lambda t: F.lower(F.trim(t))), lambda t: t != ""))
+    charts = i.catalog.select(*chart, "level", techniques.alias("techniques"))
+    same_level = Window.partitionBy("player_id", "tournament_year", "level")
+    rated = best.join(charts, chart).withColumn(
+        "usual", exact_mean(F.sum("best").over(same_level), F.count("best").over(same_level), 100))
+    return (rated.withColumn("technique", F.explode("techniques"))
+            .groupBy("player_id", "tournament_year", "technique").agg(
+                F.count(F.lit(1)).alias("charts"),
+                exact_mean(F.sum("best"), F.count("best"), 100).alias("mean_ex"),
+                F.avg("usual").alias("usual_ex")))
+
+
+TECHNIQUE_PROFILE_SQL = with_inputs(
+    """b AS (SELECT player_id, tournament_year, chart_id, max(ex_raw) / 100 AS best FROM unified
+             WHERE ex_raw IS NOT NULL GROUP BY ALL)""",
+    """r AS (SELECT b.*, c.tech_description,
+                    avg(best) OVER (PARTITION BY player_id, tournament_year, c.level) AS usual
+             FROM b JOIN catalog_cur c USING (tournament_year, chart_id))""",
+    """t AS (SELECT DISTINCT player_id, tournament_year, chart_id, best, usual,
+                    lower(trim(unnest(string_split(tech_description, ',')))) AS technique FROM r)""") + """
+SELECT player_id, tournament_year, technique, count(*) AS charts, avg(best) AS mean_ex,
+       avg(usual) AS usual_ex
+FROM t WHERE technique <> '' GROUP BY ALL"""

@@ -12,6 +12,7 @@ from scoreboard.plans.sql_inputs import parsed_date, parsed_instant, with_inputs
 from scoreboard.plans.storage import write_snapshot
 from scoreboard.session import run_folder
 from scoreboard.sources.exports import export_charts
+from scoreboard.sources.feed import feed_submissions
 
 SCOPE = ["player_id", "tournament_year"]
 
@@ -345,3 +346,47 @@ def handle_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("accounts"),
         F.array_sort(F.collect_list("player_id")).alias("player_ids"))
     return out.where(F.col("accounts") >= 2)
+
+
+def client_fault_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per release of the client software, how many of its submissions arrive
+    with faults, over a day late or repeatedly.
+
+    The release is the client text up to its first space; it is cut out on
+    the scan, so the long diagnostics behind it are never shuffled.
+    """
+    i = SeasonInputs(spark, base_dir)
+    release = F.substring_index("client", " ", 1)
+    subs = feed_submissions(
+        i.tables.score_feed.withColumn("release", release),
+        ["release", "player_id", "tournament_year", "chart_id", "date_added", "ex", "points"],
+        with_deliveries=True)
+    known = i.tables.chart_catalog.select("tournament_year", "chart_id").distinct().withColumn(
+        "known", F.lit(True))
+    lag = F.unix_micros("received_at") - F.unix_micros(play_instant("date_added"))
+    return (subs.join(known, ["tournament_year", "chart_id"], "left")
+            .groupBy("release").agg(
+                F.count(F.lit(1)).alias("submissions"),
+                F.count_distinct("player_id").alias("players"),
+                F.count_if(score_date("date_added").isNull()).alias("bad_dates"),
+                F.count_if(F.col("ex").isNull() | F.col("points").isNull()).alias("missing_values"),
+                F.count_if(F.col("known").isNull()).alias("unknown_charts"),
+                F.count_if(lag > 86_400_000_000).alias("late_day"),
+                F.count_if(F.col("deliveries") > 1).alias("repeated")))
+
+
+CLIENT_FAULT_REPORT_SQL = f"""
+WITH f AS (SELECT *, {parsed_instant('date_added')} AS played_at,
+                  count(*) OVER (PARTITION BY event_id) AS deliveries
+           FROM score_feed
+           QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1)
+SELECT split_part(client, ' ', 1) AS release, count(*) AS submissions,
+       count(DISTINCT player_id) AS players, count(*) FILTER (WHERE played_at IS NULL) AS bad_dates,
+       count(*) FILTER (WHERE ex IS NULL OR points IS NULL) AS missing_values,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM chart_catalog c
+                        WHERE c.tournament_year = f.tournament_year AND c.chart_id = f.chart_id))
+         AS unknown_charts,
+       count(*) FILTER (WHERE epoch_us(timezone('UTC', received_at)) - epoch_us(played_at)
+                              > 86400000000) AS late_day,
+       count(*) FILTER (WHERE deliveries > 1) AS repeated
+FROM f GROUP BY ALL"""

@@ -241,3 +241,49 @@ CHECK_EXPECTATIONS_SQL = with_inputs(
 SELECT c.player_id, c.tournament_year, c.metric, c.claimed_value AS expected, a.actual,
        coalesce(a.actual IS NOT NULL AND abs(c.claimed_value - a.actual) <= 1e-9, false) AS passed
 FROM cur c LEFT JOIN act a USING (player_id, tournament_year, metric)"""
+
+
+def rebalance_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live season's standings as scored, and as they would be if every
+    submission were worth its chart's current value.
+
+    A chart's published values travel with it as a short list, from which
+    each submission takes the one in force when it arrived and the latest.
+    """
+    i = SeasonInputs(spark, base_dir)
+    chart = ["tournament_year", "chart_id"]
+    versions = i.tables.chart_catalog.groupBy(*chart).agg(
+        F.collect_set(F.struct("published_at", "points")).alias("versions"))
+    subs = i.feed().where(F.col("points").isNotNull()).join(versions, chart, "left")
+    in_force = F.filter("versions", lambda v: v["published_at"] <= F.col("received_at"))
+    old, new = F.array_max(in_force)["points"], F.array_max("versions")["points"]
+    revalued = F.floor(F.col("points") * new / F.nullif(old, F.lit(0))).cast("long")
+    best = (subs.withColumn("revalued", F.coalesce(revalued, "points"))
+            .groupBy(*SCOPE, "chart_id").agg(F.max("points").alias("points"),
+                                             F.max("revalued").alias("revalued")))
+    sums = m.song_points(best, SCOPE).join(
+        m.song_points(best, SCOPE, value="revalued", name="revalued_song_points"), SCOPE)
+    ranked = strict_position(sums, ["tournament_year"], "song_points")
+    ranked = strict_position(ranked, ["tournament_year"], "revalued_song_points", "revalued_position")
+    return ranked.select(*SCOPE, "song_points", "revalued_song_points", "position",
+                         "revalued_position")
+
+
+REBALANCE_STANDINGS_SQL = with_inputs(
+    """v AS (SELECT f.*, arg_max(c.points, c.published_at) FILTER (WHERE c.published_at <= f.received_at)
+                      OVER (PARTITION BY f.event_id) AS old_value,
+                    arg_max(c.points, c.published_at) OVER (PARTITION BY f.event_id) AS new_value
+             FROM feed_scores f LEFT JOIN chart_catalog c USING (tournament_year, chart_id)
+             WHERE f.points IS NOT NULL)""",
+    """b AS (SELECT player_id, tournament_year, chart_id, max(points) AS points,
+                    max(coalesce(floor(points * new_value / nullif(old_value, 0)), points)) AS revalued
+             FROM v GROUP BY ALL)""",
+    """r AS (SELECT *, row_number() OVER (PARTITION BY player_id, tournament_year ORDER BY points DESC) AS a,
+                    row_number() OVER (PARTITION BY player_id, tournament_year ORDER BY revalued DESC) AS b
+             FROM b)""",
+    """s AS (SELECT player_id, tournament_year, sum(points) FILTER (WHERE a <= 75)::BIGINT AS song_points,
+                    sum(revalued) FILTER (WHERE b <= 75)::BIGINT AS revalued_song_points
+             FROM r GROUP BY ALL)""") + """
+SELECT *, rank() OVER (PARTITION BY tournament_year ORDER BY song_points DESC) AS position,
+       rank() OVER (PARTITION BY tournament_year ORDER BY revalued_song_points DESC) AS revalued_position
+FROM s"""

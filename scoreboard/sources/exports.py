@@ -29,7 +29,7 @@ EXPORT_KEYS = T.StructType([
 
 
 def read_export_json(spark: SparkSession, path: str, manifest: DataFrame | None = None,
-                     multi_line: bool = True) -> DataFrame:
+                     multi_line: bool = True, damaged_text: str | None = None) -> DataFrame:
     """Read raw JSON export documents with the declared schema.
 
     The export id, player, season and export time are fields of the document
@@ -37,11 +37,16 @@ def read_export_json(spark: SparkSession, path: str, manifest: DataFrame | None
     charts only; ``manifest`` then supplies those four columns per file, with
     the file's name in ``file_name``.  A file that the manifest does not list
     is left out.  ``multi_line`` reads one document (or an array of them) per
-    file; without it, every line is a document.
+    file; without it, every line is a document.  ``damaged_text`` names a
+    column for the text of documents that are not valid JSON.
     """
     keys = [] if manifest is not None else EXPORT_KEYS.fields
-    schema = T.StructType(list(EXPORT_DOCUMENT.fields) + keys)
-    docs = (spark.read.schema(schema).option("multiLine", multi_line).json(path)
+    text = [T.StructField(damaged_text, T.StringType())] if damaged_text else []
+    schema = T.StructType([*EXPORT_DOCUMENT.fields, *keys, *text])
+    reader = spark.read.schema(schema).option("multiLine", multi_line)
+    if damaged_text:
+        reader = reader.option("columnNameOfCorruptRecord", damaged_text)
+    docs = (reader.json(path)
             .withColumn("source_file", F.input_file_name()))
     if manifest is not None:
         name = F.url_decode(F.element_at(F.split("source_file", "/"), -1))

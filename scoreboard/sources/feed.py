@@ -12,8 +12,10 @@ FEED_VALUE_COLUMNS = ["player_id", "tournament_year", "chart_id", "date_added",
                       "note"]
 
 
-def feed_submissions(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per distinct ``event_id``: its first delivery.
+def feed_submissions(feed: DataFrame, columns: list[str] | None = None,
+                     with_deliveries: bool = False) -> DataFrame:
+    """One row per distinct ``event_id``: its first delivery, and with
+    ``with_deliveries`` how often the event was delivered.
 
     Deliveries of one event differ only in ``received_at``, so the earliest
     delivery is picked with ``min_by`` in a partially aggregated group-by:
@@ -23,8 +25,10 @@ def feed_submissions(feed: DataFrame, columns: list[str] | None = None) -> DataF
     columns = columns or [c for c in FEED_VALUE_COLUMNS if c in feed.columns]
     picked = (feed.groupBy("event_id")
               .agg(F.min("received_at").alias("received_at"),
-                   F.min_by(F.struct(*columns), "received_at").alias("v")))
-    return picked.select("event_id", "received_at", "v.*")
+                   F.min_by(F.struct(*columns), "received_at").alias("v"),
+                   F.count(F.lit(1)).alias("deliveries")))
+    return picked.select("event_id", "received_at", "v.*",
+                         *(["deliveries"] if with_deliveries else []))
 
 
 def feed_scores(feed: DataFrame) -> DataFrame:
