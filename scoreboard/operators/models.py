@@ -87,3 +87,23 @@ def alternating_difficulty(obs: DataFrame, player: str, item: str, value: str,
     if const:
         skills, items = skills.drop("_g"), items.drop("_g")
     return skills, items, iterations
+
+
+def additive_effects(obs: DataFrame, player: list[str], item: list[str], value: str,
+                     weight: float = 3.0) -> tuple[DataFrame, DataFrame]:
+    """Estimate ``value`` as an item's mean plus what its player usually adds.
+
+    The player's part is the mean of ``value`` over the item means, the item's
+    part is then the mean of what players leave to it.  Both are drawn towards
+    zero, or the item's plain mean, as if ``weight`` further observations said
+    so.  Returns ``(items, players)`` with columns ``item_effect`` and
+    ``player_effect``.
+    """
+    plain = obs.groupBy(*item).agg(F.avg(value).alias("_plain"), F.count(value).alias("_n"))
+    players = (obs.join(plain, item).groupBy(*player)
+               .agg((F.sum(F.col(value) - F.col("_plain")) / (F.count(value) + weight)).alias("player_effect")))
+    left = (obs.join(players, player).groupBy(*item)
+            .agg(F.sum(F.col(value) - F.col("player_effect")).alias("_left")))
+    items = plain.join(left, item).select(
+        *item, ((F.col("_left") + weight * F.col("_plain")) / (F.col("_n") + weight)).alias("item_effect"))
+    return items, players

@@ -159,3 +159,22 @@ HOURLY_CHART_PLAYS_STREAM_SQL = with_inputs(
 SELECT tournament_year, chart_id, window_start, count(*) AS plays,
        count(DISTINCT player_id) AS players
 FROM h WHERE window_start IS NOT NULL GROUP BY ALL"""
+
+
+def chart_record_history_stream(spark: SparkSession, base_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Every EX record on every chart of the running season, in order, with
+    the record it broke."""
+    cfg = stream_config(spark, base_dir, "chart_record_history_stream", out_dir)
+    ingest(spark, base_dir, cfg)
+    jobs.run_to_end(jobs.run_chart_record_history(spark, cfg, read_table(spark, base_dir, "seasons")))
+    return jobs.record_history_table(spark, cfg)
+
+
+CHART_RECORD_HISTORY_STREAM_SQL = with_inputs(
+    """r AS (SELECT * FROM feed_scores WHERE ex IS NOT NULL
+             QUALIFY ex > coalesce(max(ex) OVER (PARTITION BY tournament_year, chart_id
+               ORDER BY received_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1e9))""") + """
+SELECT tournament_year, chart_id, row_number() OVER w AS record_no, event_id, player_id, received_at, ex,
+       lag(player_id) OVER w AS previous_player_id, lag(ex) OVER w AS previous_ex
+FROM r WINDOW w AS (PARTITION BY tournament_year, chart_id ORDER BY received_at, event_id)"""

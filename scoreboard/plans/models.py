@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.functions.text import song_key
-from scoreboard.operators.models import alternating_difficulty, ols_by_group
+from scoreboard.operators.metrics import top_k
+from scoreboard.operators.models import additive_effects, alternating_difficulty, ols_by_group
 from scoreboard.plans.base import base_table_frame
 from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
-from scoreboard.session import checkpoint_root
+from scoreboard.plans.storage import write_snapshot
+from scoreboard.session import checkpoint_root, run_folder
 from scoreboard.sources.exports import export_charts
 
 SCOPE = ["player_id", "tournament_year"]
@@ -138,3 +140,74 @@ def ex_prediction_model(spark: SparkSession, base_dir: str, test_fraction: float
         GBTRegressor(featuresCol="features", labelCol="max_ex", maxIter=30, maxDepth=5, seed=seed),
     ]).fit(data.where(seen))
     return model.transform(data.where(~seen)).select(*SCOPE, "chart_id", "max_ex", "prediction")
+
+
+def chart_recommendations(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          n: int = 10, k: int = 75, withheld: int = 10) -> DataFrame:
+    """The ``n`` unplayed charts likely to raise each live player's song points most.
+
+    What a player would earn is the chart's value times a learned share: the
+    chart's own mean share plus what the player usually adds to it.  Charts that
+    nobody has played take the mean of their level.  One of ``withheld`` played
+    pairs is kept from learning; the table ``errors`` says how far the estimate
+    is off on those, next to guessing the chart's mean points.
+
+    A season's chart list is published by the tournament and does not grow with
+    the players.  It is sent to every task as one array per season, and each
+    player's candidates are picked from it in place.
+    """
+    out = (out_dir or run_folder(spark, "chart_recommendations")).rstrip("/")
+    i = SeasonInputs(spark, base_dir)
+    charts = i.catalog.select(*CHART, "level", F.col("points").alias("value"))
+    best = (i.feed().where(F.col("points").isNotNull())
+            .groupBy(*SCOPE, "chart_id").agg(F.max("points").alias("points")))
+    best = write_snapshot(spark, best, "best_points", f"{out}/best_points")
+
+    pairs = (best.join(charts.where(F.col("value") > 0), CHART)
+             .withColumn("share", F.col("points") / F.col("value"))
+             .withColumn("known", F.pmod(F.xxhash64(*SCOPE, "chart_id"), F.lit(withheld)) != 0))
+    seen = pairs.where("known")
+    items, players = additive_effects(seen, SCOPE, CHART, "share")
+    levels = (items.join(charts, CHART).groupBy("tournament_year", "level")
+              .agg(F.avg("item_effect").alias("level_effect")))
+    rated = (charts.join(items, CHART, "left").join(levels, ["tournament_year", "level"], "left")
+             .withColumn("effect", F.coalesce("item_effect", "level_effect", F.lit(0.0)))
+             .select(*CHART, "value", "effect"))
+    rated = write_snapshot(spark, rated, "rated_charts", f"{out}/rated_charts")
+
+    def expected(value: F.Column, effect: F.Column) -> F.Column:
+        share = effect + F.coalesce("player_effect", F.lit(0.0))
+        return value * F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+    means = seen.groupBy(*CHART).agg(F.avg("points").alias("mean_points"))
+    tested = (pairs.where("NOT known").join(means, CHART).join(rated.drop("value"), CHART)
+              .join(players, SCOPE, "left"))
+    errors = tested.agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(F.col("points") - expected(F.col("value"), F.col("effect")))).alias("estimate_error"),
+        F.avg(F.abs(F.col("points") - F.col("mean_points"))).alias("chart_mean_error"))
+    write_snapshot(spark, errors, "errors", f"{out}/errors")
+
+    top = top_k(best, SCOPE, [F.col("points").desc(), F.col("chart_id")], k)
+    totals = top.groupBy(*SCOPE).agg(
+        F.sum("points").alias("song_points"), F.count(F.lit(1)).alias("counted"),
+        F.min("points").alias("least"))
+    played = (i.tables.score_feed.groupBy(*SCOPE)
+              .agg(F.collect_set("chart_id").alias("played")))
+    listed = rated.groupBy("tournament_year").agg(
+        F.collect_list(F.struct("chart_id", "value", "effect")).alias("charts"))
+    rows = (totals.join(played, SCOPE).join(players, SCOPE, "left")
+            .join(F.broadcast(listed), "tournament_year"))
+
+    def offer(chart: F.Column) -> F.Column:
+        points = expected(chart["value"], chart["effect"])
+        gain = F.when(F.col("counted") < k, points).otherwise(F.greatest(points - F.col("least"), F.lit(0.0)))
+        return F.struct((-gain).alias("loss"), (-points).alias("minus_points"), chart["chart_id"].alias("chart_id"))
+
+    unplayed = F.filter("charts", lambda c: ~F.array_contains("played", c["chart_id"]))
+    offers = F.slice(F.array_sort(F.transform(unplayed, offer)), 1, n)
+    result = (rows.select(*SCOPE, "song_points", F.posexplode(offers).alias("pos", "o"))
+              .select(*SCOPE, (F.col("pos") + 1).alias("place"), "o.chart_id",
+                      F.abs("o.minus_points").alias("expected_points"),
+                      F.abs("o.loss").alias("expected_gain"), "song_points"))
+    return write_snapshot(spark, result, "recommendations", f"{out}/recommendations")

@@ -20,12 +20,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreboard.functions.columns import play_instant
+from scoreboard.functions.columns import ex_percent, play_instant
 from scoreboard.operators.metrics import song_points
 from scoreboard.operators.ranking import strict_position
 from scoreboard.streaming import changelog as cl
@@ -67,9 +67,9 @@ class StreamConfig:
         return f"{self.out_dir.rstrip('/')}/{name}"
 
 
-def _events(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
+def _events(spark: SparkSession, cfg: StreamConfig, table: str = "scores") -> DataFrame:
     """The clean submissions table as a stream: one row per event."""
-    return (spark.readStream.schema(cl.with_batch(INGEST_SCHEMA)).parquet(cfg.path("scores"))
+    return (spark.readStream.schema(cl.with_batch(INGEST_SCHEMA)).parquet(cfg.path(table))
             .drop(cl.BATCH))
 
 
@@ -108,7 +108,6 @@ def _first_delivery(df: DataFrame) -> DataFrame:
         (F.col("_earliest._batch_time") == F.col("_now")).alias("is_earliest"))
 
 
-EARLIER_SCHEMA = T.StructType([INGEST_SCHEMA["event_id"], INGEST_SCHEMA["received_at"]])
 QUARANTINE_SCHEMA = T.StructType([*INGEST_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
@@ -117,13 +116,13 @@ def run_ingest_feed(spark: SparkSession, cfg: StreamConfig, catalog: DataFrame)
 
     An event is written by the micro-batch that first holds it, with its
     earliest delivery there; retries in later batches write nothing.  If a
-    later batch brings a delivery received earlier, only its time goes to a
-    small side table, which ``ingest_feed_table`` applies.
+    later batch brings a delivery received earlier, that one goes to a small
+    side table, from which ``ingest_feed_table`` takes its time.
     Rows whose ``date_added`` does not parse, or whose chart is not in the
     catalog, also go to a quarantine table.
     """
     for name, schema in (("scores", INGEST_SCHEMA), ("quarantine", QUARANTINE_SCHEMA),
-                         ("earlier_deliveries", EARLIER_SCHEMA)):
+                         ("earlier_deliveries", INGEST_SCHEMA)):
         cl.create_table(spark, cfg.path(name), schema)
     raw = read_feed_stream(spark, cfg.feed_dir, cfg.file_glob, cfg.max_files_per_trigger)
     keys = catalog.select("tournament_year", "chart_id").distinct().withColumn("known_chart", F.lit(True))
@@ -138,7 +137,7 @@ def run_ingest_feed(spark: SparkSession, cfg: StreamConfig, catalog: DataFrame)
             "reason", F.when(F.col("score_date").isNull(), "unparsable date_added")
             .otherwise("unknown chart"))
         cl.append_once(spark, bad, cfg.path("quarantine"), batch_id, "event_id")
-        earlier = events.where("is_earliest AND NOT is_new").select(*EARLIER_SCHEMA.names)
+        earlier = events.where("is_earliest AND NOT is_new").select(*INGEST_SCHEMA.names)
         cl.append_once(spark, earlier, cfg.path("earlier_deliveries"), batch_id, "event_id")
         events.unpersist()
 
@@ -150,7 +149,7 @@ def ingest_feed_table(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     def stored(name: str, schema: T.StructType) -> DataFrame:
         return spark.read.schema(cl.with_batch(schema)).parquet(cfg.path(name)).drop(cl.BATCH)
 
-    earlier = stored("earlier_deliveries", EARLIER_SCHEMA).groupBy("event_id").agg(
+    earlier = stored("earlier_deliveries", INGEST_SCHEMA).groupBy("event_id").agg(
         F.min("received_at").alias("_earlier"))
     return (stored("scores", INGEST_SCHEMA).join(earlier, "event_id", "left")
             .withColumn("received_at", F.coalesce("_earlier", "received_at"))
@@ -440,3 +439,68 @@ def run_hourly_chart_plays(spark: SparkSession, cfg: StreamConfig) -> StreamingQ
 def hourly_table(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     return cl.read_current(spark, cfg.path("hourly"), HOURLY_SCHEMA,
                            ["tournament_year", "chart_id", "window_start"])
+
+
+# --- history of each chart's EX record ---------------------------------------
+
+CHART = ["tournament_year", "chart_id"]
+MARK_SCHEMA = T.StructType([
+    T.StructField("tournament_year", T.StringType()), T.StructField("chart_id", T.LongType()),
+    T.StructField("ex_raw", T.LongType()), T.StructField("event_id", T.LongType()),
+    T.StructField("player_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+])
+RECORD_SCHEMA = T.StructType([
+    T.StructField("record_no", T.LongType()), T.StructField("event_id", T.LongType()),
+    T.StructField("player_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("ex", T.DoubleType()), T.StructField("previous_player_id", T.LongType()),
+    T.StructField("previous_ex", T.DoubleType()),
+])
+HISTORY_SCHEMA = T.StructType([
+    *MARK_SCHEMA.fields[:2], T.StructField("records", T.ArrayType(RECORD_SCHEMA)),
+])
+
+
+def records_of(marks: DataFrame) -> DataFrame:
+    """Each chart's records, from the first submission with each EX on it."""
+    in_order = Window.partitionBy(*CHART).orderBy("received_at", "event_id")
+    best_before = F.max("ex_raw").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    records = (marks.withColumn("_before", best_before)
+               .where(F.col("_before").isNull() | (F.col("ex_raw") > F.col("_before")))
+               .withColumn("ex", ex_percent("ex_raw"))
+               .withColumn("record_no", F.row_number().over(in_order).cast("long"))
+               .withColumn("previous_player_id", F.lag("player_id").over(in_order))
+               .withColumn("previous_ex", F.lag("ex").over(in_order)))
+    return records.groupBy(*CHART).agg(
+        F.array_sort(F.collect_list(F.struct(*RECORD_SCHEMA.names))).alias("records"))
+
+
+def run_chart_record_history(spark: SparkSession, cfg: StreamConfig, seasons: DataFrame) -> StreamingQuery:
+    """Keep the history of every chart's EX record up to date.
+
+    Only the first submission with an EX can set a record with it, so state
+    and table hold one row per chart and EX: at most 10,001 per chart, however
+    often it is played.  Submissions may arrive in any order; the records of
+    the charts that a micro-batch touched are worked out again and replaced
+    as a whole.  Earlier deliveries of known events count as well.
+    """
+    events = _events(spark, cfg).unionByName(_events(spark, cfg, "earlier_deliveries"))
+    ev = apply_stream_cutoff(events, seasons).where(F.col("ex").isNotNull())
+    ev = ev.withColumn("ex_raw", F.round(F.col("ex") * 100).cast("long"))
+    first = F.min_by(F.struct("event_id", "player_id", "received_at"), F.struct("received_at", "event_id"))
+    marks = ev.groupBy(*CHART, "ex_raw").agg(first.alias("first"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*CHART, "ex_raw", "first.*").persist()
+        cl.merge_batch(spark, rows, cfg.path("record_marks"), batch_id, [*CHART, "ex_raw"], ["tournament_year"])
+        current = cl.read_current(spark, cfg.path("record_marks"), MARK_SCHEMA, [*CHART, "ex_raw"],
+                                  rows.select("tournament_year").distinct(), rows.select(*CHART).distinct())
+        cl.merge_batch(spark, records_of(current), cfg.path("record_history"), batch_id, CHART)
+        rows.unpersist()
+
+    return _start(marks, cfg, "chart_record_history", batch)
+
+
+def record_history_table(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
+    """One row per record."""
+    charts = cl.read_current(spark, cfg.path("record_history"), HISTORY_SCHEMA, CHART)
+    return charts.select(*CHART, F.explode("records").alias("r")).select(*CHART, "r.*")

@@ -137,3 +137,9 @@ def test_ordered_results(spark, sf):
     from scoreboard.plans import base, timeline
     dates = [tuple(r) for r in timeline.play_dates(spark, sf).collect()]
     assert dates == sorted(dates, key=lambda r: (r[0], r[1], r[2] is None, r[2] or 0))
+
+
+def test_closing_a_season_again_replaces_its_entries(spark, odd, tmp_path):
+    out = str(tmp_path / "closed")
+    first = flatten.close_live_season(spark, odd, out).count()
+    assert first and flatten.close_live_season(spark, odd, out).count() == first

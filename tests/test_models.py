@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scoreboard.operators.models import alternating_difficulty, ols_by_group
 from scoreboard.plans import models
+from scoreboard.plans.sql_inputs import with_inputs
+from tests.oracle import duck
 
 
 def test_alternating_fit_recovers_made_up_parameters(spark):
@@ -43,3 +45,27 @@ def test_prediction_of_unplayed_charts_and_held_out_songs(spark, test_data):
     assert len(played) > 100
     rmse = ((played.prediction - played.max_ex) ** 2).mean() ** 0.5
     assert rmse < 0.85 * played.max_ex.std()
+
+
+def test_recommendations(spark, test_data, tmp_path):
+    sf = os.path.join(test_data, "sf0.01")
+    out = str(tmp_path / "out")
+    found = models.chart_recommendations(spark, sf, out).toPandas()
+    errors = spark.read.parquet(f"{out}/errors").first()
+    assert errors["pairs"] > 500 and errors["estimate_error"] < 0.9 * errors["chart_mean_error"]
+    con = duck(sf)
+    best = con.execute(with_inputs() + """SELECT player_id, max(points) AS points FROM feed_scores
+        WHERE points IS NOT NULL GROUP BY player_id, chart_id""").df()
+    points = best.groupby("player_id")["points"].apply(lambda p: sorted(p, reverse=True)[:75])
+    assert set(found["player_id"]) == set(points.index)
+    played = set(con.execute("SELECT DISTINCT player_id, chart_id FROM score_feed").fetchall())
+    value = dict(con.execute(with_inputs() + """SELECT chart_id, points FROM catalog_cur
+        WHERE tournament_year = '2025'""").fetchall())
+    for player, rows in found.groupby("player_id"):
+        rows, top = rows.sort_values("place"), points[player]
+        assert rows["place"].tolist() == list(range(1, 11))
+        assert rows["expected_gain"].is_monotonic_decreasing
+        for r in rows.itertuples():
+            assert (player, r.chart_id) not in played and 0 <= r.expected_points <= value[r.chart_id]
+            after = sum(sorted([*top, r.expected_points], reverse=True)[:75])
+            assert r.song_points == sum(top) and abs(after - sum(top) - r.expected_gain) < 1e-6

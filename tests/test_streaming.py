@@ -134,3 +134,27 @@ def test_rows_read_do_not_grow_with_the_number_of_batches(spark, tmp_path):
         assert newest.count() <= keys + changelog.SPAN_BATCHES
     table = changelog.read_current(spark, path, changed.schema, ["k"])
     assert sorted(tuple(r) for r in table.collect()) == [(0, 20), (1, 21), (2, 22), (3, 23)]
+
+
+def test_record_history_over_batches_in_any_order(spark, test_data, tmp_path):
+    """Made-up submissions on one chart: the middle of the history arrives last,
+    and with it an earlier delivery of an event that is already stored."""
+    def delivery(event, minute, ex):
+        received = dt.datetime(2025, 5, 1, 12, minute)
+        return (event, received, 10 + event, "2025", 5, "2025-05-01T11:00:00.000Z", 1, 10, ex, 100, "client", None)
+
+    batches = [[delivery(1, 1, 9000), delivery(2, 30, 9500), delivery(3, 40, 9700)],
+               [delivery(4, 20, 9600), delivery(5, 50, 9700), delivery(6, 51, None)],
+               [delivery(3, 10, 9700)]]
+    expected = [[(1, 1, 90.0, None), (2, 2, 95.0, 11), (3, 3, 97.0, 12)],
+                [(1, 1, 90.0, None), (2, 4, 96.0, 11), (3, 3, 97.0, 14)],
+                [(1, 1, 90.0, None), (2, 3, 97.0, 11)]]
+    catalog = spark.createDataFrame([("2025", 5)], "tournament_year string, chart_id long")
+    seasons = read_table(spark, os.path.join(test_data, "sf0.001"), "seasons")
+    cfg = jobs.StreamConfig(feed_dir=str(tmp_path / "feed"), out_dir=str(tmp_path / "out"))
+    for rows, records in zip(batches, expected):
+        spark.createDataFrame(rows, SCORE_FEED).coalesce(1).write.mode("append").parquet(cfg.feed_dir)
+        jobs.run_to_end(jobs.run_ingest_feed(spark, cfg, catalog))
+        jobs.run_to_end(jobs.run_chart_record_history(spark, cfg, seasons))
+        found = jobs.record_history_table(spark, cfg).select("record_no", "event_id", "ex", "previous_player_id")
+        assert sorted(tuple(r) for r in found.collect()) == records
