@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,20 @@ class SeasonInputs:
         return self.cut(ex.export_best_scores(self.tables.score_exports, entry_cols, keep_raw_ex),
                         cutoff)
 
+    def figures(self, figure: Callable[..., DataFrame], *rows: str, **options) -> DataFrame:
+        """``figure`` per player-season, from its latest export's counting
+        ``scores``, ``best`` scores or both.
+
+        The figure is worked out for every export, and those of superseded
+        exports are dropped afterwards.  Documents are thus unpacked where they
+        are read; only finished figures are joined, whatever their number.
+        """
+        exports, flatten = self.tables.score_exports, {"scores": ex.export_scores, "best": ex.export_best_scores}
+        tables = [self.cut(flatten[r](exports, latest_only=False)) for r in rows]
+        return (figure(*tables, by=[*ex.SCOPE, "export_id"], **options)
+                .join(ex.latest_export_ids(exports).select("export_id"), "export_id", "left_semi")
+                .drop("export_id"))
+
     def feed(self, cutoff: bool = True, keep_raw_ex: bool = False) -> DataFrame:
         df = feed_scores(self.tables.score_feed)
         if not keep_raw_ex:

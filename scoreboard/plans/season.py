@@ -19,7 +19,7 @@ SCOPE = ["player_id", "tournament_year"]
 
 def max_ex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest EX over the counting submissions of each player-season."""
-    return m.max_ex(SeasonInputs(spark, base_dir).scores()).select(*SCOPE, "max_ex")
+    return SeasonInputs(spark, base_dir).figures(m.max_ex, "scores").select(*SCOPE, "max_ex")
 
 
 MAX_EX_SQL = with_inputs() + """
@@ -28,7 +28,7 @@ SELECT player_id, tournament_year, max(ex) AS max_ex FROM scores GROUP BY ALL"""
 
 def total_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total points (TP): sum of best-score points per player-season."""
-    return m.total_points(SeasonInputs(spark, base_dir).best()).select(*SCOPE, "total_points")
+    return SeasonInputs(spark, base_dir).figures(m.total_points, "best").select(*SCOPE, "total_points")
 
 
 TOTAL_POINTS_SQL = with_inputs() + """
@@ -37,7 +37,7 @@ SELECT player_id, tournament_year, sum(points)::BIGINT AS total_points FROM best
 
 def song_points(spark: SparkSession, base_dir: str, k: int = 75) -> DataFrame:
     """Song points (SP): sum of the k highest best-score points."""
-    return m.song_points(SeasonInputs(spark, base_dir).best(), k=k).select(
+    return SeasonInputs(spark, base_dir).figures(m.song_points, "best", k=k).select(
         "song_points", *SCOPE)
 
 
@@ -50,7 +50,7 @@ SELECT sum(points)::BIGINT AS song_points, player_id, tournament_year FROM (
 
 def session_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Play days per player-season; undated scores count as one more."""
-    return m.session_count(SeasonInputs(spark, base_dir).scores()).select(
+    return SeasonInputs(spark, base_dir).figures(m.session_count, "scores").select(
         "session_count", *SCOPE)
 
 
@@ -61,7 +61,7 @@ SELECT (count(DISTINCT score_date) + max(CASE WHEN score_date IS NULL THEN 1 ELS
 
 def fa_plus_steps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total FA+ steps over the counting submissions."""
-    return m.fa_plus_steps(SeasonInputs(spark, base_dir).scores()).select(
+    return SeasonInputs(spark, base_dir).figures(m.fa_plus_steps, "scores").select(
         "fa_plus_steps", *SCOPE)
 
 
@@ -72,7 +72,7 @@ FROM scores GROUP BY ALL"""
 
 def submission_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counting submissions per player-season, repeats counted each time."""
-    return m.submission_count(SeasonInputs(spark, base_dir).scores()).select(
+    return SeasonInputs(spark, base_dir).figures(m.submission_count, "scores").select(
         "submission_count", *SCOPE)
 
 
@@ -81,8 +81,7 @@ SELECT count(*) AS submission_count, player_id, tournament_year FROM scores GROU
 
 
 def season_report_frame(spark: SparkSession, base_dir: str, k: int = 75) -> DataFrame:
-    i = SeasonInputs(spark, base_dir)
-    return m.season_report(i.scores(), i.best(), k=k)
+    return SeasonInputs(spark, base_dir).figures(m.season_report, "scores", "best", k=k)
 
 
 def season_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,8 +117,8 @@ def season_delta(spark: SparkSession, base_dir: str, base: str = "2023",
     """Per player, target minus base season for song points and FA+ steps,
     with relative growth; every player with either season's export."""
     i = SeasonInputs(spark, base_dir)
-    sp = m.song_points(i.best(), k=k)
-    fa = m.fa_plus_steps(i.scores())
+    sp = i.figures(m.song_points, "best", k=k)
+    fa = i.figures(m.fa_plus_steps, "scores")
     metrics = sp.join(fa, SCOPE, "full")
     participants = i.latest.where(F.col("tournament_year").isin(base, target)).select("player_id")
     return m.season_delta(metrics, participants, base, target, ["song_points", "fa_plus_steps"])
@@ -148,7 +147,7 @@ FROM vals"""
 
 def season_leaderboard(spark: SparkSession, base_dir: str, k: int = 75) -> DataFrame:
     """Every player of each export season ranked by song points."""
-    sp = m.song_points(SeasonInputs(spark, base_dir).best(), k=k)
+    sp = SeasonInputs(spark, base_dir).figures(m.song_points, "best", k=k)
     ranked = strict_position(sp, ["tournament_year"], "song_points")
     sizes = sp.groupBy("tournament_year").agg(F.count(F.lit(1)).alias("players"))
     return ranked.join(sizes, "tournament_year").select(
@@ -170,7 +169,7 @@ def country_leaderboard(spark: SparkSession, base_dir: str, k: int = 75) -> Data
     """Per export season and country: players taking part and the leader on
     song points (ties to the smaller player id)."""
     i = SeasonInputs(spark, base_dir)
-    sp = m.song_points(i.best(), k=k)
+    sp = i.figures(m.song_points, "best", k=k)
     players = i.tables.players.select("player_id", "country")
     df = sp.join(players, "player_id", "left")
     leader = F.min_by(F.struct("player_id", "song_points"),
@@ -214,9 +213,7 @@ QUALIFY row_number() OVER (PARTITION BY player_id, tournament_year, metric
 def check_expectations(spark: SparkSession, base_dir: str, k: int = 75) -> DataFrame:
     """Each current claim next to the computed figure, and whether they agree."""
     i = SeasonInputs(spark, base_dir)
-    scores, best = i.scores(), i.best()
-    actual = (m.max_ex(scores).join(m.session_count(scores), SCOPE, "full")
-              .join(m.best_metrics(best, k=k), SCOPE, "full"))
+    actual = i.figures(m.season_report, "scores", "best", k=k)
     return compare_claims(pick_claims(i.tables.stat_claims), actual,
                  ["max_ex", "total_points", "song_points", "session_count"])
 

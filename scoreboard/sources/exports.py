@@ -55,20 +55,22 @@ def read_export_json(spark: SparkSession, path: str, manifest: DataFrame | None
     return docs
 
 
+def latest_export_ids(exports: DataFrame) -> DataFrame:
+    """``export_id`` of each player-season's latest export, chosen on the four
+    small key columns."""
+    return (exports.select(*SCOPE, "export_id", "exported_at").groupBy(*SCOPE)
+            .agg(F.max_by("export_id", F.struct("exported_at", "export_id")).alias("export_id")))
+
+
 def latest_exports(exports: DataFrame) -> DataFrame:
     """Keep each player-season's latest export (latest ``exported_at``, then
     the larger ``export_id``).
 
-    The choice is made on the four small key columns.  The documents are then
-    filtered by the superseded ids, a small part of all ids, so that the list
-    stays small enough for a broadcast long after a list of the chosen ones
-    would not, and the nested documents are not shuffled.
+    The documents are filtered by the superseded ids, a small part of all
+    ids, so that the list stays small enough for a broadcast long after a list
+    of the chosen ones would not, and the nested documents are not shuffled.
     """
-    chosen = (exports.select(*SCOPE, "export_id", "exported_at")
-              .groupBy(*SCOPE)
-              .agg(F.max_by("export_id", F.struct("exported_at", "export_id"))
-                   .alias("export_id")))
-    superseded = exports.select("export_id").join(chosen, "export_id", "left_anti")
+    superseded = exports.select("export_id").join(latest_export_ids(exports), "export_id", "left_anti")
     return (exports.where(F.col("export_id").isNotNull())
             .join(superseded, "export_id", "left_anti"))
 
@@ -104,8 +106,9 @@ def _entry_fields(exports: DataFrame, fields: dict[str, str], with_position: boo
     Each field is projected as an array (``charts.<field>``) right on the
     scan, before the latest-export filter, so nested schema pruning reads
     just those fields of the documents; the arrays are then zipped and
-    exploded together.
+    exploded together.  With the entries of all exports comes ``export_id``.
     """
+    scope = SCOPE if latest_only else [*SCOPE, "export_id"]
     keys = [c for c in ["export_id", *SCOPE, "exported_at"] if c in exports.columns]
     arrays = exports.select(*keys,
                             *[F.col(f"charts.{src}").alias(dst) for dst, src in fields.items()])
@@ -113,16 +116,17 @@ def _entry_fields(exports: DataFrame, fields: dict[str, str], with_position: boo
         arrays = latest_exports(arrays)
     zipped = F.arrays_zip(*[F.col(dst) for dst in fields])
     if with_position:
-        exploded = arrays.select(*SCOPE, F.posexplode(zipped).alias("entry_pos", "z"))
-        return exploded.select(*SCOPE, "entry_pos", "z.*")
-    return arrays.select(*SCOPE, F.explode(zipped).alias("z")).select(*SCOPE, "z.*")
+        exploded = arrays.select(*scope, F.posexplode(zipped).alias("entry_pos", "z"))
+        return exploded.select(*scope, "entry_pos", "z.*")
+    return arrays.select(*scope, F.explode(zipped).alias("z")).select(*scope, "z.*")
 
 
 def export_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
                   keep_raw_ex: bool = False, with_position: bool = False,
                   latest_only: bool = True, strict: bool = False) -> DataFrame:
     """Every submission of every chart entry of the latest exports (all
-    exports with ``latest_only=False``): one row each, repeats kept.
+    exports, with ``export_id``, for ``latest_only=False``): one row each,
+    repeats kept.
 
     ``entry_cols`` maps output names to chart-entry fields to carry along
     (e.g. ``{"level": "meter"}``).  Entries with NULL or empty ``scores``
@@ -131,12 +135,13 @@ def export_scores(exports: DataFrame, entry_cols: dict[str, str] | None = None,
     ``strict=True`` it fails the job instead.
     """
     entry_cols = {"chart_id": "id", **(entry_cols or {})}
+    scope = SCOPE if latest_only else [*SCOPE, "export_id"]
     pos = ["entry_pos"] if with_position else []
     entries = _entry_fields(exports, {**entry_cols, "_scores": "scores"}, with_position,
                             latest_only)
-    flat = entries.select(*SCOPE, *pos, *entry_cols, F.explode("_scores").alias("s"))
+    flat = entries.select(*scope, *pos, *entry_cols, F.explode("_scores").alias("s"))
     s = F.col("s")
-    flat = flat.select(*SCOPE, *pos, *entry_cols,
+    flat = flat.select(*scope, *pos, *entry_cols,
                        s["dateAdded"].alias("date_added"),
                        s["clearType"].alias("clear_type"),
                        s["fantasticPlus"].alias("fantastic_plus"),
@@ -152,10 +157,11 @@ def export_best_scores(exports: DataFrame, entry_cols: dict[str, str] | None = N
     Entries without a top score or without its EX are dropped.
     """
     entry_cols = {"chart_id": "id", **(entry_cols or {})}
+    scope = SCOPE if latest_only else [*SCOPE, "export_id"]
     entries = _entry_fields(exports, {**entry_cols, "_top": "topScore"}, False, latest_only)
     t = F.col("_top")
     flat = (entries.where(t.isNotNull() & t["ex"].isNotNull())
-            .select(*SCOPE, *entry_cols,
+            .select(*scope, *entry_cols,
                     t["dateAdded"].alias("date_added"),
                     t["clearType"].alias("clear_type"),
                     t["fantasticPlus"].alias("fantastic_plus"),

@@ -133,3 +133,20 @@ def test_many_players_tied_for_first(spark, tmp_path):
     assert sorted((r["place"], r["player_id"]) for r in top.collect()) == [(1, p) for p in range(1, 13)]
     wider = rankings.chart_leaderboard(spark, folder, n=13).where(F.col("place") == 13)
     assert sorted(r["player_id"] for r in wider.collect()) == [13, 14, 15]
+
+
+def test_figures_shuffle_no_documents(spark, tables):
+    """Without broadcasts too, only keys and figures are exchanged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    plans = [job(spark, tables)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        for job in (season.max_ex, season.song_points, season.season_report_frame)]
+    for key, value in before.items():
+        spark.conf.set(key, value)
+    for plan in plans:
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        assert moved and "export_id" in " ".join(moved)
+        assert not any("_scores#" in columns or "_top#" in columns for columns in moved)
