@@ -13,6 +13,7 @@ from scoreboard.operators.ranking import strict_position
 from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
 from scoreboard.plans.storage import write_snapshot
+from scoreboard.session import checkpoint_root
 
 SCOPE = ["player_id", "tournament_year"]
 
@@ -246,7 +247,9 @@ def rebalance_standings(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A chart's published values travel with it as a short list, from which
     each submission takes the one in force when it arrived and the latest.
+    The players' sums are stored once, as both rankings read them repeatedly.
     """
+    checkpoint_root(spark)
     i = SeasonInputs(spark, base_dir)
     chart = ["tournament_year", "chart_id"]
     versions = i.tables.chart_catalog.groupBy(*chart).agg(
@@ -259,7 +262,7 @@ def rebalance_standings(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy(*SCOPE, "chart_id").agg(F.max("points").alias("points"),
                                              F.max("revalued").alias("revalued")))
     sums = m.song_points(best, SCOPE).join(
-        m.song_points(best, SCOPE, value="revalued", name="revalued_song_points"), SCOPE)
+        m.song_points(best, SCOPE, value="revalued", name="revalued_song_points"), SCOPE).checkpoint()
     ranked = strict_position(sums, ["tournament_year"], "song_points")
     ranked = strict_position(ranked, ["tournament_year"], "revalued_song_points", "revalued_position")
     return ranked.select(*SCOPE, "song_points", "revalued_song_points", "position",
