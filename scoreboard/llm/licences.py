@@ -1,9 +1,8 @@
 """Licence scan: recognise sentences of licences, then match their order against licence rules.
 
-A text is cut into sentences. Those with a legal word are normalised (small letters, one space for
-anything but letters, digits and dots) and named by the first sentence rule that fits. The names in
-their order form the text's sequence, from which the licence rules take what they match, the more
-specific ones first. All of it is column expressions on one scan.
+A text is cut into sentences at sentence ends and line ends. The known statements in a sentence are named in their order; one with a legal word but no known
+statement is ``unknown``. From the names of the whole text the licence rules take what they match, the
+more specific ones first. All of it is column expressions on one scan.
 """
 
 from __future__ import annotations
@@ -13,26 +12,30 @@ from pyspark.sql import functions as F
 
 from scoreboard.llm.text import read_documents
 
+#: Where sentences end; the "v." of a version number does not end one.
+SENTENCE_END = r"(?<=[.!?;])(?<!\bv\.)\s+|\n"
 LEGAL_WORDS = r"(?i)licen[cs]e|copyright|permission|warrant|redistribut|endorse|later version|public domain"
 
-#: Name of a sentence and a pattern for its normalised text; the first that fits counts.
+#: Name of a statement and its pattern, in any case; where several fit at one place, the first counts.
+#: Each begins with a word, and a space stands for anything but letters, digits and dots. Without a
+#: version or a licence word next to it, "cc by" must be in capitals, as it is also said of letters.
 SENTENCES = (
-    ("cc_by_nc_sa", r"\b(cc|creative commons) (by|attribution) (nc|noncommercial) (sa|sharealike)\b"),
-    ("cc_by_nc_nd", r"\b(cc|creative commons) (by|attribution) (nc|noncommercial) (nd|noderivatives)\b"),
-    ("cc_by_nc", r"\b(cc|creative commons) (by|attribution) (nc|noncommercial)\b"),
-    ("cc_by_sa", r"\b(cc|creative commons) (by|attribution) (sa|sharealike)\b"),
-    ("cc_by_nd", r"\b(cc|creative commons) (by|attribution) (nd|noderivatives)\b"),
-    ("cc_by", r"\b(cc|creative commons) (by|attribution)\b"),
-    ("cc0", r"\bcc0\b"),
-    ("apache_2", r"\bapache license (version )?2"),
-    ("agpl_3", r"\bgnu affero general public license\b"),
-    ("lgpl", r"\bgnu (lesser|library) general public license\b"),
-    ("gpl_3", r"\bgnu general public license (as published by .*)?(version |v)?3"),
-    ("gpl_2", r"\bgnu general public license (as published by .*)?(version |v)?2"),
-    ("gpl", r"\bgnu general public license\b"),
-    ("later_version", r"\bany later version\b"),
-    ("mpl_2", r"\bmozilla public license (version |v\. ?)?2"),
-    ("mit_name", r"\bmit license\b"),
+    ("cc_by_nc_sa", r"(cc|creative commons) (by|attribution) (nc|noncommercial) (sa|sharealike)\b"),
+    ("cc_by_nc_nd", r"(cc|creative commons) (by|attribution) (nc|noncommercial) (nd|noderivatives)\b"),
+    ("cc_by_nc", r"(cc|creative commons) (by|attribution) (nc|noncommercial)\b"),
+    ("cc_by_sa", r"(cc|creative commons) (by|attribution) (sa|sharealike)\b"),
+    ("cc_by_nd", r"(cc|creative commons) (by|attribution) (nd|noderivatives)\b"),
+    ("cc_by", r"((?-i:CC BY)|cc by ([1-4]\.[05]|licen[cs]e)|(under|licen[cs]ed?) (a |the )?cc by(?! (nc|sa|nd|noncommercial|sharealike|noderivatives)\b)|cc attribution|creative commons (by|attribution))\b"),
+    ("cc0", r"cc0\b"),
+    ("apache_2", r"apache license (version )?2"),
+    ("agpl_3", r"gnu affero general public license\b"),
+    ("lgpl", r"gnu (lesser|library) general public license\b"),
+    ("gpl_3", r"gnu general public license (as published by \D*)?(version |v)?3"),
+    ("gpl_2", r"gnu general public license (as published by \D*)?(version |v)?2"),
+    ("gpl", r"gnu general public license\b"),
+    ("later_version", r"any later version\b"),
+    ("mpl_2", r"mozilla public license (version |v\. ?)?2"),
+    ("mit_name", r"mit license\b"),
     ("mit_grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit_notice", r"the above copyright notice and this permission notice shall be included"),
     ("as_is", r"provided as is"),
@@ -40,19 +43,23 @@ SENTENCES = (
     ("bsd_source", r"redistributions of source code must retain"),
     ("bsd_binary", r"redistributions in binary form must reproduce"),
     ("bsd_endorse", r"to endorse or promote products derived"),
-    ("all_rights", r"\ball rights reserved\b"),
-    ("copyright", r"^copyright\b"),
+    ("all_rights", r"all rights reserved\b"),
+    ("copyright", r"copyright (c )?\d|(?<=^[^\p{L}\p{N}]{0,20})copyright\b"),
 )
+PATTERNS = {name: pattern.replace(" ", r"(?:[^\p{L}\p{N}.]+)") for name, pattern in SENTENCES}
+#: Most words are passed over by their first letter.
+ANY_STATEMENT = rf"(?i)\b(?=[acglmprtu])(?:{'|'.join(PATTERNS.values())})"
 
-#: Licence and the sentences that state it, in order; each rule takes its sentences from the sequence.
+#: Licence and the sentences that state it, in order; each rule takes its sentences from the sequence,
+#: with a reservation of rights right before them, which the licence then grants.
 RULES = (
     ("MIT", "mit_grant mit_notice( as_is)?"),
     ("BSD-3-Clause", "bsd_grant bsd_source bsd_binary bsd_endorse( as_is)?"),
     ("BSD-2-Clause", "bsd_grant bsd_source bsd_binary( as_is)?"),
-    ("GPL-3.0-or-later", "gpl_3 later_version"),
-    ("GPL-2.0-or-later", "gpl_2 later_version"),
-    ("GPL-3.0", "gpl_3"),
-    ("GPL-2.0", "gpl_2"),
+    ("GPL-3.0-or-later", "gpl_3 later_version( gpl)?"),
+    ("GPL-2.0-or-later", "gpl_2 later_version( gpl)?"),
+    ("GPL-3.0", "gpl_3( gpl)?"),
+    ("GPL-2.0", "gpl_2( gpl)?"),
     ("GPL", "gpl"),
     ("AGPL-3.0", "agpl_3"),
     ("LGPL", "lgpl"),
@@ -66,27 +73,34 @@ RULES = (
     ("CC-BY-ND", "cc_by_nd"),
     ("CC-BY", "cc_by"),
     ("CC0-1.0", "cc0"),
-    ("Proprietary", "(copyright )?all_rights"),
+    ("Proprietary", "all_rights"),
 )
 
 
-def _sentence_name(sentence: Column) -> Column:
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " ")
+def _statement_name(statement: Column) -> Column:
     name = F.lit("unknown")
-    for known, pattern in reversed(SENTENCES):
-        name = F.when(plain.rlike(pattern), F.lit(known)).otherwise(name)
+    for known, pattern in reversed(PATTERNS.items()):
+        name = F.when(statement.rlike(f"(?i)^(?:{pattern})"), F.lit(known)).otherwise(name)
     return name
 
 
+def _sentence_names(sentence: Column) -> Column:
+    known = F.transform(F.regexp_extract_all(sentence, F.lit(ANY_STATEMENT), F.lit(0)), _statement_name)
+    return F.when(sentence.rlike(ANY_STATEMENT), known).when(sentence.rlike(LEGAL_WORDS), F.array(F.lit("unknown"))).otherwise(F.array().cast("array<string>"))
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, sentences (names of the legal ones, in order) and licences.
 
     A legal sentence that no rule knows is ``unknown``. A null or empty text has empty lists.
     """
-    legal = F.filter(F.split("text", r"(?<=[.!?;])\s+|\n"), lambda s: s.rlike(LEGAL_WORDS))
-    names = F.when(F.col("text").rlike(LEGAL_WORDS), F.transform(legal, _sentence_name)).otherwise(F.array().cast("array<string>"))
-    rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(f" {order}(?= )").alias("order")) for licence, order in RULES])
-    start = F.struct(F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("found"))
+    none = F.array().cast("array<string>")
+    legal = F.col("text").rlike(LEGAL_WORDS) | F.col("text").rlike(ANY_STATEMENT)
+    names = F.when(legal, F.flatten(F.transform(F.split("text", SENTENCE_END), _sentence_names))).otherwise(none)
+    rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(f" (all_rights )?{order}(?= )").alias("order")) for licence, order in RULES])
+    telling = F.filter("sentences", lambda name: name != "copyright")
+    sequence = F.regexp_replace(F.concat(F.lit(" "), F.array_join(telling, " "), F.lit(" ")), r" (all_rights|gpl)(?= \1 )", "")
+    start = F.struct(sequence.alias("left"), none.alias("found"))
 
     def apply(state: Column, rule: Column) -> Column:
         fits = F.regexp_like(state["left"], rule["order"])
@@ -97,7 +111,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     licences = F.when(F.size("sentences") > 0, F.array_distinct(F.aggregate(rules, start, apply, lambda state: state["found"])))
     named = docs.select(F.col("doc_id").cast("long"), names.alias("sentences"))
-    return named.withColumn("licences", F.coalesce(licences, F.array().cast("array<string>")))
+    return named.withColumn("licences", F.coalesce(licences, none))
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
