@@ -1,6 +1,7 @@
 """Licence scan: recognise sentences of licences, then match their order against licence rules.
 
-A text is cut into sentences at sentence ends and line ends. The known statements in a sentence are named in their order; one with a legal word but no known
+A text is cut into sentences at sentence ends and blank lines, so that a sentence may run over several
+lines. The known statements in a sentence are named in their order; one with a legal word but no known
 statement is ``unknown``. From the names of the whole text the licence rules take what they match, the
 more specific ones first. All of it is column expressions on one scan.
 """
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from scoreboard.llm.text import read_documents
 
-#: Where sentences end; the "v." of a version number does not end one.
-SENTENCE_END = r"(?<=[.!?;])(?<!\bv\.)\s+|\n"
+#: Where sentences end; the "v." of a version number does not end one, and a copyright line starts one.
+SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n|\n(?=[^\p{L}\p{N}\n]*Copyright\b)"
 LEGAL_WORDS = r"(?i)licen[cs]e|copyright|permission|warrant|redistribut|endorse|later version|public domain"
 
 #: Name of a statement and its pattern, in any case; where several fit at one place, the first counts.
@@ -92,13 +93,14 @@ def _sentence_names(sentence: Column) -> Column:
 def scan_licences(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, sentences (names of the legal ones, in order) and licences.
 
-    A legal sentence that no rule knows is ``unknown``. A null or empty text has empty lists.
+    A legal sentence that no rule knows is ``unknown``, and does not part the sentences around it. A
+    null or empty text has empty lists.
     """
     none = F.array().cast("array<string>")
     legal = F.col("text").rlike(LEGAL_WORDS) | F.col("text").rlike(ANY_STATEMENT)
     names = F.when(legal, F.flatten(F.transform(F.split("text", SENTENCE_END), _sentence_names))).otherwise(none)
     rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(f" (all_rights )?{order}(?= )").alias("order")) for licence, order in RULES])
-    telling = F.filter("sentences", lambda name: name != "copyright")
+    telling = F.filter("sentences", lambda name: ~name.isin("unknown", "copyright"))
     sequence = F.regexp_replace(F.concat(F.lit(" "), F.array_join(telling, " "), F.lit(" ")), r" (all_rights|gpl)(?= \1 )", "")
     start = F.struct(sequence.alias("left"), none.alias("found"))
 
