@@ -22,15 +22,15 @@ from scoreboard.llm.graph import components
 from scoreboard.llm.text import hash_strings, mix, read_documents, split_words, steps
 from scoreboard.session import run_folder
 
-#: Words of a shingle.
+#: Words of a shingle, unless others are asked for.
 WORDS = 3
-#: Sets are linked when their intersection has at least this percentage of their union.
+#: Sets are linked when their intersection has at least this percentage of their union, likewise.
 PERCENT = 90
 #: Larger clusters are joined in pairs of blocks of half this size.
 CLUSTER_SETS = 20_000
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct shingle of each text, the text's row and the shingle's hash, sorted by both.
 
     A text with fewer words than a shingle has all of them as its only one.
@@ -38,13 +38,13 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     row, count = words.row_of_each(), np.diff(words.offsets)
     word = hash_strings(words.vocabulary)[words.ids] if len(words.ids) else np.zeros(0, np.uint64)
-    start = np.flatnonzero(row[: len(row) - WORDS + 1] == row[WORDS - 1 :]) if len(row) >= WORDS else np.zeros(0, np.int64)
+    start = np.flatnonzero(row[: len(row) - width + 1] == row[width - 1 :]) if len(row) >= width else np.zeros(0, np.int64)
     value = np.zeros(len(start), np.uint64)
-    for shift in range(WORDS):
+    for shift in range(width):
         value = mix(value + word[start + shift] + np.uint64(1))
-    short = np.flatnonzero((count > 0) & (count < WORDS))
+    short = np.flatnonzero((count > 0) & (count < width))
     few = np.full(len(short), 7, np.uint64)
-    for shift in range(WORDS - 1):
+    for shift in range(width - 1):
         more = count[short] > shift
         few[more] = mix(few[more] + word[words.offsets[short[more]] + shift] + np.uint64(3))
     row, value = np.concatenate([row[start], short]), np.concatenate([value, few])
@@ -55,27 +55,30 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return row[new], value[new]
 
 
-def _levels(largest: int) -> np.ndarray:
+def _levels(largest: int, percent: int) -> np.ndarray:
     """Bounds of size classes so wide that similar sets lie in the same class or in neighbouring ones."""
     bounds = [1]
     while len(bounds) < 3 or bounds[-3] <= largest:
-        bounds.append(bounds[-1] * 100 // PERCENT + 1)
+        bounds.append(bounds[-1] * 100 // percent + 1)
     return np.array(bounds)
 
 
-def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Rows and digests of the sets' parts, for the own size class and the next.
 
-    Similar sets agree in two parts at least. If both parts are empty they say little, but then each
-    set has two empty parts, and such sets get a digest for each pair of empty parts.
+    Similar sets meet in the class above the smaller one, so its largest set bounds how many shingles
+    differ. They agree in two parts at least. If all these are empty they say little, but then no more
+    parts are filled than shingles may differ, and such sets get a digest for each pair of empty parts.
+    Some spare parts make up for the empty ones, so that this is rare.
     """
-    bounds = _levels(int(size.max(initial=1)))
+    bounds = _levels(int(size.max(initial=1)), percent)
+    spare = 5 * np.exp(-percent / (100 - percent))
     rows, digests = [], []
     spread, mixed = mix(value ^ np.uint64(0x5851F42D4C957F2D)), mix(value)
     for step in range(2):
         level = np.searchsorted(bounds, size, "right") - 1 + step
-        differ = (bounds[level + 1] - 1) * (100 - PERCENT) // PERCENT
-        parts = np.where((size + 1) * (100 - PERCENT) >= PERCENT, differ + 2, 0)
+        differ = (bounds[level] - 1) * (100 - percent) // percent
+        parts = np.where((size + 1) * (100 - percent) >= percent, differ + 2 + (differ * spare).astype(np.int64), 0)
         base = np.cumsum(parts) - parts
         used = parts[row] > 0
         cell = base[row[used]] + (spread[used] % parts[row[used]].astype(np.uint64)).astype(np.int64)
@@ -86,7 +89,8 @@ def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray) -> tuple[
         rows.append(owner[filled])
         digests.append(mix(total[filled] + mix(name[filled] + np.uint64(11))))
         empty = np.flatnonzero(~filled)
-        for own in np.flatnonzero(np.bincount(owner[empty], minlength=len(size)) > 1):
+        few = np.bincount(owner[filled], minlength=len(size)) <= differ
+        for own in np.flatnonzero(few & (np.bincount(owner[empty], minlength=len(size)) > 1)):
             for a, b in combinations(name[empty[owner[empty] == own]], 2):
                 rows.append([own])
                 digests.append(mix(mix(np.array([a], np.uint64)) + b))
@@ -95,16 +99,16 @@ def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray) -> tuple[
     return rows[order], digests[order]
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
-        row, value = shingle_sets(batch.column("text"))
+        row, value = shingle_sets(batch.column("text"), words)
         size = np.bincount(row, minlength=batch.num_rows)
         bounds = np.concatenate([[0], np.cumsum(size)])
         keys = []
         for salt in (1, 2):
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value + np.uint64(salt)), dtype=np.uint64)])
             keys.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
-        owner, digest = part_digests(row, value, size)
+        owner, digest = part_digests(row, value, size, percent)
         offsets = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
         parts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(digest.view(np.int64)))
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": size, "key": keys[0], "more": keys[1], "parts": parts})
@@ -141,7 +145,7 @@ def _last_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": np.concatenate([a[~single], node[at - 1]]), "b": np.concatenate([b[~single], node[at]])})
 
 
-def link_sets(row: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
+def link_sets(row: np.ndarray, value: np.ndarray, n: int, percent: int = PERCENT) -> np.ndarray:
     """Exact join of n sets, given as sorted (row, value): for each set, the number of its group."""
     size = np.bincount(row, minlength=n)
     by_size = np.argsort(size, kind="stable")
@@ -154,7 +158,7 @@ def link_sets(row: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
     token, owner, size = token[order], owner[order], size[by_size]
     begin = np.concatenate([[0], np.cumsum(size)])
     position = np.arange(len(token)) - begin[owner]
-    prefix = size - -(-size * PERCENT // 100) + 1
+    prefix = size - -(-size * percent // 100) + 1
     indexed = np.flatnonzero(position < prefix[owner])
     indexed = indexed[np.lexsort((owner[indexed], token[indexed]))]
     key = token[indexed] * n + owner[indexed]
@@ -164,12 +168,12 @@ def link_sets(row: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
         count = size[others]
         ends = np.cumsum(count)
         shared = np.add.reduceat(marked[token[np.repeat(begin[others] - ends + count, count) + np.arange(ends[-1])]].astype(np.int64), ends - count)
-        return others[100 * shared >= PERCENT * (size[y] + count - shared)]
+        return others[100 * shared >= percent * (size[y] + count - shared)]
 
     for y in range(n):
         own = token[begin[y] : begin[y + 1]]
         probe = own[: prefix[y]]
-        least = np.searchsorted(size, -(-size[y] * PERCENT // 100))
+        least = np.searchsorted(size, -(-size[y] * percent // 100))
         start, end = np.searchsorted(key, probe * n + least), np.searchsorted(key, probe * n + y)
         length = np.maximum(end - start, 0)
         if not length.any():
@@ -177,7 +181,7 @@ def link_sets(row: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
         hit = indexed[np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())]
         x, here = owner[hit], np.repeat(np.arange(len(probe)), length)
         rest = np.minimum(size[x] - position[hit], size[y] - here)
-        x, times_met = np.unique(x[(100 + PERCENT) * rest >= PERCENT * (size[x] + size[y])], return_counts=True)
+        x, times_met = np.unique(x[(100 + percent) * rest >= percent * (size[x] + size[y])], return_counts=True)
         x = x[np.argsort(-times_met, kind="stable")]
         marked[own] = True
         width = 1
@@ -192,25 +196,33 @@ def link_sets(row: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
     return group[place]
 
 
-def _join_cluster(table: pa.Table) -> pa.Table:
+def _join_cluster(table: pa.Table, words: int, percent: int) -> pa.Table:
     ids = table["doc_id"].to_numpy()
-    group = link_sets(*shingle_sets(table["text"].combine_chunks()), len(ids))
+    group = link_sets(*shingle_sets(table["text"].combine_chunks(), words), len(ids), percent)
     least = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(least, group, ids)
     linked = least[group] != ids
     return pa.table({"a": ids[linked], "b": least[group][linked]})
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
+def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id of its group.
 
     A text that is null or has no words has no shingles and a group of its own. Documents are read
-    from a table; those with equal texts always share a group.
+    from a table; those with equal texts always share a group. Texts are linked when their shingles of
+    ``words`` words overlap by ``percent`` (under 100).
     """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _describe(batches, words, percent)
+
+    def join_cluster(table: pa.Table) -> pa.Table:
+        return _join_cluster(table, words, percent)
+
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(_describe, "doc_id long, n_shingles long, key long, more long, parts array<long>").write.parquet(folder)
+    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long, parts array<long>").write.parquet(folder)
     sets = spark.read.parquet(folder)
     near = sets.select("key", "parts").mapInArrow(_first_chains, "part long, a long, b long").repartition("part").sortWithinPartitions("part")
     clusters = components(near.mapInArrow(_last_chains, "a long, b long"))
@@ -220,15 +232,15 @@ def group_documents(docs: DataFrame) -> DataFrame:
     dealt = members.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("first_id"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select("first_id", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     texts = dealt.join(docs, dealt["first_id"] == docs["doc_id"]).select("root", "low", "high", "doc_id", "text")
-    groups = components(texts.groupBy("root", "low", "high").applyInArrow(_join_cluster, "a long, b long"))
+    groups = components(texts.groupBy("root", "low", "high").applyInArrow(join_cluster, "a long, b long"))
     named = distinct.join(groups, distinct["first_id"] == groups["node"], "left").select("key", "more", F.coalesce("root", "first_id").alias("component_id"))
     own = sets.select("doc_id", "n_shingles", "key", "more").join(named, ["key", "more"], "left")
     return own.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One document of each group, the one with the smallest doc_id; columns unchanged."""
-    kept = group_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
+    kept = group_documents(docs, words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
     return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
 
 
