@@ -26,8 +26,9 @@ from scoreboard.session import run_folder
 WORDS = 3
 #: Sets are linked when their intersection has at least this percentage of their union, likewise.
 PERCENT = 90
-#: Larger clusters are joined in pairs of blocks of half this size.
+#: Clusters of more sets, or of more shingles in all, are joined in pairs of blocks of half this size.
 CLUSTER_SETS = 20_000
+CLUSTER_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -205,6 +206,15 @@ def _join_cluster(table: pa.Table, words: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[linked], "b": least[group][linked]})
 
 
+def deal_blocks(members: DataFrame) -> DataFrame:
+    """The pairs of blocks (low, high) of its cluster ``root`` in which each set is joined."""
+    load = F.greatest(F.count("*") / CLUSTER_SETS, F.sum("n_shingles") / CLUSTER_SHINGLES)
+    blocks = members.groupBy("root").agg(F.ceil(2 * load).alias("blocks")).withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1))
+    dealt = members.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("first_id"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    return dealt.select("first_id", "root", "n_shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id of its group.
 
@@ -226,11 +236,9 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     sets = spark.read.parquet(folder)
     near = sets.select("key", "parts").mapInArrow(_first_chains, "part long, a long, b long").repartition("part").sortWithinPartitions("part")
     clusters = components(near.mapInArrow(_last_chains, "a long, b long"))
-    distinct = sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"))
-    members = distinct.join(clusters, distinct["key"] == clusters["node"]).select("first_id", "root")
-    blocks = members.groupBy("root").agg(F.ceil(2 * F.count("*") / CLUSTER_SETS).alias("blocks")).withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1))
-    dealt = members.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("first_id"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select("first_id", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    distinct = sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
+    members = distinct.join(clusters, distinct["key"] == clusters["node"]).select("first_id", "root", "n_shingles")
+    dealt = deal_blocks(members)
     texts = dealt.join(docs, dealt["first_id"] == docs["doc_id"]).select("root", "low", "high", "doc_id", "text")
     groups = components(texts.groupBy("root", "low", "high").applyInArrow(join_cluster, "a long, b long"))
     named = distinct.join(groups, distinct["first_id"] == groups["node"], "left").select("key", "more", F.coalesce("root", "first_id").alias("component_id"))
