@@ -22,6 +22,8 @@ from scoreboard.llm.text import labelled_sample, read_documents, remainder, step
 #: Hash buckets of a vector.
 BUCKET_BITS = 12
 BUCKETS = 1 << BUCKET_BITS
+#: Texts whose vectors a task holds at once.
+VECTOR_ROWS = 500
 #: Bytes with all that is not a letter turned into a space; bytes over 127 belong to letters.
 LETTERS = np.where([b > 127 or chr(b).isalpha() for b in range(256)], np.arange(256), 32).astype(np.uint8)
 #: Centroids of each language.
@@ -83,7 +85,7 @@ def fit(rows: pa.Table) -> LanguageModel:
     """Fit centroids on a table of ``text`` and known ``lang``."""
     languages = rows["lang"].to_pylist()
     names = sorted(set(languages))
-    parts = [trigram_counts(batch.column("text")) for batch in steps(iter(rows.combine_chunks().to_batches()))]
+    parts = [trigram_counts(batch.column("text")) for batch in steps(iter(rows.combine_chunks().to_batches()), most=VECTOR_ROWS)]
     counts = np.vstack([np.zeros((0, BUCKETS), np.float32), *parts])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     vectors = unit_rows(counts * idf)
@@ -122,7 +124,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
+        for batch in steps(batches, most=VECTOR_ROWS):
             names, score, rejected = predict(model, batch.column("text"))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "lang_pred": pa.array(names, pa.string()), "score": score, "rejected": rejected})
 
@@ -134,7 +136,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language is recognised, columns unchanged."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
+        for batch in steps(batches, most=VECTOR_ROWS):
             yield batch.filter(pa.array(~predict(model, batch.column("text"))[2]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -247,9 +247,20 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id; columns unchanged."""
-    kept = group_documents(docs, words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """One document of each group, the one with the smallest doc_id; columns unchanged.
+
+    Documents without a doc_id all stay. Of rows with the same doc_id, one stays.
+    """
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "kept-documents")
+    group_documents(docs, words, percent).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("times")).write.parquet(folder)
+    kept = spark.read.parquet(folder).withColumnRenamed("doc_id", "_kept_id")
+
+    def chosen(ids: DataFrame) -> DataFrame:
+        return docs.join(ids, docs["doc_id"] == ids["_kept_id"], "left_semi")
+
+    result = chosen(kept.where("times = 1")).union(docs.where(F.col("doc_id").isNull()))
+    repeated = kept.where("times > 1")
+    return result if repeated.isEmpty() else result.union(chosen(repeated).dropDuplicates(["doc_id"]))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ SEQUENCE = 4096
 END = 2
 
 
-def cut_sequences(table: DataFrame, length: int = SEQUENCE) -> DataFrame:
+def cut_sequences(table: DataFrame, length: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
     """The pieces of every document in a token table.
 
     A row says that ``length`` ids of the document, from ``start`` on, lie in sequence
-    ``sequence_id`` at ``offset``; ``ids_crc32`` is their checksum and ``ids`` holds them.
+    ``sequence_id`` at ``offset``; ``ids_crc32`` is their checksum and ``ids``, if asked for, holds them.
     """
     starts = table.sparkSession.sparkContext.broadcast(part_starts(table))
 
@@ -43,23 +43,27 @@ def cut_sequences(table: DataFrame, length: int = SEQUENCE) -> DataFrame:
             start = np.maximum(sequence * length, begin[row])
             end = np.minimum((sequence + 1) * length, (begin + count)[row])
             ids, ahead = unpack_ids(batch), (np.cumsum(count) - count - begin)[row]
-            cut = [ids[a:b].tobytes() for a, b in zip((start + ahead).tolist(), (end + ahead).tolist())]
+            view = memoryview(ids.tobytes())
+            cut = [view[a:b] for a, b in zip((4 * (start + ahead)).tolist(), (4 * (end + ahead)).tolist())]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(row)), "start": start - begin[row], "length": end - start,
                 "ids_crc32": pa.array(map(zlib.crc32, cut), pa.int64()), "doc_tokens": count[row], "sequence_id": sequence,
-                "offset": start - sequence * length, "ids": pa.array(cut, pa.binary()),
+                "offset": start - sequence * length, **({"ids": pa.array(map(bytes, cut), pa.binary())} if with_ids else {}),
             })
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return table.mapInArrow(rows, schema)
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    return table.mapInArrow(rows, schema + ", ids binary" if with_ids else schema)
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and pack documents; a null text is an empty document, whose only id is the end."""
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Encode and pack documents; a null text is an empty document, whose only id is the end.
+
+    Every row is a document of its own, also one that repeats another or has no doc_id.
+    """
     folder = run_folder(docs.sparkSession, "packing")
-    return cut_sequences(write_token_table(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), END, folder))
+    return cut_sequences(write_token_table(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), END, folder), with_ids=with_ids)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences."""
-    return pack(read_documents(spark, base_dir)).drop("ids")
+    return pack(read_documents(spark, base_dir), with_ids=False)

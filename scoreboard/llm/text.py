@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that one step of a map function holds as numpy arrays.
 STEP_BYTES = 4 << 20
+#: Rows of a step, so that those with a wide vector for each row stay small as well.
+STEP_ROWS = 10_000
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,13 +30,13 @@ def remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of whole rows with about ``limit`` bytes of text each."""
+def steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES, most: int = STEP_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of at most ``most`` whole rows with about ``limit`` bytes of text each."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        step = np.cumsum(sizes, dtype=np.int64) // limit
+        step = np.cumsum(sizes, dtype=np.int64) // limit + np.arange(len(sizes)) // most
         cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)

@@ -88,8 +88,11 @@ def write_token_files(table: DataFrame, folder: str) -> None:
     ordered.mapInArrow(blocks, schema).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents from token files: doc_id, start (the ids of all documents before it), n_tokens, ids_crc32 and ids."""
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """Documents from token files: doc_id, start (the ids of all documents before it), n_tokens, ids_crc32.
+
+    A last column holds the ids, if they are asked for.
+    """
     listed = spark.read.parquet(f"{folder}/ids_by_rank").orderBy("rank").collect()
     by_rank = spark.sparkContext.broadcast(np.array([r["id"] for r in listed], "<u4"))
     table = spark.read.parquet(f"{folder}/blocks")
@@ -101,13 +104,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ids = by_rank.value[decode_values(block["control"], block["data"], block["n_tokens"])]
                 lengths = np.array(block["lengths"], np.int64)
                 ends = np.cumsum(lengths)
-                cut = [ids[a:b].tobytes() for a, b in zip((ends - lengths).tolist(), ends.tolist())]
+                view = memoryview(ids.tobytes())
+                cut = [view[a:b] for a, b in zip((4 * (ends - lengths)).tolist(), (4 * ends).tolist())]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(block["doc_ids"], pa.int64()), "start": starts.value[block["part"]] + block["start"] + ends - lengths,
-                    "n_tokens": lengths, "ids_crc32": pa.array(map(zlib.crc32, cut), pa.int64()), "ids": pa.array(cut, pa.binary()),
+                    "n_tokens": lengths, "ids_crc32": pa.array(map(zlib.crc32, cut), pa.int64()),
+                    **({"ids": pa.array(map(bytes, cut), pa.binary())} if with_ids else {}),
                 })
 
-    return table.mapInArrow(rows, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return table.mapInArrow(rows, schema + ", ids binary" if with_ids else schema)
 
 
 def document_token_files(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -119,4 +125,4 @@ def document_token_files(spark: SparkSession, base_dir: str, tokenizer_dir: str
     folder = run_folder(spark, "token-files")
     table = write_token_table(read_documents(spark, base_dir), tokenizer_path("byte_bpe_50k.json", tokenizer_dir), END, f"{folder}/encoded")
     write_token_files(table, folder)
-    return read_token_files(spark, folder).drop("ids")
+    return read_token_files(spark, folder, with_ids=False)

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from scoreboard.llm.text import steps, sums, utf8_bytes
 
-#: A worker forgets its pieces when it holds more than this many, which bounds its memory.
-KEPT_PIECES = 1_000_000
+#: A worker forgets its pieces when they take about so many bytes, which bounds its memory.
+KEPT_BYTES = 96 << 20
+#: Bytes that a kept piece takes besides its text.
+PIECE_BYTES = 200
 #: White space outside ASCII: no cut is made behind it, as it belongs to the white space that follows.
 WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
@@ -40,39 +42,40 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.plain, self.parted = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        self.plain.encode_special_tokens = True
-        self.stop, token = next(iter(sorted(self.parted.get_added_tokens_decoder().items())))
-        self.stop_text = token.content
-        normalizer = self.plain.normalizer
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        normalizer = self.tokenizer.normalizer
         #: Whether the tokenizer itself turns capitals into small letters and white space into spaces.
         self.folds = normalizer is not None and normalizer.normalize_str("A\nZ") == "a z"
-        self.wide = self.plain.get_vocab_size() > 1 << 16
-        self.forget()
+        self.wide = self.tokenizer.get_vocab_size() > 1 << 16
+        self.number: dict[bytes, int] = {}
+        self.held = 0
+        self.begin, self.length, self.flat, self.uses = (np.zeros(0, np.int64) for _ in range(4))
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.begin, self.length, self.flat = (np.zeros(0, np.int64) for _ in range(3))
+        """Keep only the pieces that came again; if these are many too, none."""
+        again = self.uses > 1
+        if again.sum() * 2 > len(again):
+            again[:] = False
+        kept = [piece for piece, i in self.number.items() if again[i]]
+        self.flat, self.length = self.flat[np.repeat(again, self.length)], self.length[again]
+        self.begin, self.uses = np.cumsum(self.length) - self.length, np.zeros(len(kept), np.int64)
+        self.number = dict(zip(kept, range(len(kept))))
+        self.held = sum(map(len, kept)) + PIECE_BYTES * len(kept)
 
     def learn(self, pieces: list[bytes]) -> None:
-        """Encode new pieces, many in one string with a special token between them."""
+        """Encode new pieces, each by itself."""
+        ids, length = [self.flat], [self.length]
         texts = [piece.decode() for piece in pieces]
-        safe = [self.stop_text[:2] not in text for text in texts]
-        texts = [text if ok else "" for text, ok in zip(texts, safe)]
-        joined = [self.stop_text.join([*texts[i : i + 1000], ""]) for i in range(0, len(texts), 1000)]
-        found = self.parted.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.concatenate([np.array(x.ids, np.int64) for x in found])
-        ends = np.flatnonzero(ids == self.stop)
-        begin = np.concatenate([[0], ends[:-1] + 1])
-        length = ends - begin
-        for i in [i for i, ok in enumerate(safe) if not ok]:
-            own = np.array(self.plain.encode(pieces[i].decode(), add_special_tokens=False).ids, np.int64)
-            begin[i], length[i] = len(ids), len(own)
-            ids = np.concatenate([ids, own])
-        self.number.update(zip(pieces, range(len(self.begin), len(self.begin) + len(pieces))))
-        self.begin = np.concatenate([self.begin, begin + len(self.flat)])
-        self.length = np.concatenate([self.length, length])
-        self.flat = np.concatenate([self.flat, ids])
+        runs = [texts[i : i + 1000] for i in range(0, len(texts), 1000)]
+        for run, found in zip(runs, self.tokenizer.encode_batch(runs, is_pretokenized=True, add_special_tokens=False)):
+            ids.append(np.array(found.ids, np.int64))
+            length.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(run)))
+        self.number.update(zip(pieces, range(len(self.length), len(self.length) + len(pieces))))
+        self.held += sum(map(len, pieces)) + PIECE_BYTES * len(pieces)
+        self.flat, self.length = np.concatenate(ids), np.concatenate(length)
+        self.begin = np.cumsum(self.length) - self.length
+        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int64)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each; a null text has none."""
@@ -80,11 +83,13 @@ class Encoder:
         kind = BYTE_KIND[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = ((kind[1:] == SPACE) & (kind[:-1] != SPACE)) | ((kind[1:] == MARK) & (kind[:-1] == LETTER))
-        for wide in WIDE_SPACES:
-            at = np.flatnonzero(data[: -len(wide)] == wide[0]) if len(data) > len(wide) else np.zeros(0, np.int64)
-            for shift, byte in enumerate(wide):
-                at = at[data[at + shift] == byte]
-            cut[at + len(wide)] = False
+        for first in {wide[0] for wide in WIDE_SPACES}:
+            starts = np.flatnonzero(data == first)
+            for wide in WIDE_SPACES:
+                at = starts[starts < len(data) - len(wide)] if wide[0] == first else starts[:0]
+                for shift, byte in enumerate(wide):
+                    at = at[data[at + shift] == byte]
+                cut[at + len(wide)] = False
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         if len(cuts) < 2:
@@ -94,11 +99,13 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.number) > KEPT_PIECES:
+        if self.held > KEPT_BYTES:
             self.forget()
         if new := [piece for piece in distinct if piece not in self.number]:
             self.learn(new)
-        which = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        which = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[which] += 1
+        which = which[coded.indices.to_numpy()]
         length = self.length[which]
         ends = np.cumsum(length)
         ids = self.flat[np.repeat(self.begin[which] - ends + length, length) + np.arange(ends[-1])]
@@ -109,9 +116,10 @@ _encoders: dict[int, Encoder] = {}
 
 
 def encoder(definition: str) -> Encoder:
-    """The worker's encoder for a tokenizer file's contents."""
+    """The worker's encoder for a tokenizer file's contents; one for another file is given up."""
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
+        _encoders.clear()
         _encoders[key] = Encoder(definition)
     return _encoders[key]
 
@@ -161,5 +169,3 @@ def part_starts(table: DataFrame) -> dict[int, int]:
 def tokenizer_path(name: str, folder: str | None) -> str:
     """A tokenizer file in ``folder``, or in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
