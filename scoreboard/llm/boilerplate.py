@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.llm.statistics import SYMBOL, Lines, measure, measure_lines, repeated_words
-from scoreboard.llm.text import labelled_sample, read_documents, steps, sums
+from scoreboard.llm.text import labelled_sample, mix, read_documents, steps, sums
 
 #: Bins of each line feature.
 BINS = 12
-#: About so many training documents of each quality label; of each, so many lines at most.
+#: About so many training documents of each quality label; of a longer one, so many lines in a row.
 SAMPLE_PER_LABEL = 1500
 FIT_LINES = 30
 #: A document is kept if at least this share of its words is in content lines.
@@ -108,6 +108,18 @@ def fit_field(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, rou
     return LineModel(edges, weights.reshape(len(edges), BINS), transitions)
 
 
+def sampled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of each text's lines; of a long text, a run of lines that begins anywhere, by a hash."""
+    for batch in steps(batches):
+        lines = measure_lines(batch.column("text"))
+        offsets = np.searchsorted(lines.row, np.arange(batch.num_rows + 1))
+        spare = np.maximum(np.diff(offsets) - FIT_LINES, 0) + 1
+        start = offsets[:-1] + mix(batch.column("doc_id").to_numpy().view(np.uint64)) % spare.astype(np.uint64)
+        runs = [lines.features[int(i) : int(min(i + FIT_LINES, end))] for i, end in zip(start, offsets[1:])]
+        features = pa.array([run.astype(np.float64).tobytes() for run in runs], pa.binary())
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "features": features, "n_lines": [len(run) for run in runs]})
+
+
 def train(docs: DataFrame, labels: DataFrame) -> LineModel:
     """Fit on the lines of a sample of documents labelled for quality.
 
@@ -115,18 +127,20 @@ def train(docs: DataFrame, labels: DataFrame) -> LineModel:
     and boilerplate, so that the field also learns how often the label changes.
     """
     marked = labelled_sample(labels.select("doc_id", "quality"), "quality", "doc_id", SAMPLE_PER_LABEL)
-    rows = F.broadcast(marked).join(docs.select("doc_id", "text").where("text is not null"), "doc_id").select("doc_id", "quality", "text").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    if not rows.num_rows or not (lines := measure_lines(rows["text"].combine_chunks())).row.size:
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    rows = F.broadcast(marked).join(texts, "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("long"), "text")
+    found = rows.mapInArrow(sampled_lines, "doc_id long, quality long, features binary, n_lines long").where("n_lines > 0").toArrow()
+    found = found.sort_by([("doc_id", "ascending"), ("features", "ascending")])
+    if not found.num_rows:
         return LineModel(np.zeros((0, BINS - 1)), np.zeros((0, BINS)), np.zeros((2, 2)))
-    offsets = np.searchsorted(lines.row, np.arange(rows.num_rows + 1))
-    used = np.arange(lines.row.size) - offsets[lines.row] < FIT_LINES
-    quality = rows["quality"].to_numpy()[lines.row[used]].astype(np.int64)
-    mixed = np.random.default_rng(0).permutation(rows.num_rows)[lines.row[used]]
+    count = found["n_lines"].to_numpy()
+    features = np.frombuffer(b"".join(found["features"].to_pylist())).reshape(count.sum(), -1)
+    quality = np.repeat(found["quality"].to_numpy(), count)
+    mixed = np.repeat(np.random.default_rng(0).permutation(len(count)), count)
     order = np.argsort(mixed, kind="stable")
     sequence = mixed[order] // 2
     cuts = np.flatnonzero(np.diff(sequence, prepend=-1, append=sequence[-1] + 1))
-    return fit_field(lines.features[used][order], quality[order], cuts)
+    return fit_field(features[order], quality[order], cuts)
 
 
 def content_share(model: LineModel, lines: Lines, n_texts: int) -> np.ndarray:

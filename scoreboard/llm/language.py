@@ -32,8 +32,8 @@ CLUSTERS = 4
 SAMPLE_PER_LANGUAGE = 600
 #: A text is rejected if its cosine is under this share of what nearly all training texts reach.
 REJECT_SHARE = 0.5
-#: Texts with fewer trigrams are too short to be far from anything, and are never rejected for it.
-JUDGED_TRIGRAMS = 50
+#: A text of so many trigrams must reach half of what a very long one must.
+HALF_TRIGRAMS = 50
 UNKNOWN = "und"
 
 
@@ -81,17 +81,19 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit(rows: pa.Table) -> LanguageModel:
-    """Fit centroids on a table of ``text`` and known ``lang``."""
-    languages = rows["lang"].to_pylist()
+def expected(counts: np.ndarray) -> np.ndarray:
+    """How near texts come to a centroid, as far as that depends on their length."""
+    total = counts.sum(1)
+    return total / (total + HALF_TRIGRAMS)
+
+
+def fit(counts: np.ndarray, languages: list[str], idf: np.ndarray) -> LanguageModel:
+    """Fit centroids on trigram counts of texts in known languages."""
     names = sorted(set(languages))
-    parts = [trigram_counts(batch.column("text")) for batch in steps(iter(rows.combine_chunks().to_batches()), most=VECTOR_ROWS)]
-    counts = np.vstack([np.zeros((0, BUCKETS), np.float32), *parts])
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     vectors = unit_rows(counts * idf)
     label = np.array([names.index(x) for x in languages])
     groups = [_cluster(vectors[label == i], CLUSTERS) for i in range(len(names))]
-    reached = np.concatenate([(vectors[label == i] @ c.T).max(1) for i, c in enumerate(groups)]) if names else np.zeros(1)
+    reached = np.concatenate([(vectors[label == i] @ c.T).max(1) / np.maximum(expected(counts[label == i]), 1e-6) for i, c in enumerate(groups)]) if names else np.zeros(1)
     owner = np.repeat(np.arange(len(names)), [len(c) for c in groups])
     return LanguageModel(names, np.vstack([*groups, np.zeros((0, BUCKETS))]).astype(np.float32), owner, idf, REJECT_SHARE * float(np.quantile(reached, 0.005)))
 
@@ -106,20 +108,48 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarra
     best = cosine.argmax(1)
     score = np.where(lettered, np.clip(cosine[np.arange(len(best)), best], 0, 1), 0).astype(np.float64)
     names = [model.languages[i] if known else UNKNOWN for i, known in zip(model.owner[best].tolist(), lettered.tolist())]
-    return names, score, ~lettered | ((score < model.least_cosine) & (counts.sum(1) >= JUDGED_TRIGRAMS))
+    return names, score, ~lettered | (score < model.least_cosine * expected(counts))
+
+
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The weight of each bucket, from the number of texts that have it among all."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS + 1, np.int64)
+        for batch in steps(batches, most=VECTOR_ROWS):
+            total[:-1] += (trigram_counts(batch.column("text")) > 0).sum(0)
+            total[-1] += batch.num_rows
+        yield pa.RecordBatch.from_pydict({"bucket": np.arange(BUCKETS + 1), "n": total})
+
+    total = np.zeros(BUCKETS + 1)
+    for row in texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        total[row["bucket"]] = row["n"]
+    return np.log((1 + total[-1]) / (1 + total[:-1])).astype(np.float32) + 1
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Fit on a sample of the documents with text and language, the held-out quarter left out."""
-    known = docs.select("doc_id", "text", "lang").where((remainder("doc_id", 4) != 2) & F.col("text").isNotNull())
-    rows = labelled_sample(known, "lang", "doc_id", SAMPLE_PER_LANGUAGE).select("text", "lang").toArrow()
-    return fit(rows.sort_by([("lang", "ascending"), ("text", "ascending")]))
+    """Fit on the documents with text and language, the held-out quarter left out.
+
+    The weights of the trigrams come from all of them, the centroids from a sample.
+    """
+    known = docs.select("doc_id", "text", "lang").where((remainder("doc_id", 4) != 2) & F.col("text").isNotNull() & F.col("lang").isNotNull())
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, most=VECTOR_ROWS):
+            counts = [row.tobytes() for row in trigram_counts(batch.column("text"))]
+            yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "counts": pa.array(counts, pa.binary())})
+
+    sample = labelled_sample(known, "lang", "doc_id", SAMPLE_PER_LANGUAGE).select("text", "lang")
+    rows = sample.mapInArrow(vectors, "lang string, counts binary").toArrow().sort_by([("lang", "ascending"), ("counts", "ascending")])
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32).reshape(-1, BUCKETS)
+    return fit(counts, rows["lang"].to_pylist(), inverse_frequencies(known))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: doc_id, held_out, lang_pred, score and rejected.
 
-    A text that is null or has no letter is ``und``, scores 0 and is rejected. Equal cosines go to
+    A text that is null or has no letter is ``und``, scores 0 and is rejected. The fewer trigrams a
+    text has, the less near it must come to a centroid not to be rejected. Equal cosines go to
     the language that is first in the alphabet.
     """
 
@@ -133,7 +163,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language is recognised, columns unchanged."""
+    """The documents whose language is recognised, columns unchanged.
+
+    Null texts and texts without a letter go. Each of several equal rows stays or goes like the others.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, most=VECTOR_ROWS):

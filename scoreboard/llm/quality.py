@@ -98,12 +98,17 @@ def train(docs: DataFrame, labels: DataFrame) -> Trees:
     """Fit on a sample of the labelled documents, the held-out quarter left out."""
     known = labels.select("doc_id", "quality").where(remainder("doc_id", 4) != 2)
     marked = labelled_sample(known, "quality", "doc_id", SAMPLE_PER_LABEL)
-    rows = F.broadcast(marked).join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "quality", "text").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    texts = F.broadcast(marked).join(docs.select("doc_id", "text"), "doc_id").select("doc_id", F.col("quality").cast("double"), "text")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            features = [row.tobytes() for row in document_features(batch.column("text")).astype(np.float64)]
+            yield pa.RecordBatch.from_pydict({"quality": batch.column("quality"), "features": pa.array(features, pa.binary())})
+
+    rows = texts.mapInArrow(describe, "quality double, features binary").toArrow().sort_by([("features", "ascending"), ("quality", "ascending")])
     if not rows.num_rows:
         return grow(np.zeros((1, len(document_features(pa.array([""]))[0]))), np.array([0.5]))
-    parts = [document_features(batch.column("text")) for batch in steps(iter(rows.combine_chunks().to_batches()))]
-    return grow(np.vstack(parts), rows["quality"].to_numpy().astype(float))
+    return grow(np.frombuffer(b"".join(rows["features"].to_pylist())).reshape(rows.num_rows, -1), rows["quality"].to_numpy())
 
 
 def classify(docs: DataFrame, model: Trees) -> DataFrame:
