@@ -100,19 +100,18 @@ def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent:
     return rows[order], digests[order]
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _set_keys(value: np.ndarray, size: np.ndarray, salt: int) -> np.ndarray:
+    """A number for each set that depends on nothing but its shingles."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value + np.uint64(salt)), dtype=np.uint64)])
+    ends = np.cumsum(size)
+    return (total[ends] - total[ends - size]).view(np.int64)
+
+
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
         row, value = shingle_sets(batch.column("text"), words)
         size = np.bincount(row, minlength=batch.num_rows)
-        bounds = np.concatenate([[0], np.cumsum(size)])
-        keys = []
-        for salt in (1, 2):
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value + np.uint64(salt)), dtype=np.uint64)])
-            keys.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
-        owner, digest = part_digests(row, value, size, percent)
-        offsets = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
-        parts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(digest.view(np.int64)))
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": size, "key": keys[0], "more": keys[1], "parts": parts})
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": size, "key": _set_keys(value, size, 1), "more": _set_keys(value, size, 2)})
 
 
 def _chain(part: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -120,30 +119,34 @@ def _chain(part: np.ndarray, node: np.ndarray) -> np.ndarray:
     return np.flatnonzero((part[1:] == part[:-1]) & (node[1:] != node[:-1])) + 1
 
 
-def _first_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie the sets of a batch that share a part; send one set for each part on to the other batches."""
-    for batch in batches:
-        lists = batch.column("parts")
-        part = lists.flatten().to_numpy()
-        node = np.repeat(batch.column("key").to_numpy(), lists.value_lengths().to_numpy())
+def _share_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The parts of the texts' sets, each with one ``node``, the key of a set that has it.
+
+    Other sets of the same batch with that part are tied to this one by a part of their own.
+    """
+    for batch in steps(batches):
+        row, value = shingle_sets(batch.column("text"), words)
+        size = np.bincount(row, minlength=batch.num_rows)
+        owner, digest = part_digests(row, value, size, percent)
+        part, node = digest.view(np.int64), _set_keys(value, size, 1)[owner]
         order = np.lexsort((node, part))
         part, node = part[order], node[order]
         at = _chain(part, node)
         pairs = np.unique(np.stack([node[at - 1], node[at]], 1), axis=0)
+        tie = mix(mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64)).view(np.int64)
         first = np.ones(len(part), bool)
         first[1:] = part[1:] != part[:-1]
-        yield pa.RecordBatch.from_pydict({"part": np.concatenate([part[first], pairs[:, 0]]), "a": np.concatenate([node[first], pairs[:, 0]]), "b": np.concatenate([node[first], pairs[:, 1]])})
+        yield pa.RecordBatch.from_pydict({"part": np.concatenate([part[first], tie, tie]), "node": np.concatenate([node[first], *pairs.T])})
 
 
-def _last_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tie_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between nodes that follow each other in a part, from rows in order of part."""
     last = np.zeros((2, 0), np.int64)
     for batch in batches:
-        part, a, b = (batch.column(k).to_numpy() for k in range(3))
-        single = a == b
-        part, node = np.concatenate([last, np.stack([part[single], a[single]])], 1)
+        part, node = np.concatenate([last, np.stack([batch.column("part").to_numpy(), batch.column("node").to_numpy()])], 1)
         at = _chain(part, node)
         last = np.stack([part[-1:], node[-1:]])
-        yield pa.RecordBatch.from_pydict({"a": np.concatenate([a[~single], node[at - 1]]), "b": np.concatenate([b[~single], node[at]])})
+        yield pa.RecordBatch.from_pydict({"a": node[at - 1], "b": node[at]})
 
 
 def link_sets(row: np.ndarray, value: np.ndarray, n: int, percent: int = PERCENT) -> np.ndarray:
@@ -224,7 +227,10 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _describe(batches, words, percent)
+        return _describe(batches, words)
+
+    def share_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _share_parts(batches, words, percent)
 
     def join_cluster(table: pa.Table) -> pa.Table:
         return _join_cluster(table, words, percent)
@@ -232,10 +238,11 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long, parts array<long>").write.parquet(folder)
+    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long").write.parquet(folder)
     sets = spark.read.parquet(folder)
-    near = sets.select("key", "parts").mapInArrow(_first_chains, "part long, a long, b long").repartition("part").sortWithinPartitions("part")
-    clusters = components(near.mapInArrow(_last_chains, "a long, b long"))
+    # The parts are worked out in a pass of their own, as they would take as much disk as the texts.
+    near = docs.select("text").mapInArrow(share_parts, "part long, node long").repartition("part").sortWithinPartitions("part")
+    clusters = components(near.mapInArrow(_tie_nodes, "a long, b long"))
     distinct = sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
     members = distinct.join(clusters, distinct["key"] == clusters["node"]).select("first_id", "root", "n_shingles")
     dealt = deal_blocks(members)
