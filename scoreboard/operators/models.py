@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -107,3 +107,44 @@ def additive_effects(obs: DataFrame, player: list[str], item: list[str], value:
     items = plain.join(left, item).select(
         *item, ((F.col("_left") + weight * F.col("_plain")) / (F.col("_n") + weight)).alias("item_effect"))
     return items, players
+
+
+def order_strengths(bests: DataFrame, group: list[str], player: str, item: str, value: str,
+                    max_iter: int = 200, tol: float = 1e-3) -> DataFrame:
+    """How strong players are by the order of their values on shared items.
+
+    A player's chance on an item is exp(s) over the sum of exp(s) of all players whose value there is no
+    higher.  The numbers ``s`` maximise, per group, the sum of the chances' logarithms minus half the
+    sum of squares.  Every refit raises this sum: the others' strengths are held fixed and each
+    player's own is solved for.  Sums over the players behind are taken per distinct value of an item,
+    so windows grow with the range of ``value`` and not with the number of players.
+
+    Returns ``(*group, player, items, s)``, each ``s`` within ``tol`` of the maximum's as far as the
+    pace of the refits tells; one that has not settled after ``max_iter`` refits raises an error.
+    """
+    bests = bests.select(*group, player, item, value).checkpoint()
+    strengths = bests.groupBy(*group, player).agg(F.count(F.lit(1)).alias("items")).withColumn("s", F.lit(0.0))
+    cell, moved = [*group, item, value], None
+    behind = Window.partitionBy(*group, item).orderBy(value)
+    ahead = Window.partitionBy(*group, item).orderBy(F.desc(value))
+    for _ in range(max_iter):
+        sums = bests.join(strengths, [*group, player]).groupBy(*cell).agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(F.exp("s")).alias("_weight"))
+        rates = (sums.withColumn("_all", F.sum("_weight").over(behind))
+                 .select(*cell, F.sum(F.col("_n") / F.col("_all")).over(ahead).alias("_rate")))
+        pull = bests.join(rates, cell).groupBy(*group, player).agg(F.sum("_rate").alias("_pull"))
+        # Solves exp(s) * pull + s = items by Newton's method, from a start above the solution.
+        start = F.least(F.col("items").cast("double"), F.greatest(F.lit(0.0), F.log(F.col("items") / F.col("_pull"))))
+        solved = F.aggregate(F.sequence(F.lit(1), F.lit(12)), start, lambda s, _: s - (
+            F.exp(s) * F.col("_pull") + s - F.col("items")) / (F.exp(s) * F.col("_pull") + 1))
+        fresh = strengths.join(pull, [*group, player]).select(*group, player, "items", F.col("s").alias("_old"), solved.alias("s"))
+        # The maximum's numbers add up to zero in each group.  One row per group.
+        middle = fresh.groupBy(*group).agg(F.avg("s").alias("_middle"))
+        fresh = (fresh.join(F.broadcast(middle), group)
+                 .select(*group, player, "items", "_old", (F.col("s") - F.col("_middle")).alias("s")).checkpoint())
+        before, moved = moved, fresh.agg(F.max(F.abs(F.col("s") - F.col("_old")))).first()[0] or 0.0
+        strengths = fresh.drop("_old")
+        pace = min(moved / before, 0.99) if before else 0.99
+        if moved * pace / (1 - pace) < tol:
+            return strengths
+    raise ArithmeticError(f"strengths still move by {moved} after {max_iter} refits")

@@ -59,3 +59,26 @@ def rows_at_group_max(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """
     best = df.groupBy(*by).agg(F.max(value).alias("_best"))
     return df.join(best.withColumnRenamed("_best", value), [*by, value], "left_semi")
+
+
+def count_overtakes(standings: DataFrame, by: list[str], before: str, now: str) -> DataFrame:
+    """Add ``overtook`` and ``overtaken_by``: rows of the group that were strictly ahead in ``before`` and
+    are strictly behind in ``now``, and the other way round. Values are whole numbers from 0 on.
+
+    Two different values first differ in one binary digit. So for every digit, rows whose higher
+    digits agree are counted over ``now``: those with a one were ahead of those with a zero. The
+    counts are per distinct value of ``now``, so that no window grows with the number of rows.
+    """
+    pairs = standings.groupBy(*by, before, now).agg(F.count("*").alias("_n"))
+    digits = int(pairs.agg(F.max(before)).first()[0] or 0).bit_length() or 1
+    parted = (pairs.withColumn("_digit", F.explode(F.sequence(F.lit(0), F.lit(digits - 1))))
+              .withColumn("_higher", F.expr(f"shiftright({before}, _digit + 1)"))
+              .withColumn("_one", F.expr(f"shiftright({before}, _digit) & 1")))
+    group = [*by, "_digit", "_higher"]
+    cells = parted.groupBy(*group, now).agg(F.sum(F.col("_n") * F.col("_one")).alias("_ones"), F.sum(F.col("_n") * (1 - F.col("_one"))).alias("_zeros"))
+    rest = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.select(*group, now, F.sum("_ones").over(rest.orderBy(now)).alias("_behind"), F.sum("_zeros").over(rest.orderBy(F.desc(now))).alias("_ahead"))
+    counts = parted.join(cells, [*group, now]).groupBy(*by, before, now).agg(
+        F.sum(F.when(F.col("_one") == 0, F.coalesce("_behind", F.lit(0))).otherwise(0)).alias("overtook"),
+        F.sum(F.when(F.col("_one") == 1, F.coalesce("_ahead", F.lit(0))).otherwise(0)).alias("overtaken_by"))
+    return standings.join(counts, [*by, before, now])

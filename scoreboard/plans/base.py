@@ -3,7 +3,9 @@ submission aggregates and chart attributes, and the slices read from it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.functions.columns import half_up_mean, padded_chart_id
@@ -19,15 +21,24 @@ BASE_COLUMNS = ["player_id", "id", "chart_id", "title", "subtitle", "difficulty"
                 "last_submit_timestamp", "tournament_year"]
 
 
-def base_table_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+def base_table_frame(spark: SparkSession, base_dir: str,
+                     slices: list[tuple[str, int]] | None = None) -> DataFrame:
     """Nine aggregates of the counting submissions per (player, season,
     chart), the catalog version's attributes and the composite id.
 
     Means are rounded half-up to two places from exact integer sums, so the
     result does not depend on the order a distributed sum met its values.
+
+    With ``slices`` of (season, level), only their seasons' exports are read
+    and only submissions on their charts are aggregated.
     """
-    i = SeasonInputs(spark, base_dir)
-    aggs = i.scores(keep_raw_ex=True).groupBy(*KEY).agg(
+    i = SeasonInputs(spark, base_dir, export_years=slices and sorted({season for season, _ in slices}))
+    charts, scores = stack_charts(i.catalog), i.scores(keep_raw_ex=True)
+    if slices:
+        charts = charts.where(reduce(Column.__or__, [(F.col("tournament_year") == season) & (F.col("level") == level)
+                                                     for season, level in slices]))
+        scores = scores.join(charts.select("tournament_year", "chart_id"), ["tournament_year", "chart_id"], "left_semi")
+    aggs = scores.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("num_submissions"),
         F.min("ex").alias("min_ex"),
         half_up_mean(F.sum("ex_raw"), F.count("ex_raw"), 1).alias("avg_ex"),
@@ -37,7 +48,6 @@ def base_table_frame(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("points").alias("max_points"),
         F.min("date_added").alias("first_submit_timestamp"),
         F.max("date_added").alias("last_submit_timestamp"))
-    charts = stack_charts(i.catalog)
     out = aggs.join(charts, ["tournament_year", "chart_id"], "left")
     return out.withColumn("id", padded_chart_id("tournament_year", "chart_id")).select(*BASE_COLUMNS)
 
@@ -75,13 +85,7 @@ DEFAULT_SLICES = [("2023", 14), ("2023", 13), ("2023", 15), ("2024", 15)]
 def level_distribution(spark: SparkSession, base_dir: str,
                        slices: list[tuple[str, int]] | None = None) -> DataFrame:
     """Base-table rows of chosen (season, level) slices, by ascending max EX."""
-    slices = slices or DEFAULT_SLICES
-    bt = base_table_frame(spark, base_dir)
-    cond = None
-    for season, level in slices:
-        c = (F.col("tournament_year") == F.lit(str(season))) & (F.col("level") == F.lit(level))
-        cond = c if cond is None else cond | c
-    return (bt.where(cond)
+    return (base_table_frame(spark, base_dir, slices or DEFAULT_SLICES)
             .select("player_id", "tournament_year", "level", "id", "chart_id", "title",
                     "point_value", "max_ex", "max_points")
             .orderBy("tournament_year", "level", F.col("max_ex").asc_nulls_first()))

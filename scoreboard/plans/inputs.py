@@ -23,16 +23,23 @@ class SeasonInputs:
 
     Export seasons come from each player-season's latest export; the live
     season comes from the feed, one row per event.  ``cutoff=True`` keeps
-    only rows that count for their season.
+    only rows that count for their season.  With ``export_years``, exports of
+    other seasons are skipped where they are read.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, export_years: list[str] | None = None):
         self.spark = spark
         self.tables = Tables(spark, base_dir)
+        self.export_years = export_years
+
+    @cached_property
+    def exports(self) -> DataFrame:
+        exports = self.tables.score_exports
+        return exports if self.export_years is None else exports.where(F.col("tournament_year").isin(self.export_years))
 
     @cached_property
     def latest(self) -> DataFrame:
-        return ex.latest_exports(self.tables.score_exports)
+        return ex.latest_exports(self.exports)
 
     @cached_property
     def seasons(self) -> DataFrame:
@@ -43,13 +50,13 @@ class SeasonInputs:
 
     def scores(self, entry_cols: dict[str, str] | None = None, cutoff: bool = True,
                keep_raw_ex: bool = False, with_position: bool = False) -> DataFrame:
-        return self.cut(ex.export_scores(self.tables.score_exports, entry_cols, keep_raw_ex,
+        return self.cut(ex.export_scores(self.exports, entry_cols, keep_raw_ex,
                                           with_position),
                         cutoff)
 
     def best(self, entry_cols: dict[str, str] | None = None, cutoff: bool = True,
              keep_raw_ex: bool = False) -> DataFrame:
-        return self.cut(ex.export_best_scores(self.tables.score_exports, entry_cols, keep_raw_ex),
+        return self.cut(ex.export_best_scores(self.exports, entry_cols, keep_raw_ex),
                         cutoff)
 
     def figures(self, figure: Callable[..., DataFrame], *rows: str, **options) -> DataFrame:
@@ -60,7 +67,7 @@ class SeasonInputs:
         exports are dropped afterwards.  Documents are thus unpacked where they
         are read; only finished figures are joined, whatever their number.
         """
-        exports, flatten = self.tables.score_exports, {"scores": ex.export_scores, "best": ex.export_best_scores}
+        exports, flatten = self.exports, {"scores": ex.export_scores, "best": ex.export_best_scores}
         tables = [self.cut(flatten[r](exports, latest_only=False)) for r in rows]
         return (figure(*tables, by=[*ex.SCOPE, "export_id"], **options)
                 .join(ex.latest_export_ids(exports).select("export_id"), "export_id", "left_semi")

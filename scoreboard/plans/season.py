@@ -117,11 +117,13 @@ def season_delta(spark: SparkSession, base_dir: str, base: str = "2023",
                  target: str = "2024", k: int = 75) -> DataFrame:
     """Per player, target minus base season for song points and FA+ steps,
     with relative growth; every player with either season's export."""
-    i = SeasonInputs(spark, base_dir)
-    sp = i.figures(m.song_points, "best", k=k)
-    fa = i.figures(m.fa_plus_steps, "scores")
-    metrics = sp.join(fa, SCOPE, "full")
-    participants = i.latest.where(F.col("tournament_year").isin(base, target)).select("player_id")
+    i = SeasonInputs(spark, base_dir, export_years=[base, target])
+
+    def both(scores: DataFrame, best: DataFrame, by: list[str]) -> DataFrame:
+        return m.song_points(best, by=by, k=k).join(m.fa_plus_steps(scores, by=by), by, "full")
+
+    metrics = i.figures(both, "scores", "best")
+    participants = i.exports.select("player_id").distinct()
     return m.season_delta(metrics, participants, base, target, ["song_points", "fa_plus_steps"])
 
 

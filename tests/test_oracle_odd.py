@@ -9,7 +9,7 @@ import pytest
 from tests.oracle import compare, duck
 
 MODULES = ["season", "flatten", "rankings", "levels", "timeline", "base", "quality",
-           "community", "models", "live"]
+           "community", "models", "live", "practice", "standings"]
 
 
 def _cases():
