@@ -11,7 +11,6 @@ group is taken over instead of being computed again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -64,20 +63,26 @@ def _levels(largest: int, percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and digests of the sets' parts, for the own size class and the next.
+def size_classes(size: np.ndarray, percent: int) -> np.ndarray:
+    """The own size class of each set, and the next: two sets that may be similar have one in common."""
+    own = np.searchsorted(_levels(int(size.max(initial=1)), percent), size, "right") - 1
+    return np.stack([own, own + 1])
+
+
+def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and digests of the sets' parts, for the own size class (0) and the next (1), and which it is.
 
     Similar sets meet in the class above the smaller one, so its largest set bounds how many shingles
     differ. They agree in two parts at least. If all these are empty they say little, but then no more
-    parts are filled than shingles may differ, and such sets get a digest for each pair of empty parts.
-    Some spare parts make up for the empty ones, so that this is rare.
+    parts are filled than shingles may differ. Such sets also get a digest for each of their first
+    shingles, as many as make sure that similar sets share one. Some spare parts make up for the empty
+    ones, so that this is rare.
     """
     bounds = _levels(int(size.max(initial=1)), percent)
     spare = 5 * np.exp(-percent / (100 - percent))
-    rows, digests = [], []
+    rows, digests, sides = [], [], []
     spread, mixed = mix(value ^ np.uint64(0x5851F42D4C957F2D)), mix(value)
-    for step in range(2):
-        level = np.searchsorted(bounds, size, "right") - 1 + step
+    for step, level in enumerate(size_classes(size, percent)):
         differ = (bounds[level] - 1) * (100 - percent) // percent
         parts = np.where((size + 1) * (100 - percent) >= percent, differ + 2 + (differ * spare).astype(np.int64), 0)
         base = np.cumsum(parts) - parts
@@ -89,15 +94,13 @@ def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent:
         name = (level[owner] << 32 | (np.arange(len(owner)) - base[owner])).astype(np.uint64)
         rows.append(owner[filled])
         digests.append(mix(total[filled] + mix(name[filled] + np.uint64(11))))
-        empty = np.flatnonzero(~filled)
         few = np.bincount(owner[filled], minlength=len(size)) <= differ
-        for own in np.flatnonzero(few & (np.bincount(owner[empty], minlength=len(size)) > 1)):
-            for a, b in combinations(name[empty[owner[empty] == own]], 2):
-                rows.append([own])
-                digests.append(mix(mix(np.array([a], np.uint64)) + b))
-    rows, digests = np.concatenate(rows).astype(np.int64), np.concatenate(digests)
-    order = np.argsort(rows, kind="stable")
-    return rows[order], digests[order]
+        first = np.arange(len(row)) - (np.cumsum(size) - size)[row] <= (size - -(-size * percent // 100))[row]
+        chosen = few[row] & used & first
+        rows.append(row[chosen])
+        digests.append(mix(mixed[chosen] + mix(level[row[chosen]].astype(np.uint64) + np.uint64(13))))
+        sides.append(np.full(len(rows[-2]) + len(rows[-1]), step))
+    return np.concatenate(rows).astype(np.int64), np.concatenate(digests), np.concatenate(sides)
 
 
 def _set_keys(value: np.ndarray, size: np.ndarray, salt: int) -> np.ndarray:
@@ -107,11 +110,22 @@ def _set_keys(value: np.ndarray, size: np.ndarray, salt: int) -> np.ndarray:
     return (total[ends] - total[ends - size]).view(np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def class_nodes(key: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """The two nodes of each set, one for each of its size classes.
+
+    Sets are tied to each other within a class only, so that chance ties cannot add up to clusters of
+    sets of all sizes.
+    """
+    return mix(mix(key.view(np.uint64)) + size_classes(size, percent).astype(np.uint64)).view(np.int64)
+
+
+def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
         row, value = shingle_sets(batch.column("text"), words)
         size = np.bincount(row, minlength=batch.num_rows)
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": size, "key": _set_keys(value, size, 1), "more": _set_keys(value, size, 2)})
+        key = _set_keys(value, size, 1)
+        own, above = class_nodes(key, size, percent)
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": size, "key": key, "more": _set_keys(value, size, 2), "own_node": own, "next_node": above})
 
 
 def _chain(part: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -120,15 +134,15 @@ def _chain(part: np.ndarray, node: np.ndarray) -> np.ndarray:
 
 
 def _share_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The parts of the texts' sets, each with one ``node``, the key of a set that has it.
+    """The parts of the texts' sets, each with one ``node``, that of a set that has it.
 
     Other sets of the same batch with that part are tied to this one by a part of their own.
     """
     for batch in steps(batches):
         row, value = shingle_sets(batch.column("text"), words)
         size = np.bincount(row, minlength=batch.num_rows)
-        owner, digest = part_digests(row, value, size, percent)
-        part, node = digest.view(np.int64), _set_keys(value, size, 1)[owner]
+        owner, digest, step = part_digests(row, value, size, percent)
+        part, node = digest.view(np.int64), class_nodes(_set_keys(value, size, 1), size, percent)[step, owner]
         order = np.lexsort((node, part))
         part, node = part[order], node[order]
         at = _chain(part, node)
@@ -210,9 +224,13 @@ def _join_cluster(table: pa.Table, words: int, percent: int) -> pa.Table:
 
 
 def deal_blocks(members: DataFrame) -> DataFrame:
-    """The pairs of blocks (low, high) of its cluster ``root`` in which each set is joined."""
+    """The pairs of blocks (low, high) of its cluster ``root`` in which each set is joined.
+
+    Similar sets meet in the class above that of the smaller one. A cluster in which no set is from the
+    class below has none that do not meet elsewhere, and is left out.
+    """
     load = F.greatest(F.count("*") / CLUSTER_SETS, F.sum("n_shingles") / CLUSTER_SHINGLES)
-    blocks = members.groupBy("root").agg(F.ceil(2 * load).alias("blocks")).withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1))
+    blocks = members.groupBy("root").agg(F.ceil(2 * load).alias("blocks"), F.max("smaller").alias("needed")).where("needed").withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1))
     dealt = members.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("first_id"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     return dealt.select("first_id", "root", "n_shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -227,7 +245,7 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _describe(batches, words)
+        return _describe(batches, words, percent)
 
     def share_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _share_parts(batches, words, percent)
@@ -238,13 +256,14 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long").write.parquet(folder)
+    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long, own_node long, next_node long").write.parquet(folder)
     sets = spark.read.parquet(folder)
     # The parts are worked out in a pass of their own, as they would take as much disk as the texts.
     near = docs.select("text").mapInArrow(share_parts, "part long, node long").repartition("part").sortWithinPartitions("part")
     clusters = components(near.mapInArrow(_tie_nodes, "a long, b long"))
-    distinct = sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
-    members = distinct.join(clusters, distinct["key"] == clusters["node"]).select("first_id", "root", "n_shingles")
+    distinct = sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in ("n_shingles", "own_node", "next_node")])
+    nodes = distinct.select("first_id", "n_shingles", F.explode(F.array(F.struct(F.col("own_node").alias("node"), F.lit(False).alias("smaller")), F.struct(F.col("next_node").alias("node"), F.lit(True).alias("smaller")))).alias("in")).select("first_id", "n_shingles", "in.*")
+    members = nodes.join(clusters, "node").select("first_id", "root", "n_shingles", "smaller")
     dealt = deal_blocks(members)
     texts = dealt.join(docs, dealt["first_id"] == docs["doc_id"]).select("root", "low", "high", "doc_id", "text")
     groups = components(texts.groupBy("root", "low", "high").applyInArrow(join_cluster, "a long, b long"))
