@@ -12,10 +12,12 @@ def components(edges: DataFrame) -> DataFrame:
     """``root``, the smallest node it can reach, for each ``node`` of the edges (a, b).
 
     Alternates two steps until nothing changes: every node hands its larger neighbours, then its
-    smaller ones, to the smallest node it knows. Each round is written to the shared folder.
+    smaller ones, to the smallest node it knows. Each round is written to the shared folder. What the
+    edges were worked out from is let go after the first, so that Spark can remove its shuffle files.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    del edges
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -259,14 +259,16 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long, own_node long, next_node long").write.parquet(folder)
     sets = spark.read.parquet(folder)
     # The parts are worked out in a pass of their own, as they would take as much disk as the texts.
-    near = docs.select("text").mapInArrow(share_parts, "part long, node long").repartition("part").sortWithinPartitions("part")
-    clusters = components(near.mapInArrow(_tie_nodes, "a long, b long"))
+    clusters = components(
+        docs.select("text").mapInArrow(share_parts, "part long, node long").repartition("part").sortWithinPartitions("part")
+        .mapInArrow(_tie_nodes, "a long, b long"))
     distinct = sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in ("n_shingles", "own_node", "next_node")])
     nodes = distinct.select("first_id", "n_shingles", F.explode(F.array(F.struct(F.col("own_node").alias("node"), F.lit(False).alias("smaller")), F.struct(F.col("next_node").alias("node"), F.lit(True).alias("smaller")))).alias("in")).select("first_id", "n_shingles", "in.*")
     members = nodes.join(clusters, "node").select("first_id", "root", "n_shingles", "smaller")
     dealt = deal_blocks(members)
-    texts = dealt.join(docs, dealt["first_id"] == docs["doc_id"]).select("root", "low", "high", "doc_id", "text")
-    groups = components(texts.groupBy("root", "low", "high").applyInArrow(join_cluster, "a long, b long"))
+    groups = components(
+        dealt.join(docs, dealt["first_id"] == docs["doc_id"]).select("root", "low", "high", "doc_id", "text")
+        .groupBy("root", "low", "high").applyInArrow(join_cluster, "a long, b long"))
     named = distinct.join(groups, distinct["first_id"] == groups["node"], "left").select("key", "more", F.coalesce("root", "first_id").alias("component_id"))
     own = sets.select("doc_id", "n_shingles", "key", "more").join(named, ["key", "more"], "left")
     return own.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
