@@ -256,8 +256,8 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long, own_node long, next_node long").write.parquet(folder)
-    sets = spark.read.parquet(folder)
+    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long, own_node long, next_node long").write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
     # The parts are worked out in a pass of their own, as they would take as much disk as the texts.
     clusters = components(
         docs.select("text").mapInArrow(share_parts, "part long, node long").repartition("part").sortWithinPartitions("part")
@@ -265,7 +265,9 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     distinct = sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in ("n_shingles", "own_node", "next_node")])
     nodes = distinct.select("first_id", "n_shingles", F.explode(F.array(F.struct(F.col("own_node").alias("node"), F.lit(False).alias("smaller")), F.struct(F.col("next_node").alias("node"), F.lit(True).alias("smaller")))).alias("in")).select("first_id", "n_shingles", "in.*")
     members = nodes.join(clusters, "node").select("first_id", "root", "n_shingles", "smaller")
-    dealt = deal_blocks(members)
+    # Once stored, the size of this table is known, and Spark need not shuffle all texts to join a small one.
+    deal_blocks(members).write.parquet(f"{folder}/members")
+    dealt = spark.read.parquet(f"{folder}/members")
     groups = components(
         dealt.join(docs, dealt["first_id"] == docs["doc_id"]).select("root", "low", "high", "doc_id", "text")
         .groupBy("root", "low", "high").applyInArrow(join_cluster, "a long, b long"))
