@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 STEP_BYTES = 4 << 20
 #: Rows of a step, so that those with a wide vector for each row stay small as well.
 STEP_ROWS = 10_000
+#: What a Python worker keeps from one task to the next. Spark gives the same workers to later stages,
+#: so tasks that do not ask to keep it let it go.
+worker_cache: dict[int, object] = {}
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,8 +33,11 @@ def remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES, most: int = STEP_ROWS) -> Iterator[pa.RecordBatch]:
+def steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES, most: int = STEP_ROWS, keep_cache: bool = False) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of at most ``most`` whole rows with about ``limit`` bytes of text each."""
+    if not keep_cache and worker_cache:
+        worker_cache.clear()
+        pa.default_memory_pool().release_unused()
     for batch in batches:
         if not batch.num_rows:
             continue

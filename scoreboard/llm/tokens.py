@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreboard.llm.text import steps, sums, utf8_bytes
+from scoreboard.llm.text import steps, sums, utf8_bytes, worker_cache
 
 #: A worker forgets its pieces when they take about so many bytes, which bounds its memory.
 KEPT_BYTES = 96 << 20
@@ -112,16 +112,13 @@ class Encoder:
         return ids, sums(length, np.searchsorted(cuts, offsets))
 
 
-_encoders: dict[int, Encoder] = {}
-
-
 def encoder(definition: str) -> Encoder:
     """The worker's encoder for a tokenizer file's contents; one for another file is given up."""
     key = zlib.crc32(definition.encode())
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(definition)
-    return _encoders[key]
+    if key not in worker_cache:
+        worker_cache.clear()
+        worker_cache[key] = Encoder(definition)
+    return worker_cache[key]
 
 
 def write_token_table(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> DataFrame:
@@ -136,7 +133,7 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, start = encoder(definition.value), TaskContext.get().partitionId(), 0
-        for batch in steps(batches, limit=8 << 20):
+        for batch in steps(batches, limit=8 << 20, keep_cache=True):
             ids, count = own.encode(batch.column("text"))
             ends = np.cumsum(count)
             ids = np.insert(ids, ends, end_id).astype("<u4" if own.wide else "<u2")
