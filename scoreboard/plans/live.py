@@ -178,3 +178,21 @@ CHART_RECORD_HISTORY_STREAM_SQL = with_inputs(
 SELECT tournament_year, chart_id, row_number() OVER w AS record_no, event_id, player_id, received_at, ex,
        lag(player_id) OVER w AS previous_player_id, lag(ex) OVER w AS previous_ex
 FROM r WINDOW w AS (PARTITION BY tournament_year, chart_id ORDER BY received_at, event_id)"""
+
+
+def quiet_players_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Players who stopped playing for more than two weeks of the running season, and when they came back."""
+    cfg = stream_config(spark, base_dir, "quiet_players_stream", out_dir)
+    ingest(spark, base_dir, cfg)
+    jobs.run_to_end(jobs.run_quiet_players(spark, cfg))
+    return jobs.quiet_players_table(spark, cfg)
+
+
+QUIET_PLAYERS_STREAM_SQL = with_inputs(
+    """d AS (SELECT DISTINCT player_id, tournament_year, score_date FROM feed1 WHERE score_date IS NOT NULL)""",
+    """g AS (SELECT player_id, tournament_year, score_date AS last_played,
+               lead(score_date) OVER (PARTITION BY player_id, tournament_year ORDER BY score_date) AS returned_on,
+               max(score_date) OVER (PARTITION BY tournament_year) AS latest FROM d)""") + """
+SELECT player_id, tournament_year, last_played, returned_on,
+       (coalesce(returned_on, latest) - last_played)::BIGINT AS quiet_days
+FROM g WHERE coalesce(returned_on, latest) - last_played > 14"""

@@ -33,7 +33,7 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def append_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int, key: str) -> None:
+def append_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int, key: str | list[str]) -> None:
     """Append a micro-batch's rows, each ``key`` once even if the batch is replayed:
     what an interrupted attempt has already stored is left out."""
     stored = (spark.read.schema(with_batch(df.schema)).parquet(path)

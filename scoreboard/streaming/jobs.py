@@ -504,3 +504,80 @@ def record_history_table(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """One row per record."""
     charts = cl.read_current(spark, cfg.path("record_history"), HISTORY_SCHEMA, CHART)
     return charts.select(*CHART, F.explode("records").alias("r")).select(*CHART, "r.*")
+
+
+# --- players who have gone quiet ---------------------------------------------
+
+PLAY_DAYS_SCHEMA = T.StructType([
+    T.StructField("player_id", T.LongType()), T.StructField("tournament_year", T.StringType()),
+    T.StructField("days", T.ArrayType(T.DateType())),
+])
+NOTICE_SCHEMA = T.StructType([
+    *PLAY_DAYS_SCHEMA.fields[:2], T.StructField("last_played", T.DateType()),
+    T.StructField("returned_on", T.DateType()), T.StructField("status", T.StringType()),
+])
+SPELL = [*SCOPE, "last_played"]
+
+
+def _season_clock(players: DataFrame) -> DataFrame:
+    """The latest play day of each season, of any player: one row per season."""
+    return players.groupBy("tournament_year").agg(F.max(F.element_at("days", -1)).alias("latest"))
+
+
+def quiet_spells(players: DataFrame, idle_days: int) -> DataFrame:
+    """Times of more than ``idle_days`` without play, from each player's sorted play days.
+
+    The season's latest play day is the clock, so a spell is found while it lasts.
+    """
+    gaps = F.transform("days", lambda day, i: F.struct(day.alias("last_played"), F.get("days", i + 1).alias("returned_on")))
+    until = F.coalesce("returned_on", "latest")
+    return (players.join(F.broadcast(_season_clock(players)), "tournament_year")
+            .select(*SCOPE, "latest", F.inline(gaps)).where(F.datediff(until, "last_played") > idle_days)
+            .select(*SPELL, "returned_on"))
+
+
+def _standing_notices(notices: DataFrame) -> DataFrame:
+    """The last word on each spell, without those withdrawn."""
+    last = notices.groupBy(*SPELL).agg(F.max_by(F.struct("returned_on", "status"), cl.BATCH).alias("n"))
+    return last.select(*SPELL, "n.*").where("status <> 'withdrawn'")
+
+
+def run_quiet_players(spark: SparkSession, cfg: StreamConfig, idle_days: int = 14) -> StreamingQuery:
+    """Give notice of players who stop playing, and of their return.
+
+    State holds each player's play days, at most one for each day of a season.  A micro-batch moves
+    the season's clock for everyone, so the spells of its seasons are worked out again from one small
+    row per player, and what differs from the notices given so far is appended to ``quiet_notices``:
+    ``quiet``, ``returned``, or ``withdrawn`` when a late submission shows that there was no such spell.
+    A replayed micro-batch compares with the same earlier notices and adds only those still missing.
+    """
+    days = _events(spark, cfg).where(F.col("score_date").isNotNull()).groupBy(*SCOPE).agg(
+        F.sort_array(F.collect_set("score_date")).alias("days"))
+    cl.create_table(spark, cfg.path("quiet_notices"), NOTICE_SCHEMA)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*PLAY_DAYS_SCHEMA.names).persist()
+        cl.merge_batch(spark, rows, cfg.path("play_days"), batch_id, SCOPE, ["tournament_year"])
+        seasons = rows.select("tournament_year").distinct()
+        players = cl.read_current(spark, cfg.path("play_days"), PLAY_DAYS_SCHEMA, SCOPE, seasons)
+        status = F.when(F.col("returned_on").isNull(), "quiet").otherwise("returned")
+        spells = quiet_spells(players, idle_days).withColumn("status", status)
+        given = spark.read.schema(cl.with_batch(NOTICE_SCHEMA)).parquet(cfg.path("quiet_notices")).where(F.col(cl.BATCH) < batch_id)
+        before = (_standing_notices(given).join(seasons, "tournament_year", "left_semi")
+                  .select(*SPELL, F.struct("returned_on", "status").alias("before")))
+        changed = (spells.select(*SPELL, F.struct("returned_on", "status").alias("now")).join(before, SPELL, "full")
+                   .where(~F.col("now").eqNullSafe(F.col("before")))
+                   .select(*SPELL, "now.returned_on", F.coalesce("now.status", F.lit("withdrawn")).alias("status")))
+        cl.append_once(spark, changed, cfg.path("quiet_notices"), batch_id, SPELL)
+        rows.unpersist()
+
+    return _start(days, cfg, "quiet_players", batch)
+
+
+def quiet_players_table(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
+    """One row per quiet spell that stands; one that still lasts is as long as the season's clock says."""
+    notices = spark.read.schema(cl.with_batch(NOTICE_SCHEMA)).parquet(cfg.path("quiet_notices"))
+    clock = _season_clock(cl.read_current(spark, cfg.path("play_days"), PLAY_DAYS_SCHEMA, SCOPE))
+    quiet = F.datediff(F.coalesce("returned_on", "latest"), "last_played").cast("long")
+    return (_standing_notices(notices).join(F.broadcast(clock), "tournament_year")
+            .select(*SPELL, "returned_on", quiet.alias("quiet_days")))

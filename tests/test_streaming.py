@@ -48,6 +48,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, staged):
         jobs.run_to_end(jobs.run_live_leaderboard(spark, cfg, seasons))
         jobs.run_to_end(jobs.run_daily_active_players(spark, cfg, players))
         jobs.run_to_end(jobs.run_best_score_upsert(spark, cfg, seasons))
+        jobs.run_to_end(jobs.run_quiet_players(spark, cfg))
 
     for p in parts[:2]:
         shutil.copy(p, feed / p.name)
@@ -63,6 +64,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, staged):
         (jobs.standings_table(spark, cfg), live.LIVE_SONG_POINTS_LEADERBOARD_SQL),
         (jobs.daily_active_table(spark, cfg), live.DAILY_ACTIVE_PLAYERS_STREAM_SQL),
         (jobs.best_score_table(spark, cfg), live.BEST_SCORE_UPSERT_STREAM_SQL),
+        (jobs.quiet_players_table(spark, cfg), live.QUIET_PLAYERS_STREAM_SQL),
     ]
     for df, sql in checks:
         problems = compare(df, con, sql)
@@ -158,3 +160,31 @@ def test_record_history_over_batches_in_any_order(spark, test_data, tmp_path):
         jobs.run_to_end(jobs.run_chart_record_history(spark, cfg, seasons))
         found = jobs.record_history_table(spark, cfg).select("record_no", "event_id", "ex", "previous_player_id")
         assert sorted(tuple(r) for r in found.collect()) == records
+
+
+def test_notices_of_quiet_players(spark, tmp_path):
+    """Made-up play days: player 1 falls silent, comes back, and late submissions then split the first
+    spell and undo the second; player 2 only keeps the season's clock going."""
+    def play(event, player, day):
+        return (event, dt.datetime(2025, 9, 1), player, "2025", 5, f"2025-{day}T11:00:00.000Z", 1, 10, 9000, 100, "client", None)
+
+    def day(month, number):
+        return dt.date(2025, month, number)
+
+    batches = [[play(1, 1, "03-01"), play(2, 2, "03-15")],
+               [play(3, 2, "03-16")],
+               [play(4, 1, "04-20"), play(5, 2, "04-01"), play(6, 2, "04-15"), play(7, 2, "04-29"), play(8, 2, "05-13")],
+               [play(9, 1, "03-20"), play(10, 1, "05-01")]]
+    notices = [set(), {(day(3, 1), None, "quiet")},
+               {(day(3, 1), day(4, 20), "returned"), (day(4, 20), None, "quiet")},
+               {(day(3, 1), day(3, 20), "returned"), (day(3, 20), day(4, 20), "returned"), (day(4, 20), None, "withdrawn")}]
+    catalog = spark.createDataFrame([("2025", 5)], "tournament_year string, chart_id long")
+    cfg = jobs.StreamConfig(feed_dir=str(tmp_path / "feed"), out_dir=str(tmp_path / "out"))
+    for number, (rows, expected) in enumerate(zip(batches, notices)):
+        spark.createDataFrame(rows, SCORE_FEED).coalesce(1).write.mode("append").parquet(cfg.feed_dir)
+        jobs.run_to_end(jobs.run_ingest_feed(spark, cfg, catalog))
+        jobs.run_to_end(jobs.run_quiet_players(spark, cfg))
+        given = spark.read.schema(changelog.with_batch(jobs.NOTICE_SCHEMA)).parquet(cfg.path("quiet_notices")).where(f"batch_id = {number} AND player_id = 1")
+        assert {(r["last_played"], r["returned_on"], r["status"]) for r in given.collect()} == expected
+    found = jobs.quiet_players_table(spark, cfg).where("player_id = 1").collect()
+    assert {(r["last_played"], r["quiet_days"]) for r in found} == {(day(3, 1), 19), (day(3, 20), 31)}
