@@ -2,7 +2,9 @@
 
 Equal sets count as one. Similar sets differ in few shingles: dealt over a little more parts than
 that by hash, they agree in at least one whole part. The parts' digests are the keys of an inverted
-index, whose lists tie sets that may be similar into clusters. Within a cluster the join is exact:
+index, whose lists tie sets that may be similar into clusters. A tie is dropped if short sketches of
+its two sets prove that they differ too much, so that parts which agree by chance do not add up to
+clusters that grow with the corpus. Within a cluster the join is exact:
 sets are met by size, index lists are entered behind the sets that are too small and skipped by
 position, and once a set is linked to a similar one, all that is already known about that one's
 group is taken over instead of being computed again.
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.llm.graph import components
-from scoreboard.llm.text import hash_strings, mix, read_documents, split_words, steps
+from scoreboard.llm.text import hash_strings, mix, read_documents, split_words, steps, utf8_bytes
 from scoreboard.session import run_folder
 
 #: Words of a shingle, unless others are asked for.
@@ -28,6 +30,8 @@ PERCENT = 90
 #: Clusters of more sets, or of more shingles in all, are joined in pairs of blocks of half this size.
 CLUSTER_SETS = 20_000
 CLUSTER_SHINGLES = 1_000_000
+#: Sets that share a part are compared pair by pair up to this number; more are tied in a row, unseen.
+PART_SETS = 64
 
 
 def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -119,48 +123,93 @@ def class_nodes(key: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
     return mix(mix(key.view(np.uint64)) + size_classes(size, percent).astype(np.uint64)).view(np.int64)
 
 
+def sketch_sets(row: np.ndarray, value: np.ndarray, size: np.ndarray) -> pa.Array:
+    """For each set, bits that say whether an odd number of its shingles fall there.
+
+    A shingle that only one of two sets has changes one bit, so the sets differ in at least as many
+    shingles as their sketches in bits. Larger sets have longer sketches, of a power of two of bits.
+    """
+    width = 1 << np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64)
+    ends = np.cumsum(width)
+    bit = (ends - width)[row] + (mix(value ^ np.uint64(0x2545F4914F6CDD1D)) % width[row].astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(bit, minlength=width.sum()) & 1).astype(bool), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.concatenate([[0], ends // 8]).astype(np.int32)), pa.py_buffer(bits)])
+
+
+def may_be_similar(size: tuple[np.ndarray, np.ndarray], sketch: tuple[pa.Array, pa.Array], percent: int) -> np.ndarray:
+    """Which pairs of sets their sizes and sketches do not rule out."""
+    total = size[0] + size[1]
+    possible = 100 * np.minimum(*size) >= percent * np.maximum(*size)
+    data, offsets = zip(*map(utf8_bytes, sketch))
+    widths = np.stack([np.diff(o) for o in offsets])
+    for pair in np.unique(widths[:, possible], axis=1).T:
+        rows = np.flatnonzero(possible & (widths == pair[:, None]).all(0))
+        # The longer sketch is folded to the length of the shorter one.
+        one, other = (np.bitwise_xor.reduce(d[o[rows][:, None] + np.arange(w)].reshape(len(rows), -1, pair.min()), 1) for d, o, w in zip(data, offsets, pair))
+        differ = np.bitwise_count(one ^ other).sum(1, dtype=np.int64)
+        possible[rows] = (100 + percent) * differ <= (100 - percent) * total[rows]
+    return possible
+
+
 def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
         row, value = shingle_sets(batch.column("text"), words)
         size = np.bincount(row, minlength=batch.num_rows)
         key = _set_keys(value, size, 1)
         own, above = class_nodes(key, size, percent)
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": size, "key": key, "more": _set_keys(value, size, 2), "own_node": own, "next_node": above})
-
-
-def _chain(part: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Where a row, in order of part, has another node than the row before it in the same part."""
-    return np.flatnonzero((part[1:] == part[:-1]) & (node[1:] != node[:-1])) + 1
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch.column("doc_id"), "n_shingles": size, "key": key, "more": _set_keys(value, size, 2),
+            "own_node": own, "next_node": above, "sketch": sketch_sets(row, value, size)})
 
 
 def _share_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The parts of the texts' sets, each with one ``node``, that of a set that has it.
-
-    Other sets of the same batch with that part are tied to this one by a part of their own.
-    """
+    """The parts of the texts' sets, each with the ``node`` of every different set that has it."""
     for batch in steps(batches):
         row, value = shingle_sets(batch.column("text"), words)
         size = np.bincount(row, minlength=batch.num_rows)
+        key = _set_keys(value, size, 1)
         owner, digest, step = part_digests(row, value, size, percent)
-        part, node = digest.view(np.int64), class_nodes(_set_keys(value, size, 1), size, percent)[step, owner]
-        order = np.lexsort((node, part))
-        part, node = part[order], node[order]
-        at = _chain(part, node)
-        pairs = np.unique(np.stack([node[at - 1], node[at]], 1), axis=0)
-        tie = mix(mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64)).view(np.int64)
-        first = np.ones(len(part), bool)
-        first[1:] = part[1:] != part[:-1]
-        yield pa.RecordBatch.from_pydict({"part": np.concatenate([part[first], tie, tie]), "node": np.concatenate([node[first], *pairs.T])})
-
-
-def _tie_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) between nodes that follow each other in a part, from rows in order of part."""
-    last = np.zeros((2, 0), np.int64)
+        first = np.zeros(len(size), bool)
+        first[np.unique(key, return_index=True)[1]] = True
+        chosen = first[owner]
+        yield pa.RecordBatch.from_pydict({"part": digest[chosen].view(np.int64), "node": class_nodes(key, size, percent)[step, owner][chosen]})
+
+
+def tie_nodes(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes with a part in common, from rows in order of part, and whether they are few.
+
+    All pairs of a part are given if it has few nodes. Those of a common part are tied in a row.
+    """
+    same = part[1:] == part[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    part, node = part[shared], node[shared]
+    order = np.lexsort((node, part))
+    part, node = part[order], node[order]
+    new = np.ones(len(part), bool)
+    new[1:] = (part[1:] != part[:-1]) | (node[1:] != node[:-1])
+    part, node = part[new], node[new]
+    _, at, times = np.unique(part, return_inverse=True, return_counts=True)
+    few = times[at] <= PART_SETS
+    pairs, sparse = [np.zeros((0, 2), np.int64)], [np.zeros(0, bool)]
+    for shift in range(1, min(PART_SETS, times.max(initial=1))):
+        start = np.flatnonzero((part[shift:] == part[:-shift]) & (few[shift:] | (shift == 1)))
+        pairs.append(np.stack([node[start], node[start + shift]], 1))
+        sparse.append(few[start])
+    return np.concatenate(pairs), np.concatenate(sparse)
+
+
+def _tie_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ties (a, b, few) from rows in order of part; a part's rows may lie in several batches."""
+    part = node = np.zeros(0, np.int64)
     for batch in batches:
-        part, node = np.concatenate([last, np.stack([batch.column("part").to_numpy(), batch.column("node").to_numpy()])], 1)
-        at = _chain(part, node)
-        last = np.stack([part[-1:], node[-1:]])
-        yield pa.RecordBatch.from_pydict({"a": node[at - 1], "b": node[at]})
+        part, node = np.concatenate([part, batch.column("part").to_numpy()]), np.concatenate([node, batch.column("node").to_numpy()])
+        whole = np.searchsorted(part, part[-1:]).sum()
+        pairs, few = tie_nodes(part[:whole], node[:whole])
+        yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1], "few": few})
+        node = np.unique(node[whole:])
+        part = np.repeat(part[-1:], len(node))
+    pairs, few = tie_nodes(part, node)
+    yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1], "few": few})
 
 
 def link_sets(row: np.ndarray, value: np.ndarray, n: int, percent: int = PERCENT) -> np.ndarray:
@@ -253,17 +302,29 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     def join_cluster(table: pa.Table) -> pa.Table:
         return _join_cluster(table, words, percent)
 
+    def check_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "a_sketch"):
+            size = batch.column("a_size").to_numpy(), batch.column("b_size").to_numpy()
+            similar = may_be_similar(size, (batch.column("a_sketch"), batch.column("b_sketch")), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(similar))
+
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long, own_node long, next_node long").write.parquet(f"{folder}/sets")
+    docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, more long, own_node long, next_node long, sketch binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     # The parts are worked out in a pass of their own, as they would take as much disk as the texts.
-    clusters = components(
-        docs.select("text").mapInArrow(share_parts, "part long, node long").repartition("part").sortWithinPartitions("part")
-        .mapInArrow(_tie_nodes, "a long, b long"))
-    distinct = sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in ("n_shingles", "own_node", "next_node")])
-    nodes = distinct.select("first_id", "n_shingles", F.explode(F.array(F.struct(F.col("own_node").alias("node"), F.lit(False).alias("smaller")), F.struct(F.col("next_node").alias("node"), F.lit(True).alias("smaller")))).alias("in")).select("first_id", "n_shingles", "in.*")
+    (docs.select("text").mapInArrow(share_parts, "part long, node long").repartition("part").sortWithinPartitions("part")
+     .mapInArrow(_tie_parts, "a long, b long, few boolean").distinct().write.parquet(f"{folder}/ties"))
+    ties = spark.read.parquet(f"{folder}/ties")
+    columns = ("n_shingles", "own_node", "next_node")
+    sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in columns], F.first("sketch").alias("sketch")).write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    nodes = distinct.select("first_id", "n_shingles", "sketch", F.explode(F.array(F.struct(F.col("own_node").alias("node"), F.lit(False).alias("smaller")), F.struct(F.col("next_node").alias("node"), F.lit(True).alias("smaller")))).alias("in")).select("first_id", "n_shingles", "sketch", "in.*")
+    checked = ties.where("few").select("a", "b")
+    for end in ("a", "b"):
+        checked = checked.join(nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"{end}_size"), F.col("sketch").alias(f"{end}_sketch")), end)
+    clusters = components(checked.mapInArrow(check_ties, "a long, b long").union(ties.where("not few").select("a", "b")))
     members = nodes.join(clusters, "node").select("first_id", "root", "n_shingles", "smaller")
     # Once stored, the size of this table is known, and Spark need not shuffle all texts to join a small one.
     deal_blocks(members).write.parquet(f"{folder}/members")
