@@ -270,19 +270,23 @@ def feed_redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows of one event that arrived at the same time are copies.  They are
     collapsed first with a partially aggregated group-by on those two columns,
     so a hot event's copies never reach one task and no text is shuffled.
+    Deliveries and first deliveries are then counted per day on their own:
+    what is not a first delivery is a retry, so no event is joined or sorted.
     """
-    feed = SeasonInputs(spark, base_dir).tables.score_feed
+    feed = SeasonInputs(spark, base_dir).tables.score_feed.where(F.col("event_id").isNotNull())
     copies = feed.groupBy("event_id", "received_at").agg(F.count(F.lit(1)).alias("_copies"))
-    copies = copies.withColumn("arrival_day", F.to_date(F.to_utc_timestamp("received_at",
-                                                                             F.current_timezone())))
-    first = copies.groupBy("event_id").agg(F.min("received_at").alias("_first"))
-    d = copies.join(first, "event_id")
-    is_first = F.col("received_at") == F.col("_first")
-    return d.groupBy("arrival_day").agg(
-        F.sum("_copies").alias("rows"),
-        F.count_distinct(F.when(is_first, F.col("event_id"))).alias("events"),
-        F.sum(F.col("_copies") - 1).alias("exact_repeats"),
-        F.sum(F.when(~is_first, F.col("_copies")).otherwise(0)).alias("retries"))
+    first = (copies.where(F.col("received_at").isNotNull()).groupBy("event_id")
+             .agg(F.min("received_at").alias("received_at"),
+                  F.min_by("_copies", "received_at").alias("_first_copies")))
+    day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("arrival_day")
+    rows = copies.groupBy(day).agg(F.sum("_copies").alias("rows"),
+                                   F.sum(F.col("_copies") - 1).alias("exact_repeats"))
+    firsts = first.groupBy(day).agg(F.count(F.lit(1)).alias("events"),
+                                    F.sum("_first_copies").alias("_firsts"))
+    retries = F.when(F.col("arrival_day").isNotNull(), F.col("rows") - F.coalesce("_firsts", F.lit(0)))
+    return rows.join(firsts, "arrival_day", "left").select(
+        "arrival_day", "rows", F.coalesce("events", F.lit(0)).alias("events"), "exact_repeats",
+        F.coalesce(retries, F.lit(0)).alias("retries"))
 
 
 FEED_REDELIVERY_REPORT_SQL = """

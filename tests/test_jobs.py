@@ -143,3 +143,15 @@ def test_closing_a_season_again_replaces_its_entries(spark, odd, tmp_path):
     out = str(tmp_path / "closed")
     first = flatten.close_live_season(spark, odd, out).count()
     assert first and flatten.close_live_season(spark, odd, out).count() == first
+
+
+def test_redeliveries_are_counted_without_joining_events(spark, tmp_path):
+    # Deliveries made up for this test: copies, retries on the same and a later day, missing keys.
+    rows = [(1, "2025-01-01 10:00:00"), (1, "2025-01-01 10:00:00"), (1, "2025-01-01 11:00:00"), (1, "2025-01-02 09:00:00"),
+            (2, "2025-01-02 08:00:00"), (3, None), (3, "2025-01-02 07:00:00"), (None, "2025-01-02 07:00:00")]
+    feed = spark.createDataFrame(rows, "event_id long, received_at string")
+    feed.selectExpr("event_id", "cast(received_at as timestamp) as received_at").write.parquet(f"{tmp_path}/score_feed.parquet")
+    report = quality.feed_redelivery_report(spark, str(tmp_path))
+    found = {str(r["arrival_day"]): (r["rows"], r["events"], r["exact_repeats"], r["retries"]) for r in report.collect()}
+    assert found == {"2025-01-01": (3, 1, 1, 1), "2025-01-02": (3, 2, 0, 1), "None": (1, 0, 0, 0)}
+    assert "Join [event_id" not in report._jdf.queryExecution().executedPlan().toString()
