@@ -4,7 +4,9 @@ Equal sets count as one. Similar sets differ in few shingles: dealt over a littl
 that by hash, they agree in at least one whole part. The parts' digests are the keys of an inverted
 index, whose lists tie sets that may be similar into clusters. A tie is dropped if short sketches of
 its two sets prove that they differ too much, so that parts which agree by chance do not add up to
-clusters that grow with the corpus. Within a cluster the join is exact:
+clusters that grow with the corpus. Short lists give all their pairs. Longer ones are left out for
+sets that have rarer parts enough; otherwise they give just as many ties as connect their sets, so
+the number of ties grows with the sets and not with the square of a list. Within a cluster the join is exact:
 sets are met by size, index lists are entered behind the sets that are too small and skipped by
 position, and once a set is linked to a similar one, all that is already known about that one's
 group is taken over instead of being computed again.
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreboard.llm.graph import components
@@ -30,8 +32,12 @@ PERCENT = 90
 #: Clusters of more sets, or of more shingles in all, are joined in pairs of blocks of half this size.
 CLUSTER_SETS = 20_000
 CLUSTER_SHINGLES = 1_000_000
-#: Sets that share a part are compared pair by pair up to this number; more are tied in a row, unseen.
-PART_SETS = 64
+#: Sets that share a part give all their pairs up to this number.
+PART_SETS = 4
+#: More are compared where they meet, up to this number; beyond it they are tied in a row, unseen.
+SPAN_SETS = 2048
+#: The low bits of a node that say how many of its common parts a set can do without.
+SPARE = 255
 
 
 def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -74,17 +80,25 @@ def size_classes(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows and digests of the sets' parts, for the own size class (0) and the next (1), and which it is.
+    """Rows and digests of the sets' parts, for the own size class (0) and the next (1), and which it is."""
+    return deal_parts(row, value, size, percent)[:3]
+
+
+def deal_parts(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``part_digests`` gives, and for both classes how many parts each set can do without.
 
     Similar sets meet in the class above the smaller one, so its largest set bounds how many shingles
     differ. They agree in two parts at least. If all these are empty they say little, but then no more
     parts are filled than shingles may differ. Such sets also get a digest for each of their first
     shingles, as many as make sure that similar sets share one. Some spare parts make up for the empty
     ones, so that this is rare.
+
+    Similar sets agree in all filled parts but those that differ. If each leaves out one less of its
+    most common parts than that, the rarest one on which they agree is still there.
     """
     bounds = _levels(int(size.max(initial=1)), percent)
     spare = 5 * np.exp(-percent / (100 - percent))
-    rows, digests, sides = [], [], []
+    rows, digests, sides, without = [], [], [], []
     spread, mixed = mix(value ^ np.uint64(0x5851F42D4C957F2D)), mix(value)
     for step, level in enumerate(size_classes(size, percent)):
         differ = (bounds[level] - 1) * (100 - percent) // percent
@@ -98,13 +112,15 @@ def part_digests(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent:
         name = (level[owner] << 32 | (np.arange(len(owner)) - base[owner])).astype(np.uint64)
         rows.append(owner[filled])
         digests.append(mix(total[filled] + mix(name[filled] + np.uint64(11))))
-        few = np.bincount(owner[filled], minlength=len(size)) <= differ
+        over = np.bincount(owner[filled], minlength=len(size)) - differ
+        few = over <= 0
+        without.append(np.maximum(over - 1, 0))
         first = np.arange(len(row)) - (np.cumsum(size) - size)[row] <= (size - -(-size * percent // 100))[row]
         chosen = few[row] & used & first
         rows.append(row[chosen])
         digests.append(mix(mixed[chosen] + mix(level[row[chosen]].astype(np.uint64) + np.uint64(13))))
         sides.append(np.full(len(rows[-2]) + len(rows[-1]), step))
-    return np.concatenate(rows).astype(np.int64), np.concatenate(digests), np.concatenate(sides)
+    return np.concatenate(rows).astype(np.int64), np.concatenate(digests), np.concatenate(sides), np.stack(without)
 
 
 def _set_keys(value: np.ndarray, size: np.ndarray, salt: int) -> np.ndarray:
@@ -118,9 +134,9 @@ def class_nodes(key: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
     """The two nodes of each set, one for each of its size classes.
 
     Sets are tied to each other within a class only, so that chance ties cannot add up to clusters of
-    sets of all sizes.
+    sets of all sizes. The bits of ``SPARE`` are zero.
     """
-    return mix(mix(key.view(np.uint64)) + size_classes(size, percent).astype(np.uint64)).view(np.int64)
+    return mix(mix(key.view(np.uint64)) + size_classes(size, percent).astype(np.uint64)).view(np.int64) & ~SPARE
 
 
 def sketch_sets(row: np.ndarray, value: np.ndarray, size: np.ndarray) -> pa.Array:
@@ -168,20 +184,18 @@ def _share_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) ->
         row, value = shingle_sets(batch.column("text"), words)
         size = np.bincount(row, minlength=batch.num_rows)
         key = _set_keys(value, size, 1)
-        owner, digest, step = part_digests(row, value, size, percent)
+        owner, digest, step, without = deal_parts(row, value, size, percent)
+        node = class_nodes(key, size, percent) | np.minimum(without, SPARE)
         first = np.zeros(len(size), bool)
         first[np.unique(key, return_index=True)[1]] = True
         chosen = first[owner]
-        yield pa.RecordBatch.from_pydict({"part": digest[chosen].view(np.int64), "node": class_nodes(key, size, percent)[step, owner][chosen]})
-
+        yield pa.RecordBatch.from_pydict({"part": digest[chosen].view(np.int64), "node": node[step, owner][chosen]})
 
-def tie_nodes(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of nodes with a part in common, from rows in order of part, and whether they are few.
 
-    All pairs of a part are given if it has few nodes. Those of a common part are tied in a row.
-    """
+def shared_parts(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows of parts that several nodes have, and the number of these, from rows in order of part."""
     same = part[1:] == part[:-1]
-    shared = np.append(same, False) | np.append(False, same)
+    shared = (np.append(same, False) | np.append(False, same))[: len(part)]
     part, node = part[shared], node[shared]
     order = np.lexsort((node, part))
     part, node = part[order], node[order]
@@ -189,7 +203,17 @@ def tie_nodes(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarra
     new[1:] = (part[1:] != part[:-1]) | (node[1:] != node[:-1])
     part, node = part[new], node[new]
     _, at, times = np.unique(part, return_inverse=True, return_counts=True)
-    few = times[at] <= PART_SETS
+    several = times[at] > 1
+    return part[several], node[several], times[at][several]
+
+
+def tie_nodes(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes with a part in common, from rows in order of part, and whether they are few.
+
+    All pairs of a part are given if it has few nodes. Those of a common part are tied in a row.
+    """
+    part, node, times = shared_parts(part, node)
+    few = times <= PART_SETS
     pairs, sparse = [np.zeros((0, 2), np.int64)], [np.zeros(0, bool)]
     for shift in range(1, min(PART_SETS, times.max(initial=1))):
         start = np.flatnonzero((part[shift:] == part[:-shift]) & (few[shift:] | (shift == 1)))
@@ -199,17 +223,90 @@ def tie_nodes(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _tie_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties (a, b, few) from rows in order of part; a part's rows may lie in several batches."""
+    """Pairs of nodes (a, b) that share a part, from rows in order of part.
+
+    A common part gives its nodes instead: a is the part, b the node, ``sets`` how many have it and
+    ``without`` how many common parts the node can do without. A part's rows may lie in several batches.
+    """
+
+    def tie(part: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+        part, node, times = shared_parts(part, node)
+        common = times > PART_SETS
+        pairs, _ = tie_nodes(part[~common], node[~common])
+        none = np.zeros(len(pairs), np.int64)
+        return pa.RecordBatch.from_pydict({
+            "a": np.concatenate([pairs[:, 0] & ~SPARE, part[common]]), "b": np.concatenate([pairs[:, 1], node[common]]) & ~SPARE,
+            "sets": np.concatenate([none, times[common]]), "without": np.concatenate([none, node[common] & SPARE])})
+
     part = node = np.zeros(0, np.int64)
     for batch in batches:
         part, node = np.concatenate([part, batch.column("part").to_numpy()]), np.concatenate([node, batch.column("node").to_numpy()])
         whole = np.searchsorted(part, part[-1:]).sum()
-        pairs, few = tie_nodes(part[:whole], node[:whole])
-        yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1], "few": few})
+        yield tie(part[:whole], node[:whole])
         node = np.unique(node[whole:])
         part = np.repeat(part[-1:], len(node))
-    pairs, few = tie_nodes(part, node)
-    yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1], "few": few})
+    yield tie(part, node)
+
+
+def span_similar(size: np.ndarray, bits: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of sets that connect all those which their sizes and sketches allow to be similar.
+
+    ``bits`` has a sketch in each row. There are fewer pairs than sets.
+    """
+    left, reached, pairs = np.arange(len(size)), [], [np.zeros((0, 2), np.int64)]
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        one = reached.pop()
+        differ = np.bitwise_count(bits[left] ^ bits[one]).sum(1, dtype=np.int64)
+        similar = (100 + percent) * differ <= (100 - percent) * (size[left] + size[one])
+        similar &= 100 * np.minimum(size[left], size[one]) >= percent * np.maximum(size[left], size[one])
+        found, left = left[similar], left[~similar]
+        pairs.append(np.stack([np.full(len(found), one), found], 1))
+        reached.extend(found)
+    return np.concatenate(pairs)
+
+
+def _span_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Ties (a, b) that connect the sets of each part as far as they may be similar, from rows in order of part."""
+
+    def span(rows: pa.RecordBatch) -> pa.RecordBatch:
+        part, node, size = (rows.column(c).to_numpy() for c in ("part", "node", "n_shingles"))
+        data, offsets = utf8_bytes(rows.column("sketch"))
+        width, ties = np.diff(offsets), [np.zeros((0, 2), np.int64)]
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(part)]):
+            # Longer sketches are folded to the length of the shortest one.
+            short = width[start:end].min()
+            bits = np.zeros((end - start, short), np.uint8)
+            for length in set(width[start:end].tolist()):
+                at = np.flatnonzero(width[start:end] == length)
+                bits[at] = np.bitwise_xor.reduce(data[offsets[start + at][:, None] + np.arange(length)].reshape(len(at), -1, short), 1)
+            ties.append(node[start + span_similar(size[start:end], bits.view(np.uint64), percent)])
+        pairs = np.unique(np.concatenate(ties), axis=0)
+        return pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = batch if rest is None else pa.concat_batches([rest, batch])
+            part = rows.column("part").to_numpy()
+            whole = int(np.searchsorted(part, part[-1]))
+            if whole:
+                yield span(rows.slice(0, whole))
+            rest = rows.slice(whole)
+    if rest is not None:
+        yield span(rest)
+
+
+def drop_common_parts(common: DataFrame) -> DataFrame:
+    """The nodes (part, node) of common parts, without those parts that a node can do without.
+
+    Every node leaves out its most common parts first; ``met`` is how many nodes are left in the part.
+    """
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sets"), "part"))
+    needed = common.withColumn("place", place).where("place > without").select("part", "node")
+    return needed.withColumn("met", F.count("*").over(Window.partitionBy("part"))).where("met > 1")
 
 
 def link_sets(row: np.ndarray, value: np.ndarray, n: int, percent: int = PERCENT) -> np.ndarray:
@@ -308,6 +405,9 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             similar = may_be_similar(size, (batch.column("a_sketch"), batch.column("b_sketch")), percent)
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
+    def span_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _span_parts(batches, percent)
+
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -315,16 +415,22 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     sets = spark.read.parquet(f"{folder}/sets")
     # The parts are worked out in a pass of their own, as they would take as much disk as the texts.
     (docs.select("text").mapInArrow(share_parts, "part long, node long").repartition("part").sortWithinPartitions("part")
-     .mapInArrow(_tie_parts, "a long, b long, few boolean").distinct().write.parquet(f"{folder}/ties"))
+     .mapInArrow(_tie_parts, "a long, b long, sets long, without long").distinct().write.parquet(f"{folder}/ties"))
     ties = spark.read.parquet(f"{folder}/ties")
     columns = ("n_shingles", "own_node", "next_node")
     sets.where("n_shingles > 0").groupBy("key", "more").agg(F.min("doc_id").alias("first_id"), *[F.min(c).alias(c) for c in columns], F.first("sketch").alias("sketch")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     nodes = distinct.select("first_id", "n_shingles", "sketch", F.explode(F.array(F.struct(F.col("own_node").alias("node"), F.lit(False).alias("smaller")), F.struct(F.col("next_node").alias("node"), F.lit(True).alias("smaller")))).alias("in")).select("first_id", "n_shingles", "sketch", "in.*")
-    checked = ties.where("few").select("a", "b")
+    checked = ties.where("sets = 0").select("a", "b")
     for end in ("a", "b"):
         checked = checked.join(nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"{end}_size"), F.col("sketch").alias(f"{end}_sketch")), end)
-    clusters = components(checked.mapInArrow(check_ties, "a long, b long").union(ties.where("not few").select("a", "b")))
+    drop_common_parts(ties.where("sets > 0").select(F.col("a").alias("part"), F.col("b").alias("node"), "sets", "without")).write.parquet(f"{folder}/common")
+    common = spark.read.parquet(f"{folder}/common")
+    spanned = (common.where(F.col("met") <= SPAN_SETS).join(nodes, "node").select("part", "node", "n_shingles", "sketch")
+               .repartition("part").sortWithinPartitions("part").mapInArrow(span_parts, "a long, b long"))
+    before = F.lag("node").over(Window.partitionBy("part").orderBy("node"))
+    in_a_row = common.where(F.col("met") > SPAN_SETS).select("node", before.alias("before")).where("before is not null")
+    clusters = components(checked.mapInArrow(check_ties, "a long, b long").union(spanned).union(in_a_row))
     members = nodes.join(clusters, "node").select("first_id", "root", "n_shingles", "smaller")
     # Once stored, the size of this table is known, and Spark need not shuffle all texts to join a small one.
     deal_blocks(members).write.parquet(f"{folder}/members")
