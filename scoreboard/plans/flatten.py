@@ -254,12 +254,13 @@ SELECT player_id, tournament_year, chart_id AS id, c.points, c.playstyle, c.titl
 FROM e LEFT JOIN catalog_cur c USING (tournament_year, chart_id)"""
 
 
-def load_json_exports(spark: SparkSession, base_dir: str, documents: str,
+def load_json_exports(spark: SparkSession, base_dir: str, documents: str | DataFrame,
                       out_dir: str | None = None) -> DataFrame:
     """Load raw multi-line JSON export documents and report on each of them.
 
     ``documents`` is a folder with an ``export_id=<id>`` folder for each
-    document.  Documents that are not complete JSON go to the table
+    document, or a table with each one's ``export_id`` and ``text``, which
+    suits large numbers of them.  Documents that are not complete JSON go to the table
     ``damaged_documents`` with their text; the others are parsed once, stored,
     and loaded by ``ingest_exports``.  A re-run with the same ``out_dir``
     replaces what earlier ones wrote.
@@ -269,7 +270,10 @@ def load_json_exports(spark: SparkSession, base_dir: str, documents: str,
     document adds to each table.
     """
     out = (out_dir or run_folder(spark, "load_json_exports")).rstrip("/")
-    docs = ex.read_export_json(spark, documents, damaged_text="damaged_text")
+    if isinstance(documents, str):
+        docs = ex.read_export_json(spark, documents, damaged_text="damaged_text")
+    else:
+        docs = ex.parse_export_json(documents, damaged_text="damaged_text")
     docs = write_snapshot(spark, docs, "documents", f"{out}/documents")
     damaged = write_snapshot(spark, docs.where(F.col("damaged_text").isNotNull())
                              .select("export_id", "source_file", "damaged_text"),

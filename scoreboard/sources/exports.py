@@ -55,6 +55,24 @@ def read_export_json(spark: SparkSession, path: str, manifest: DataFrame | None
     return docs
 
 
+def parse_export_json(documents: DataFrame, damaged_text: str) -> DataFrame:
+    """Parse JSON export documents held in a table, many to a file.
+
+    ``documents`` has the ``text`` of each document and the ``export_id`` it is
+    filed under.  The columns are those of ``read_export_json``;
+    ``damaged_text`` names the one for the text of documents that are not valid
+    JSON.
+    """
+    keys = [field for field in EXPORT_KEYS.fields if field.name != "export_id"]
+    schema = T.StructType([*EXPORT_DOCUMENT.fields, *keys, T.StructField(damaged_text, T.StringType())])
+    parsed = documents.select("export_id", "text", F.input_file_name().alias("source_file"),
+                              F.from_json("text", schema, {"columnNameOfCorruptRecord": damaged_text}).alias("document"))
+    # An empty text gives no document at all.
+    damaged = F.when(F.col("document").isNull(), F.col("text")).otherwise(F.col(f"document.{damaged_text}"))
+    return parsed.select(*[F.col(f"document.{name}") for name in schema.names if name != damaged_text],
+                         damaged.alias(damaged_text), F.col("export_id").cast("long"), "source_file")
+
+
 def latest_export_ids(exports: DataFrame) -> DataFrame:
     """``export_id`` of each player-season's latest export, chosen on the four
     small key columns."""

@@ -150,3 +150,17 @@ def test_figures_shuffle_no_documents(spark, tables):
         moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
         assert moved and "export_id" in " ".join(moved)
         assert not any("_scores#" in columns or "_top#" in columns for columns in moved)
+
+
+def test_documents_of_a_table_load_like_those_of_a_folder(spark, tmp_path):
+    # Documents made up for the test; the second is cut off and the third is empty.
+    keys = '"player_id": 7,\n "tournament_year": "2023", "exported_at": "2023-05-01T00:00:00Z"'
+    texts = ['{%s,\n "charts": [{"id": 1, "scores": []}, {"id": 2}]}' % keys, '{%s,\n "charts": [{"id"' % keys, ""]
+    spark.createDataFrame([("2023", None)], "tournament_year string, cutoff_date date").write.parquet(f"{tmp_path}/seasons.parquet")
+    table = spark.createDataFrame(list(enumerate(texts, 1)), "export_id long, text string")
+    found = flatten.load_json_exports(spark, str(tmp_path), table).orderBy("export_id").collect()
+    assert [tuple(r) for r in found] == [(1, "loaded", 7, "2023", 2, 0, 0), (2, "damaged", None, None, 0, 0, 0), (3, "damaged", None, None, 0, 0, 0)]
+    for i, text in enumerate(texts[:2], 1):
+        (tmp_path / "raw" / f"export_id={i}").mkdir(parents=True)
+        (tmp_path / "raw" / f"export_id={i}" / "document.json").write_text(text)
+    assert flatten.load_json_exports(spark, str(tmp_path), f"{tmp_path}/raw").orderBy("export_id").collect() == found[:2]
