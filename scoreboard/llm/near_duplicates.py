@@ -448,16 +448,15 @@ def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 
     Documents without a doc_id all stay. Of rows with the same doc_id, one stays.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "kept-documents")
-    group_documents(docs, words, percent).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("times")).write.parquet(folder)
-    kept = spark.read.parquet(folder).withColumnRenamed("doc_id", "_kept_id")
-
-    def chosen(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, docs["doc_id"] == ids["_kept_id"], "left_semi")
-
-    result = chosen(kept.where("times = 1")).union(docs.where(F.col("doc_id").isNull()))
-    repeated = kept.where("times > 1")
-    return result if repeated.isEmpty() else result.union(chosen(repeated).dropDuplicates(["doc_id"]))
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "dropped-documents")
+    first = F.when(F.col("doc_id") == F.col("component_id"), 1).otherwise(0)
+    # Far fewer documents are dropped than kept, so Spark can send their ids to the texts for much longer.
+    (group_documents(docs, words, percent).where("doc_id is not null").groupBy("doc_id").agg(F.sum(first).alias("times"))
+     .where("times <> 1").write.parquet(folder))
+    others = spark.read.parquet(folder).withColumnRenamed("doc_id", "_other_id")
+    result = docs.join(others, docs["doc_id"] == others["_other_id"], "left_anti")
+    repeated = others.where("times > 1")
+    return result if repeated.isEmpty() else result.union(docs.join(repeated, docs["doc_id"] == repeated["_other_id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from scoreboard.llm.text import steps, sums, utf8_bytes, worker_cache
 
 #: A worker forgets its pieces when they take about so many bytes, which bounds its memory.
-KEPT_BYTES = 96 << 20
+KEPT_BYTES = 64 << 20
 #: Bytes that a kept piece takes besides its text.
 PIECE_BYTES = 200
 #: White space outside ASCII: no cut is made behind it, as it belongs to the white space that follows.
@@ -117,6 +117,7 @@ def encoder(definition: str) -> Encoder:
     key = zlib.crc32(definition.encode())
     if key not in worker_cache:
         worker_cache.clear()
+        pa.default_memory_pool().release_unused()
         worker_cache[key] = Encoder(definition)
     return worker_cache[key]
 
@@ -133,7 +134,7 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, start = encoder(definition.value), TaskContext.get().partitionId(), 0
-        for batch in steps(batches, limit=8 << 20, keep_cache=True):
+        for batch in steps(batches, keep_cache=True):
             ids, count = own.encode(batch.column("text"))
             ends = np.cumsum(count)
             ids = np.insert(ids, ends, end_id).astype("<u4" if own.wide else "<u2")
