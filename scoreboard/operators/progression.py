@@ -8,15 +8,13 @@ replaces the chart's earlier one and can push another chart out of the top k.
 
 1. Spark reduces the submissions to the best points per chart and day
    (partially aggregated: any volume of submissions becomes at most
-   charts x days rows per scope);
-2. Spark keeps each day's top ``k`` charts only - exact, because a value with
-   ``k`` charts ahead of it on its own day stays behind them on every later
-   day (running bests only grow).  A scope is now at most ``k`` x play-days
-   rows, however many submissions it had;
-3. one ``applyInPandas`` task per scope sweeps its play days in order with a
-   dense (days x charts) running maximum in numpy and sums each day's top
-   ``k``.  Evaluating every day with joins instead would expand every chart
-   over every later day (tens of rows per output row) and sort them all.
+   charts x days rows per scope), deals them out by scope and sorts each
+   partition by scope and day;
+2. one pass over each sorted partition keeps the scope's current top ``k``
+   charts and their sum.  That is all it has to remember: running bests only
+   grow, so a chart outside the top ``k`` returns only with a better score of
+   its own.  Scopes share a pass, as starting one for each of many small
+   scopes would take longer than the work itself.
 
 The order used everywhere is points descending with NULL last, then the
 smaller chart id; a chart whose points are all NULL has a NULL value and a
@@ -25,15 +23,21 @@ date whose top ``k`` holds no value has NULL song points.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from scoreboard.operators.metrics import points_order, top_k
 
 SCOPE = ["player_id", "tournament_year"]
+# Stand for a missing value in the sweep: points below all others, a chart id after all others.
+NO_POINTS, NO_CHART = -2**63, 2**63 - 1
 
 
 def best_points_as_of(scores: DataFrame, as_of: str, by: list[str] = SCOPE) -> DataFrame:
@@ -62,44 +66,79 @@ def daily_chart_best(scores: DataFrame, by: list[str] = SCOPE) -> DataFrame:
             .agg(F.max("points").alias("points")))
 
 
-def _sweep(by: list[str], k: int, members: bool):
-    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-        days = np.unique(pdf["dn"].to_numpy())
-        charts = np.unique(pdf["chart_id"].to_numpy())
-        di = np.searchsorted(days, pdf["dn"].to_numpy())
-        ci = np.searchsorted(charts, pdf["chart_id"].to_numpy())
-        daily = np.full((len(days), len(charts)), np.nan)
-        played = np.zeros((len(days), len(charts)), dtype=bool)
-        daily[di, ci] = pdf["points"].to_numpy(dtype="float64", na_value=np.nan)
-        played[di, ci] = True
-        # Running best per chart after each play day (NaN: no points yet).
-        running = np.fmax.accumulate(daily, axis=0)
-        valued = ~np.isnan(running)
-        best = np.where(valued, running, -np.inf)
-        if len(charts) > k:
-            best = np.partition(best, len(charts) - k, axis=1)[:, len(charts) - k:]
-        sp = np.where(np.isfinite(best), best, 0).sum(axis=1)
-        has_sp = valued.any(axis=1)
-        out = pd.DataFrame({"dn": days.astype("int32"),
-                            "running_sp": pd.array(sp.astype("int64"), dtype="Int64")})
-        out.loc[~has_sp, "running_sp"] = pd.NA
-        if members:
-            # Top-k set per day: most points first, NULL after any value,
-            # charts never played excluded; charts are sorted by id, so a
-            # stable sort breaks ties by the smaller chart id.
-            seen = np.logical_or.accumulate(played, axis=0)
-            key = np.where(valued, -running, np.where(seen, np.finfo("float64").max, np.inf))
-            top = np.argsort(key, axis=1, kind="stable")[:, :k]
-            member = np.zeros_like(seen)
-            np.put_along_axis(member, top, True, axis=1)
-            member &= seen
-            before = np.vstack([np.zeros((1, len(charts)), dtype=bool), member[:-1]])
-            out["entered"] = (member & ~before).sum(axis=1).astype("int64")
+class _TopCharts:
+    """The ``k`` best charts of one scope while its daily bests come in by day."""
+
+    def __init__(self, k: int):
+        self.k, self.order, self.held, self.total = k, [], {}, 0
+        self.entered, self.left = set(), set()
+
+    def add(self, chart: int, points: int) -> None:
+        rank, old = (-points, chart), self.held.get(chart)
+        if old is not None:
+            if rank >= old:
+                return
+            del self.order[bisect_left(self.order, old)]
+            self._count(old, -1)
+        else:
+            if len(self.order) == self.k:
+                if rank > self.order[-1]:
+                    return
+                last = self.order.pop()
+                del self.held[last[1]]
+                self._count(last, -1)
+                self._move(last[1], self.entered, self.left)
+            self._move(chart, self.left, self.entered)
+        insort(self.order, rank)
+        self.held[chart] = rank
+        self._count(rank, 1)
+
+    def _count(self, rank: tuple[int, int], sign: int) -> None:
+        if rank[0] != -NO_POINTS:
+            self.total -= sign * rank[0]
+
+    @staticmethod
+    def _move(chart: int, back: set[int], to: set[int]) -> None:
+        """A chart that leaves and returns on one day, or the reverse, has not moved."""
+        if chart in back:
+            back.remove(chart)
         else:
-            out["entered"] = np.zeros(len(days), dtype="int64")
-        for c in reversed(by):
-            out.insert(0, c, pdf[c].iloc[0])
-        return out
+            to.add(chart)
+
+    def end_day(self) -> tuple[int | None, int]:
+        """Song points (None without any value) and the charts that entered since the last day."""
+        entered = len(self.entered)
+        self.entered, self.left = set(), set()
+        return (self.total if self.order[0][0] != -NO_POINTS else None), entered
+
+
+def _sweep(by: list[str], k: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([*map(pa.array, zip(*rows), schema.types)], schema=schema)
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scope = day = top = None
+        for batch in batches:
+            keys = [batch.column(c) for c in by]
+            codes = np.array([c.dictionary_encode("encode").indices.to_numpy() for c in keys])
+            starts = [0, *(np.flatnonzero((codes[:, 1:] != codes[:, :-1]).any(axis=0)) + 1).tolist()]
+            days, charts, points = (batch.column(c).to_numpy().tolist() for c in ("dn", "chart_id", "points"))
+            done = []
+            for start, end in zip(starts, [*starts[1:], len(days)]):
+                found = tuple(c[start].as_py() for c in keys)
+                if top is None or found != scope:
+                    if top is not None:
+                        done.append((*scope, day, None, *top.end_day()))
+                    scope, day, top = found, days[start], _TopCharts(k)
+                for i in range(start, end):
+                    if days[i] != day:
+                        done.append((*scope, day, days[i], *top.end_day()))
+                        day = days[i]
+                    top.add(charts[i], points[i])
+            if done:
+                yield table(done)
+        if top is not None:
+            yield table([(*scope, day, None, *top.end_day())])
     return sweep
 
 
@@ -107,26 +146,27 @@ def progression(scores: DataFrame, by: list[str] = SCOPE, k: int = 75,
                 members: bool = False) -> DataFrame:
     """Song points after each play date of each scope.
 
-    Returns ``(*by, day, running_sp, entered)``; with ``members=True``,
+    Returns ``(*by, day, next_day, running_sp, entered)``, where ``next_day``
+    is the scope's next play date (NULL on its last); with ``members=True``,
     ``entered`` counts the charts in the day's top ``k`` set that were not in
     it on the previous play date (otherwise it is 0).
     """
-    daily = daily_chart_best(scores, by)
-    pruned = top_k(daily, [*by, "day"], points_order(), k)
-    rows = pruned.select(*by, "chart_id", F.datediff("day", F.lit("1970-01-01")).alias("dn"),
-                         "points")
-    # An explicit partitioning keeps the numpy work spread over all tasks:
-    # the reduced input is small, and AQE would otherwise coalesce it into
-    # a few partitions.
+    rows = daily_chart_best(scores, by).select(
+        *by, F.datediff("day", F.lit("1970-01-01")).alias("dn"),
+        F.coalesce(F.col("chart_id").cast("long"), F.lit(NO_CHART)).alias("chart_id"),
+        F.coalesce(F.col("points").cast("long"), F.lit(NO_POINTS)).alias("points"))
+    # An explicit partitioning keeps the sweep spread over all tasks: the
+    # reduced input is small, and AQE would otherwise coalesce it into a few
+    # partitions.
     parts = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(parts, *by)
-    key_fields = [f for f in rows.schema.fields if f.name in by]
-    schema = T.StructType(key_fields + [
-        T.StructField("dn", T.IntegerType()), T.StructField("running_sp", T.LongType()),
-        T.StructField("entered", T.LongType())])
-    out = rows.groupBy(*by).applyInPandas(_sweep(by, k, members), schema)
-    return out.select(*by, F.date_add(F.lit("1970-01-01").cast("date"), "dn").alias("day"),
-                      "running_sp", "entered")
+    rows = rows.repartition(parts, *by).sortWithinPartitions(*by, "dn")
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields if f.name in by] + [
+        T.StructField("dn", T.IntegerType()), T.StructField("next_dn", T.IntegerType()),
+        T.StructField("running_sp", T.LongType()), T.StructField("entered", T.LongType())])
+    out = rows.mapInArrow(_sweep(by, k, to_arrow_schema(schema)), schema)
+    epoch = F.lit("1970-01-01").cast("date")
+    return out.select(*by, F.date_add(epoch, "dn").alias("day"), F.date_add(epoch, "next_dn").alias("next_day"),
+                      "running_sp", (F.col("entered") if members else F.lit(0).cast("long")).alias("entered"))
 
 
 def song_points_progression(scores: DataFrame, by: list[str] = SCOPE, k: int = 75) -> DataFrame:

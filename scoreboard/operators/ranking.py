@@ -49,6 +49,28 @@ def strict_position(df: DataFrame, part: list[str], value: str,
     return out.drop("_v", *[f"_p_{p}" for p in part])
 
 
+def position_in_many(df: DataFrame, part: list[str], value: str,
+                     name: str = "position", block_width: int = 1 << 16) -> DataFrame:
+    """``strict_position`` for many partitions of like size, such as the days of a season.
+
+    The rows are ranked where they lie, with no join on their values.  Blocks
+    of ``block_width`` values split each partition further, so that a task
+    need not sort a whole one; the rows in higher blocks are counted
+    beforehand.  Only rows of one partition with equal values always share a
+    task.  The ``part`` columns must not be NULL.
+    """
+    # NULL ranks last, so its block comes after all others.
+    block = F.coalesce(F.floor(F.col(value) / F.lit(block_width)), F.lit(-2**63))
+    rows = df.withColumn("_blk", block)
+    higher = Window.partitionBy(*part).orderBy(F.col("_blk").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(*part, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+              .select(*part, "_blk", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above")))
+    in_block = Window.partitionBy(*part, "_blk").orderBy(F.col(value).desc())
+    ranked = rows.withColumn("_rank", F.rank().over(in_block)).join(blocks, [*part, "_blk"])
+    return ranked.select(*df.columns, (F.col("_above") + F.col("_rank")).alias(name))
+
+
 def rows_at_group_max(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Every row whose non-NULL ``value`` equals its group's maximum
     (groups are matched by equality, so a NULL group key matches nothing).

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.operators import progression as prog
 from scoreboard.operators.metrics import points_order, top_k
-from scoreboard.operators.ranking import strict_position
+from scoreboard.operators.ranking import position_in_many
 from scoreboard.plans.inputs import SeasonInputs
 from scoreboard.plans.sql_inputs import with_inputs
 from scoreboard.plans.storage import write_snapshot
@@ -159,22 +159,17 @@ def daily_leaderboard_frame(spark: SparkSession, base_dir: str, k: int = 75) ->
     calendar days up to the player's next play day (or the season's last
     day) - a bounded ``sequence`` per row, no per-day recomputation.
     """
-    uni = SeasonInputs(spark, base_dir).unified()
-    dated = uni.where(F.col("score_date").isNotNull())
-    # A season's last day: one row per season, bounded by the number of seasons.
-    span = dated.groupBy("tournament_year").agg(F.max("score_date").alias("_last"))
-    sp = prog.song_points_progression(uni, SCOPE, k)
-    w = Window.partitionBy(*SCOPE).orderBy("date_played")
-    until = F.coalesce(F.date_sub(F.lead("date_played").over(w), 1), F.col("_last"))
-    filled = (sp.join(F.broadcast(span), "tournament_year")
-              .withColumn("_until", until)
-              .select(*SCOPE, "running_sp",
-                      F.explode(F.sequence("date_played", "_until")).alias("day")))
-    # Ranking reads the filled table twice (histogram and join back), so it
-    # is stored once in the shared checkpoint folder instead of recomputed.
+    # The play days are read three times (last day, block counts, ranking), so
+    # they are stored once in the shared checkpoint folder.  They are far fewer
+    # than the calendar days made from them.
     checkpoint_root(spark)
-    filled = filled.checkpoint()
-    ranked = strict_position(filled, ["tournament_year", "day"], "running_sp")
+    plays = prog.progression(SeasonInputs(spark, base_dir).unified(), SCOPE, k).drop("entered").checkpoint()
+    # A season's last day: one row per season, bounded by the number of seasons.
+    span = plays.groupBy("tournament_year").agg(F.max("day").alias("_last"))
+    until = F.coalesce(F.date_sub("next_day", 1), F.col("_last"))
+    filled = (plays.join(F.broadcast(span), "tournament_year")
+              .select(*SCOPE, "running_sp", F.explode(F.sequence("day", until)).alias("day")))
+    ranked = position_in_many(filled, ["tournament_year", "day"], "running_sp")
     return ranked.select("tournament_year", "day", "player_id", "running_sp", "position")
 
 

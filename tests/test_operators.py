@@ -11,7 +11,7 @@ from scoreboard.operators.checks import check_expectations, current_claims
 from scoreboard.operators.cutoff import apply_cutoff
 from scoreboard.operators.metrics import season_delta, session_count, song_points
 from scoreboard.operators.progression import progression, sp_gain_days
-from scoreboard.operators.ranking import rows_at_group_max, strict_position
+from scoreboard.operators.ranking import position_in_many, rows_at_group_max, strict_position
 
 SCOPE = ["player_id", "tournament_year"]
 
@@ -41,6 +41,16 @@ def test_strict_position_matches_rank(spark, width):
         assert r["position"] == want[(r["g"], r["v"])]
 
 
+@pytest.mark.parametrize("width", [1, 3, 1 << 16])
+def test_position_in_many_matches_rank(spark, width):
+    rnd = random.Random(width)
+    rows = [(rnd.choice(["a", "b"]), rnd.choice([None, 0, 1, 2, 2, 5, 7, 9, 70000]))
+            for _ in range(200)] + [("c", None), ("c", None)]
+    got = position_in_many(spark.createDataFrame(rows, "g string, v long"), ["g"], "v", block_width=width)
+    want = brute_position(rows)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(repr((*r, want[r])) for r in rows)
+
+
 def brute_progression(rows, k):
     """rows: (player, season, chart, day, points) -> {(player, season, day): (sp, members)}"""
     out = {}
@@ -89,6 +99,27 @@ def test_progression_equals_brute_force(spark, seed, k):
         assert r["running_sp"] == want[(r["player_id"], r["tournament_year"], d)][0]
 
 
+def test_progression_shares_python_calls_between_scopes(spark):
+    """Many small player-seasons go through one call, also where a batch ends within one."""
+    import datetime as dt
+    rows = [(p, s, c, d, pts) for p in range(30) for _, s, c, d, pts in random_scores(p, 12)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        df = progression(to_df(spark, rows), SCOPE, 2)
+        assert "FlatMapGroups" not in df._jdf.queryExecution().toString()
+        got = df.collect()
+    finally:
+        spark.conf.set(size, before)
+    want = brute_progression(rows, 2)
+    number = lambda day: day and (day - dt.date(2024, 3, 1)).days
+    found = {(r["player_id"], r["tournament_year"], number(r["day"])): (r["running_sp"], number(r["next_day"])) for r in got}
+    assert len(got) == len(want)
+    assert found == {(p, s, d): (sp, min((e for q, t, e in want if (q, t) == (p, s) and e > d), default=None))
+                     for (p, s, d), (sp, _) in want.items()}
+
+
 @pytest.mark.parametrize("seed,k", [(6, 3), (7, 2)])
 def test_sp_gain_days_equals_brute_force(spark, seed, k):
     import datetime as dt
